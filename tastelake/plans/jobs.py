@@ -4,9 +4,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastelake.operators import business as biz
-from tastelake.operators import tables
+from tastelake.operators import checkins as ck
+from tastelake.operators import geo, models, quality, sessions, tables
+from tastelake.operators import graph as gr
+from tastelake.operators import hours as hr
+from tastelake.operators import reviews as rv
+from tastelake.operators import similarity as sim
+from tastelake.operators import text as tx
+from tastelake.operators import users as us
 from tastelake.plans.inputs import Inputs
 
 
@@ -110,3 +118,229 @@ def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
 def review_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     return biz.review_count_reconciliation(i.raw("businesses"), i.raw("reviews"))
+
+
+# Quality ---------------------------------------------------------------------------
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing batch, which of the five raw inputs arrived with content."""
+    return quality.source_audit(Inputs(spark, root).raw("landed_files"))
+
+
+def nan_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.nan_profile(Inputs(spark, root).business())
+
+
+def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return quality.orphan_reviews(i.raw("reviews"), i.raw("businesses"), i.raw("reviewers"))
+
+
+# Reviews ---------------------------------------------------------------------------
+
+def latest_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of every review (the merged review table, unwritten)."""
+    return rv.latest_versions(Inputs(spark, root).raw("reviews"))
+
+
+def business_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    return rv.business_review_stats(Inputs(spark, root).raw("reviews"))
+
+
+def monthly_review_trend(spark: SparkSession, root: str) -> DataFrame:
+    return rv.monthly_review_trend(Inputs(spark, root).raw("reviews"))
+
+
+def category_rating_by_month(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return rv.category_rating_by_month(i.raw("reviews"), tables.explode_categories(i.business()))
+
+
+def review_text_stats(spark: SparkSession, root: str) -> DataFrame:
+    return rv.review_text_stats(Inputs(spark, root).raw("reviews"))
+
+
+def top_useful_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return rv.top_useful_reviews(latest_reviews(spark, root), 3)
+
+
+def review_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return rv.review_bursts(Inputs(spark, root).raw("reviews"), 5)
+
+
+def stale_businesses(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return rv.stale_businesses(i.raw("businesses"), i.raw("reviews"), 365)
+
+
+def recomputed_business_stars(spark: SparkSession, root: str) -> DataFrame:
+    return biz.recomputed_business_stars(Inputs(spark, root).raw("businesses"), latest_reviews(spark, root))
+
+
+def user_rating_bias(spark: SparkSession, root: str) -> DataFrame:
+    return rv.user_rating_bias(latest_reviews(spark, root), 5)
+
+
+def category_reviews(spark: SparkSession, root: str, category: str = "Restaurants") -> DataFrame:
+    """Every review lake row of a business listing ``category`` anywhere (trimmed,
+    case-sensitive); each review row once however many business rows match."""
+    i = Inputs(spark, root)
+    business = i.business()
+    ids = tables.build_restaurants(business, category, "any").select("b_id").distinct()
+    review = i.review()
+    return (review.join(ids.withColumnRenamed("b_id", "business_id"), "business_id", "left_semi")
+            .select("review_id", "business_id", "name", "stars", "date"))
+
+
+# Users -----------------------------------------------------------------------------
+
+def most_active_users(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return us.most_active_users(i.raw("reviewers"), i.review(), i.raw("tips"), 10)
+
+
+def user_review_history(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return us.user_review_history(i.review(), i.raw("reviewers"))
+
+
+def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return us.user_activity_profile(i.raw("reviews"), i.raw("tips"))
+
+
+def tips_vs_reviews(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return us.tips_vs_reviews(i.raw("tips"), i.raw("reviews"))
+
+
+def new_vs_returning_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    return us.new_vs_returning_reviewers(Inputs(spark, root).raw("reviews"))
+
+
+def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return us.cohort_activity(i.raw("reviewers"), i.raw("reviews"))
+
+
+def elite_year_stats(spark: SparkSession, root: str) -> DataFrame:
+    return us.elite_year_stats(Inputs(spark, root).raw("reviewers"))
+
+
+def user_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return sessions.activity_sessions(i.raw("reviews"), i.raw("tips"), 30)
+
+
+# Text ------------------------------------------------------------------------------
+
+def business_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return tx.business_sentiment(i.raw("reviews"), i.raw("tips"), i.raw("sentiment_words"))
+
+
+def sentiment_vs_stars(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return tx.sentiment_vs_stars(i.raw("reviews"), i.raw("sentiment_words"))
+
+
+def top_words_by_stars(spark: SparkSession, root: str) -> DataFrame:
+    return tx.top_words_by_stars(Inputs(spark, root).raw("reviews"), 20)
+
+
+def business_keywords_tfidf(spark: SparkSession, root: str) -> DataFrame:
+    return tx.business_keywords_tfidf(Inputs(spark, root).raw("reviews"), 5)
+
+
+def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    return tx.approx_distinct_reviewers(Inputs(spark, root).raw("reviews"))
+
+
+def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return tx.approx_review_length_quantiles(Inputs(spark, root).raw("reviews"))
+
+
+def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    return tx.approx_top_words(Inputs(spark, root).raw("reviews"), 100)
+
+
+def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return sim.near_duplicate_pairs(latest_reviews(spark, root), "review_id", threshold=0.8)
+
+
+def review_star_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.review_star_model(latest_reviews(spark, root))
+
+
+def review_polarity_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.review_polarity_model(latest_reviews(spark, root))
+
+
+# Hours -----------------------------------------------------------------------------
+
+def opening_hours(spark: SparkSession, root: str) -> DataFrame:
+    return hr.opening_hours(Inputs(spark, root).business())
+
+
+def open_after(spark: SparkSession, root: str) -> DataFrame:
+    return hr.open_after(Inputs(spark, root).business(), 22 * 60)
+
+
+def open_at_time(spark: SparkSession, root: str) -> DataFrame:
+    return hr.open_at_time(Inputs(spark, root).business(), "Friday", 23 * 60)
+
+
+def weekly_open_hours(spark: SparkSession, root: str) -> DataFrame:
+    return hr.weekly_open_hours(Inputs(spark, root).business())
+
+
+# Check-ins -------------------------------------------------------------------------
+
+def checkin_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return ck.checkin_activity(tables.explode_checkins(Inputs(spark, root).raw("checkins")), "day")
+
+
+def checkin_activity_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return ck.checkin_activity(tables.explode_checkins(Inputs(spark, root).raw("checkins")), "weekday")
+
+
+def checkin_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return ck.checkin_activity(tables.explode_checkins(Inputs(spark, root).raw("checkins")), "month")
+
+
+# Graph and places ------------------------------------------------------------------
+
+def friend_edges(spark: SparkSession, root: str) -> DataFrame:
+    return gr.friend_edges(Inputs(spark, root).raw("reviewers"))
+
+
+def friend_reach_counts(spark: SparkSession, root: str) -> DataFrame:
+    users = Inputs(spark, root).raw("reviewers")
+    return gr.friend_reach_counts(users, gr.friend_edges(users))
+
+
+def friend_components(spark: SparkSession, root: str) -> DataFrame:
+    users = Inputs(spark, root).raw("reviewers")
+    return gr.connected_components(users, gr.friend_edges(users))
+
+
+def user_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    users = Inputs(spark, root).raw("reviewers")
+    return gr.pagerank(users, gr.friend_edges(users))
+
+
+def nearby_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    rest = Inputs(spark, root).restaurants("any")
+    return geo.pairs_within(geo.positions(rest), 100.0)
+
+
+def neighborhood_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return geo.kmeans_neighbourhoods(geo.positions(Inputs(spark, root).raw("businesses"), "business_id"), 200)
+
+
+def most_visited_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
+    """The most checked-in business of each k-means neighbourhood."""
+    i = Inputs(spark, root)
+    clusters = neighborhood_clusters(spark, root).select("b_id", F.col("cluster").alias("neighborhood")).distinct()
+    business = i.business().select("b_id", "name").join(clusters, "b_id")
+    return biz.most_visited_by_area(business, i.checkin(), "neighborhood", k=1)
