@@ -88,7 +88,7 @@ def connected_components(users: DataFrame, edges: DataFrame, max_rounds: int = 1
             .select(F.col("v").alias("user_id"), F.coalesce("component", "v").alias("component")))
 
 
-def pagerank(users: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+def pagerank(users: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
              max_iter: int = 500) -> DataFrame:
     """PageRank over the directed friend edges with uniform teleport and dangling
     mass spread uniformly; ranks sum to 1. Iterates until the largest change of any
@@ -105,8 +105,8 @@ def pagerank(users: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ranks = materialize(verts.join(has_out, "v", "left")
                         .select("v", F.col("_has_out").isNotNull().alias("has_out"),
                                 F.lit(1.0 / n).alias("r")), "pr-ranks")
+    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
         base = (1.0 - damping) / n + damping * dangling / n
         contrib = (links.join(ranks.select(F.col("v").alias("src"), "r"), "src")
                    .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("c")))
@@ -114,8 +114,11 @@ def pagerank(users: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                .select("v", "has_out", "r",
                        (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r_new")))
         new = materialize(new, "pr-ranks")
-        delta = new.agg(F.max(F.abs(F.col("r_new") - F.col("r")) / F.col("r_new"))).first()[0]
+        # One small job per round: the largest relative change and the next dangling mass.
+        stats = new.agg(F.max(F.abs(F.col("r_new") - F.col("r")) / F.col("r_new")).alias("delta"),
+                        F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("r_new"))), F.lit(0.0)).alias("d")).first()
         ranks = new.select("v", "has_out", F.col("r_new").alias("r"))
-        if delta is not None and delta < tol:
+        dangling = stats["d"]
+        if stats["delta"] is not None and stats["delta"] < tol:
             break
     return ranks.select(F.col("v").alias("user_id"), F.col("r").alias("rank"))

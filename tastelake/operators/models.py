@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastelake.sources.lake import materialize
+
 HELD_OUT_SUFFIX = "[A-H]$"
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
 
 
 def held_out(col: str = "review_id"):
@@ -38,9 +40,10 @@ def review_star_model(latest: DataFrame, reg: float = 0.02) -> DataFrame:
 
     rows = (latest.where(F.col("stars").isNotNull() & F.col("text").isNotNull())
             .select("review_id", "text", F.round("stars").cast("int").alias("star")))
+    rows = materialize(rows, "star-model-rows")
     train = rows.where(~held_out()).withColumn("label", (F.col("star") - 1).cast("double"))
     test = rows.where(held_out())
-    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=100)
+    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=40)
     model = Pipeline(stages=_text_features() + [lr]).fit(train)
     probs = vector_to_array(F.col("probability"))
     cum = F.transform(probs, lambda p, i: F.aggregate(F.slice(probs, 1, i + 1), F.lit(0.0), lambda a, x: a + x))
@@ -60,9 +63,10 @@ def review_polarity_model(latest: DataFrame, reg: float = 0.01) -> DataFrame:
     rows = (latest.where(F.col("text").isNotNull() & F.col("stars").isNotNull() & (F.col("stars") != 3.0))
             .select("review_id", "text", F.when(F.col("stars") >= 4, 1.0).when(F.col("stars") <= 2, 0.0).alias("label"))
             .where(F.col("label").isNotNull()))
+    rows = materialize(rows, "polarity-model-rows")
     train = rows.where(~held_out())
     test = rows.where(held_out())
-    lr = LogisticRegression(family="binomial", regParam=reg, maxIter=100)
+    lr = LogisticRegression(family="binomial", regParam=reg, maxIter=40)
     model = Pipeline(stages=_text_features() + [lr]).fit(train)
     return (model.transform(test)
             .select("review_id", vector_to_array(F.col("probability"))[1].alias("p_positive")))
