@@ -34,6 +34,7 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: in
     """The input ``name`` at ``path`` (a Parquet file or a folder of Parquet files that
     keeps receiving new files) as a file stream, ``files_per_trigger`` per micro-batch."""
     return (spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", "true")
             .parquet(_as_glob(path)))
 
 
