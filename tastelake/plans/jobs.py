@@ -344,3 +344,10 @@ def most_visited_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     clusters = neighborhood_clusters(spark, root).select("b_id", F.col("cluster").alias("neighborhood")).distinct()
     business = i.business().select("b_id", "name").join(clusters, "b_id")
     return biz.most_visited_by_area(business, i.checkin(), "neighborhood", k=1)
+
+
+def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """What customers talk about per category: LDA topics of review texts and each
+    category's share of reviews per topic."""
+    i = Inputs(spark, root)
+    return models.review_topics(latest_reviews(spark, root), tables.explode_categories(i.business()))
