@@ -120,7 +120,7 @@ def export_raw_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Samples ---------------------------------------------------------------------------
 
-SAMPLE_SIZE = 999_999  # lines kept by the reference's "1 million" sample
+SAMPLE_SIZE = 999_999  # default sample size: rows kept by the leading samples
 
 
 def head_sample_reviews(spark: SparkSession, root: str, out_path: str, n: int = SAMPLE_SIZE) -> DataFrame:
