@@ -78,9 +78,9 @@ def connected_components(users: DataFrame, edges: DataFrame, max_rounds: int = 1
     e = materialize(_undirected(edges), "cc-edges")
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(e)), "cc-round")
-        same = nxt.exceptAll(e).limit(1).count() == 0 and e.exceptAll(nxt).limit(1).count() == 0
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
         e = nxt
-        if same:
+        if changed == 0:
             break
     label = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     verts = _vertices(users, edges)
@@ -88,11 +88,17 @@ def connected_components(users: DataFrame, edges: DataFrame, max_rounds: int = 1
             .select(F.col("v").alias("user_id"), F.coalesce("component", "v").alias("component")))
 
 
-def pagerank(users: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-7,
-             max_iter: int = 500) -> DataFrame:
+def pagerank(users: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
+             rounds_per_write: int = 5, max_rounds: int = 2000) -> DataFrame:
     """PageRank over the directed friend edges with uniform teleport and dangling
-    mass spread uniformly; ranks sum to 1. Iterates until the largest change of any
-    rank, relative to that rank, is below ``tol``."""
+    mass spread uniformly; ranks sum to 1.
+
+    With teleport and dangling redistribution both uniform, the ranks are the
+    normalised solution of the leaky iteration p = (1 - d)/N + d * M p, in which
+    dangling mass simply leaves. That iteration needs no global sum per round, so
+    ``rounds_per_write`` rounds (a join and an aggregation each) run as one plan
+    before the state is written to the checkpoint folder; the only driver values are
+    the convergence statistic and the final total."""
     verts = materialize(_vertices(users, edges), "pr-vertices")
     n = verts.count()
     if n == 0:
@@ -101,24 +107,20 @@ def pagerank(users: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     links = materialize(edges.join(out, "user_id").select(
         F.col("user_id").alias("src"), F.col("friend_id").alias("dst"), (F.lit(1.0) / F.col("deg")).alias("w")),
         "pr-links")
-    has_out = out.select(F.col("user_id").alias("v")).withColumn("_has_out", F.lit(True))
-    ranks = materialize(verts.join(has_out, "v", "left")
-                        .select("v", F.col("_has_out").isNotNull().alias("has_out"),
-                                F.lit(1.0 / n).alias("r")), "pr-ranks")
-    dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-    for _ in range(max_iter):
-        base = (1.0 - damping) / n + damping * dangling / n
-        contrib = (links.join(ranks.select(F.col("v").alias("src"), "r"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("r") * F.col("w")).alias("c")))
-        new = (ranks.join(contrib, ranks["v"] == contrib["dst"], "left")
-               .select("v", "has_out", "r",
-                       (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("r_new")))
-        new = materialize(new, "pr-ranks")
-        # One small job per round: the largest relative change and the next dangling mass.
-        stats = new.agg(F.max(F.abs(F.col("r_new") - F.col("r")) / F.col("r_new")).alias("delta"),
-                        F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("r_new"))), F.lit(0.0)).alias("d")).first()
-        ranks = new.select("v", "has_out", F.col("r_new").alias("r"))
-        dangling = stats["d"]
-        if stats["delta"] is not None and stats["delta"] < tol:
+    base = (1.0 - damping) / n
+    p = materialize(verts.select("v", F.lit(base).alias("p")), "pr-ranks")
+    for _ in range(0, max_rounds, rounds_per_write):
+        cur = p
+        for _ in range(rounds_per_write):
+            contrib = (links.join(cur.select(F.col("v").alias("src"), "p"), "src")
+                       .groupBy("dst").agg(F.sum(F.col("p") * F.col("w")).alias("c")))
+            cur = (verts.join(contrib, verts["v"] == contrib["dst"], "left")
+                   .select("v", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("p")))
+        nxt = materialize(cur, "pr-ranks")
+        delta = (nxt.join(p.withColumnRenamed("p", "p_old"), "v")
+                 .agg(F.max(F.abs(F.col("p") - F.col("p_old")) / F.col("p"))).first()[0])
+        p = nxt
+        if delta is not None and delta < tol:
             break
-    return ranks.select(F.col("v").alias("user_id"), F.col("r").alias("rank"))
+    total = p.agg(F.sum("p")).first()[0]
+    return p.select(F.col("v").alias("user_id"), (F.col("p") / F.lit(total)).alias("rank"))

@@ -9,9 +9,21 @@ from tastelake.functions import char_count, parse_timestamp, strip_ws
 from tastelake.operators.ranking import global_top_k
 
 
-def most_active_users(users: DataFrame, review: DataFrame, tips: DataFrame, k: int = 10) -> DataFrame:
+def review_rows_per_user(reviews: DataFrame, business: DataFrame) -> DataFrame:
+    """Review lake rows per user without building the fact table: reviews are counted
+    per (user, business) first, then each count is multiplied by how many business
+    lake rows carry that id (the inner join's fan-out)."""
+    per_pair = (reviews.where(F.col("business_id").isNotNull())
+                .groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n")))
+    copies = business.groupBy("b_id").agg(F.count(F.lit(1)).alias("copies"))
+    joined = per_pair.join(copies, per_pair["business_id"] == copies["b_id"])
+    return joined.groupBy("user_id").agg(F.sum(F.col("n") * F.col("copies")).alias("n_reviews"))
+
+
+def most_active_users(users: DataFrame, reviews: DataFrame, business: DataFrame, tips: DataFrame,
+                      k: int = 10) -> DataFrame:
     """The ``k`` users with the most review lake rows plus tips."""
-    n_rev = review.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    n_rev = review_rows_per_user(reviews, business)
     n_tip = tips.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_tips"))
     rows = (users.select("user_id", "name")
             .join(n_rev, "user_id", "left").join(n_tip, "user_id", "left")

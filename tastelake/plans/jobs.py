@@ -196,7 +196,7 @@ def category_reviews(spark: SparkSession, root: str, category: str = "Restaurant
 
 def most_active_users(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return us.most_active_users(i.raw("reviewers"), i.review(), i.raw("tips"), 10)
+    return us.most_active_users(i.raw("reviewers"), i.raw("reviews"), i.business(), i.raw("tips"), 10)
 
 
 def user_review_history(spark: SparkSession, root: str) -> DataFrame:
