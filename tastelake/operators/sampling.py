@@ -24,11 +24,11 @@ def head_sample(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
     counts = sorted(fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("c"), F.min("_mid").alias("m0")).collect())
     offsets, start = [], 0
     for r in counts:
-        offsets.append((r["_pid"], start, r["m0"]))
+        if start < n:
+            offsets.append((r["_pid"], start, r["m0"]))
         start += r["c"]
-    keep = F.lit(False)
-    for pid, off, m0 in offsets:
-        if off >= n:
-            continue
-        keep = keep | ((F.col("_pid") == pid) & (F.col("_mid") - F.lit(m0) + F.lit(off) < F.lit(n)))
-    return fixed.where(keep).select(*df.columns)
+    # One row per partition that contributes (bounded by the partition count).
+    table = df.sparkSession.createDataFrame(offsets, "_pid int, _off long, _m0 long")
+    joined = fixed.join(F.broadcast(table), "_pid")
+    return (joined.where(F.col("_mid") - F.col("_m0") + F.col("_off") < F.lit(n))
+            .select(*df.columns))

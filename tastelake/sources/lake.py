@@ -36,18 +36,26 @@ def read_lake_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Range-partition rows by the partition columns plus a row hash, so each task
+    writes files for one or two partition values and a large value (a busy year) is
+    spread over many tasks instead of one."""
+    from pyspark.sql import functions as F
+    return df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in partition_by],
+                                 F.xxhash64(*df.columns).alias("_h"))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` as a table partitioned by ``partition_by`` (null values get the
-    ``__HIVE_DEFAULT_PARTITION__`` folder), replacing the table. Rows are clustered by
-    the partition columns first so each task writes few files."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    ``__HIVE_DEFAULT_PARTITION__`` folder), replacing the table."""
+    (_clustered(df, partition_by).write.mode("overwrite")
      .partitionBy(*partition_by).parquet(path))
 
 
 def reload_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``; every other partition of the
     table at ``path`` keeps its files untouched (dynamic partition overwrite)."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    (_clustered(df, partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
