@@ -96,11 +96,14 @@ def business_keywords_tfidf(reviews: DataFrame, k: int = 5) -> DataFrame:
     return group_top_k(scored, k, ["business_id"], order).select("business_id", "rank", "word", "score")
 
 
-def approx_distinct_reviewers(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per business (relative standard
-    deviation ``rsd``); mergeable partial sketches make it one cheap shuffle."""
+def approx_distinct_reviewers(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct reviewers per business from mergeable HLL sketches (Apache
+    DataSketches, 2^lg_k buckets): partial sketches are built per task and merged
+    after one small shuffle. Small counts are kept as exact coupon lists, so they are
+    estimated almost exactly; large counts have about 0.8% relative standard error at
+    the default size."""
     return (reviews.where(F.col("business_id").isNotNull()).groupBy("business_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_reviewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_reviewers")))
 
 
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
