@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tastelake.functions import char_count, word_list
 from tastelake.operators.ranking import global_top_k, group_top_k
+from tastelake.sources.lake import materialize
 
 # A lexicon is inlined into the query as a map literal only up to this many words;
 # larger lexicons are joined instead.
@@ -86,7 +87,10 @@ def top_words_by_stars(reviews: DataFrame, k: int = 20) -> DataFrame:
 
 def business_keywords_tfidf(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most distinctive words of each business by tf-idf, ties by word."""
-    counts = word_counts(reviews.where(F.col("business_id").isNotNull()), ["business_id"])
+    # Word counts are written once: totals, document frequencies and the document
+    # count all derive from them without re-reading the texts.
+    counts = materialize(word_counts(reviews.where(F.col("business_id").isNotNull()), ["business_id"]),
+                         "tfidf-counts")
     totals = counts.groupBy("business_id").agg(F.sum("n").alias("total"))
     df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     n_docs = totals.count()

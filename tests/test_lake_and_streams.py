@@ -111,3 +111,36 @@ def test_tip_dedupe_stream_writes_each_tip_once(spark, sf001, tmp_path):
     got = spark.read.schema(RAW_SCHEMAS["tips"]).parquet(f"{out}/sink")
     assert got.count() == tips.distinct().count()
     assert got.exceptAll(tips.distinct()).count() == 0
+
+
+def test_sql_over_lake_views(spark, sf001, tmp_path):
+    from tastelake.sources import register_lake, sql_over
+    lake_root = str(tmp_path / "lake")
+    lake.build_lake(spark, sf001, lake_root)
+    views = register_lake(spark, lake_root, prefix="t_")
+    assert "t_checkin" in views
+    days = spark.sql("SELECT day, sum(checkin_count) AS n FROM t_checkin WHERE day IS NOT NULL GROUP BY day")
+    assert days.count() <= 7
+    rest = sql_over(spark, "SELECT count(*) AS n FROM {b} WHERE category_1 = 'Restaurants'",
+                    b=spark.read.parquet(f"{lake_root}/business"))
+    assert rest.first()["n"] >= 0
+
+
+def test_csv_reader_binds_columns_by_name(spark, tmp_path):
+    from tastelake.sources import read_csv_by_header
+    path = str(tmp_path / "checkins.csv")
+    with open(path, "w") as f:
+        f.write('date,extra,business_id\n"2020-01-01 10:00:00, 2020-01-02 10:00:00",x,b1\n')
+    df = read_csv_by_header(spark, path, RAW_SCHEMAS["checkins"])
+    assert df.columns == ["business_id", "date"]
+    assert df.first()["business_id"] == "b1"
+
+
+def test_json_reader_uses_declared_types(spark, tmp_path):
+    from tastelake.sources import read_json_lines
+    path = str(tmp_path / "reviews.json")
+    with open(path, "w") as f:
+        f.write('{"review_id": "r", "stars": 4, "useful": 2, "date": "2020-01-01 00:00:00"}\n')
+    df = read_json_lines(spark, path, RAW_SCHEMAS["reviews"])
+    row = df.first()
+    assert row["stars"] == 4.0 and row["useful"] == 2 and row["text"] is None
