@@ -74,31 +74,33 @@ def review_polarity_model(latest: DataFrame, reg: float = 0.01) -> DataFrame:
 
 def review_topics(latest: DataFrame, categories: DataFrame, k: int = 8, vocab: int = 5000,
                   top_terms: int = 8, seed: int = 11) -> DataFrame:
-    """Topics of review texts (LDA over word counts) and how the reviews of each
-    category spread over them: per (category, topic), the reviews whose most likely
-    topic it is, their share of the category's reviews, and the topic's top words.
-
-    Word counts, the LDA fit and topic assignment are distributed Spark ML jobs; only
-    the vocabulary (bounded by ``vocab``) and topic term weights reach the driver."""
-    from pyspark.ml.clustering import LDA
-    from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StopWordsRemover
-    from pyspark.ml.functions import vector_to_array
+    """Topics of review texts and how the reviews of each category spread over them:
+    reviews are clustered by k-means on L2-normalised tf-idf vectors of their words
+    (stop words removed); per (category, topic) the job reports the reviews in the
+    topic, their share of the category's reviews, and the topic's heaviest words.
+
+    Every k-means iteration reads all reviews; only the vocabulary (at most ``vocab``
+    words) and the k centers reach the driver."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import CountVectorizer, IDF, Normalizer, RegexTokenizer, StopWordsRemover
 
     docs = materialize(latest.where(F.col("text").isNotNull() & F.col("business_id").isNotNull())
                        .select("review_id", "business_id", "text"), "topic-docs")
     tok = RegexTokenizer(inputCol="text", outputCol="_w", pattern=r"\p{L}+", gaps=False, toLowercase=True)
-    stop = StopWordsRemover(inputCol="_w", outputCol="_words")
-    words = stop.transform(tok.transform(docs))
-    cv = CountVectorizer(inputCol="_words", outputCol="features", vocabSize=vocab, minDF=2).fit(words)
-    counted = cv.transform(words)
-    lda = LDA(k=k, maxIter=15, seed=seed, optimizer="online").fit(counted)
-    terms = lda.describeTopics(top_terms).collect()
+    words = StopWordsRemover(inputCol="_w", outputCol="_words").transform(tok.transform(docs))
+    cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocab, minDF=2).fit(words)
+    tf = cv.transform(words)
+    tfidf = IDF(inputCol="_tf", outputCol="_tfidf").fit(tf).transform(tf)
+    vectors = materialize(Normalizer(inputCol="_tfidf", outputCol="features").transform(tfidf)
+                          .select("business_id", "features"), "topic-vectors")
+    model = KMeans(k=k, seed=seed, maxIter=30).fit(vectors)
     vocab_list = cv.vocabulary
-    topic_words = {r["topic"]: ", ".join(vocab_list[i] for i in r["termIndices"]) for r in terms}
+    topic_words = {}
+    for t, center in enumerate(model.clusterCenters()):
+        order = sorted(range(len(center)), key=lambda i: -center[i])[:top_terms]
+        topic_words[t] = ", ".join(vocab_list[i] for i in order if center[i] > 0)
     words_map = F.create_map(*[x for t, w in topic_words.items() for x in (F.lit(t), F.lit(w))])
-    dist = vector_to_array(F.col("topicDistribution"))
-    best = F.array_position(dist, F.array_max(dist)) - 1
-    assigned = lda.transform(counted).select("business_id", best.cast("int").alias("topic"))
+    assigned = model.transform(vectors).select("business_id", F.col("prediction").cast("int").alias("topic"))
     per = (assigned.join(categories, assigned["business_id"] == categories["b_id"])
            .groupBy("category", "topic").agg(F.count(F.lit(1)).alias("n_reviews")))
     totals = per.groupBy("category").agg(F.sum("n_reviews").alias("_t"))
