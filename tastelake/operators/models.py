@@ -43,7 +43,7 @@ def review_star_model(latest: DataFrame, reg: float = 0.02) -> DataFrame:
     rows = materialize(rows, "star-model-rows")
     train = rows.where(~held_out()).withColumn("label", (F.col("star") - 1).cast("double"))
     test = rows.where(held_out())
-    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=40)
+    lr = LogisticRegression(family="multinomial", regParam=reg, elasticNetParam=0.0, maxIter=20)
     model = Pipeline(stages=_text_features() + [lr]).fit(train)
     probs = vector_to_array(F.col("probability"))
     cum = F.transform(probs, lambda p, i: F.aggregate(F.slice(probs, 1, i + 1), F.lit(0.0), lambda a, x: a + x))
@@ -66,7 +66,7 @@ def review_polarity_model(latest: DataFrame, reg: float = 0.01) -> DataFrame:
     rows = materialize(rows, "polarity-model-rows")
     train = rows.where(~held_out())
     test = rows.where(held_out())
-    lr = LogisticRegression(family="binomial", regParam=reg, maxIter=40)
+    lr = LogisticRegression(family="binomial", regParam=reg, maxIter=20)
     model = Pipeline(stages=_text_features() + [lr]).fit(train)
     return (model.transform(test)
             .select("review_id", vector_to_array(F.col("probability"))[1].alias("p_positive")))
