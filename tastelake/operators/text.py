@@ -40,35 +40,40 @@ def score_with_map(text, lexicon_map):
 
 
 def text_scores(texts: DataFrame, lexicon: DataFrame, carry: list[str]) -> DataFrame:
-    """``carry`` columns plus ``score`` for every non-null text of ``texts``.
+    """``carry`` columns plus ``score`` for every row of ``texts``; null texts get a
+    null score (they are not scored), empty texts score 0.
 
     A small lexicon is inlined as a map and each text is scored where it is read.
     A large lexicon is joined: words are exploded with a per-text id and the
     lexicon side is shuffled like any other table (no unbounded broadcast)."""
-    texts = texts.where(F.col("text").isNotNull())
     lex_map = _lexicon_map(lexicon)
     if lex_map is not None:
-        return texts.select(*carry, score_with_map(F.col("text"), lex_map).alias("score"))
+        score = F.when(F.col("text").isNotNull(), score_with_map(F.col("text"), lex_map))
+        return texts.select(*carry, score.alias("score"))
     keyed = texts.withColumn("_text_id", F.monotonically_increasing_id())
-    words = keyed.select("_text_id", *carry, F.explode_outer(word_list(F.col("text"))).alias("word"))
+    words = keyed.select("_text_id", *carry, F.col("text").isNotNull().alias("_has"),
+                         F.explode_outer(word_list(F.col("text"))).alias("word"))
     lex = lexicon.select(F.lower("word").alias("word"), F.col("weight"))
-    return (words.join(lex, "word", "left").groupBy("_text_id", *carry)
+    return (words.join(lex, "word", "left").groupBy("_text_id", "_has", *carry)
             .agg(F.coalesce(F.avg("weight"), F.lit(0.0)).alias("score"))
-            .select(*carry, "score"))
+            .select(*carry, F.when(F.col("_has"), F.col("score")).alias("score")))
 
 
 def business_sentiment(reviews: DataFrame, tips: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Mean text score per business over its review and tip texts (repeats count)."""
+    """Per business over its review and tip rows (repeats count): the number of scored
+    (non-null) texts and their mean score; a business whose texts are all null has
+    ``n_texts`` 0 and a null sentiment."""
     texts = (reviews.select("business_id", "text").unionByName(tips.select("business_id", "text"))
              .where(F.col("business_id").isNotNull()))
     scores = text_scores(texts, lexicon, ["business_id"])
     return (scores.groupBy("business_id")
-            .agg(F.count(F.lit(1)).alias("n_texts"), F.avg("score").alias("sentiment")))
+            .agg(F.count("score").alias("n_texts"), F.avg("score").alias("sentiment")))
 
 
 def sentiment_vs_stars(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean text score per star rating, over reviews with text and stars."""
-    scores = text_scores(reviews.where(F.col("stars").isNotNull()), lexicon, ["stars"])
+    rows = reviews.where(F.col("stars").isNotNull() & F.col("text").isNotNull())
+    scores = text_scores(rows, lexicon, ["stars"])
     return scores.groupBy("stars").agg(F.count(F.lit(1)).alias("n_texts"), F.avg("score").alias("mean_score"))
 
 

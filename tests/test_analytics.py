@@ -85,3 +85,13 @@ def test_recomputed_half_stars(spark):
     from tastelake.operators.business import round_half_star
     df = spark.createDataFrame([(4.25,), (4.75,), (4.2,), (1.0,)], "m double")
     assert [r[0] for r in df.select(round_half_star(F.col("m"))).collect()] == [4.5, 5.0, 4.0, 1.0]
+
+
+def test_sentiment_join_path_matches_inline_path(spark, sf001, monkeypatch):
+    from tastelake.plans.inputs import Inputs
+    i = Inputs(spark, sf001)
+    args = (i.raw("reviews"), i.raw("tips"), i.raw("sentiment_words"))
+    inline = sorted((r[0], r[1], round(r[2] or 0, 9)) for r in text.business_sentiment(*args).collect())
+    monkeypatch.setattr(text, "LEXICON_INLINE_WORDS", 0)
+    joined = sorted((r[0], r[1], round(r[2] or 0, 9)) for r in text.business_sentiment(*args).collect())
+    assert inline == joined
