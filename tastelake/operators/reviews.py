@@ -90,7 +90,7 @@ def review_bursts(reviews: DataFrame, threshold: int = 5) -> DataFrame:
     """Clock hours in which a business received at least ``threshold`` distinct reviews."""
     ts = parse_timestamp(F.col("date"))
     return (reviews.where(F.col("business_id").isNotNull() & ts.isNotNull())
-            .groupBy("business_id", F.date_trunc("hour", ts).alias("window_start"))
+            .groupBy("business_id", F.window(ts, "1 hour")["start"].alias("window_start"))
             .agg(F.count_distinct("review_id").alias("n_reviews"))
             .where(F.col("n_reviews") >= threshold))
 
