@@ -8,17 +8,28 @@ from tastelake.operators import tables
 from tastelake.sources import load_input
 
 
+# The landing-zone layout of the raw inputs as delivered: headed CSV for businesses,
+# check-ins and tips, JSON lines for reviews and reviewers.
+DELIVERED_FORMATS = {"businesses": "csv", "checkins": "csv", "tips": "csv",
+                     "reviews": "json", "reviewers": "json"}
+
+
 class Inputs:
     """Raw inputs stored as ``<root>/<name>.<fmt>`` and the in-memory plans of the lake
-    tables built from them. Nothing is read until a job runs an action."""
+    tables built from them. Nothing is read until a job runs an action.
+
+    ``fmt`` is the format of every input (default Parquet); ``formats`` overrides it
+    per input, e.g. ``DELIVERED_FORMATS`` for CSV and JSON-lines deliveries."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+                 formats: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.formats = dict(formats or {})
 
     def raw(self, name: str) -> DataFrame:
-        return load_input(self.spark, self.root, name, self.fmt)
+        return load_input(self.spark, self.root, name, self.formats.get(name, self.fmt))
 
     def business(self) -> DataFrame:
         return tables.build_business(self.raw("businesses"))

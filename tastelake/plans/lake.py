@@ -54,13 +54,14 @@ def write_lake(inp: Inputs, lake_root: str) -> dict[str, str]:
     return paths
 
 
-def build_lake(spark: SparkSession, raw_root: str, lake_root: str, fmt: str = "parquet") -> DataFrame:
+def build_lake(spark: SparkSession, raw_root: str, lake_root: str, fmt: str = "parquet",
+               formats: dict[str, str] | None = None) -> DataFrame:
     """Audit the five raw inputs, write the six lake tables, return the quality report.
 
     If any input is missing or empty the job raises naming every such input and
     replaces no table. A rerun after a failure rebuilds every table from the raw
     inputs, so it completes the lake with the same tables."""
-    inp = Inputs(spark, raw_root, fmt)
+    inp = Inputs(spark, raw_root, fmt, formats)
     bad = audit_inputs(inp)
     if bad:
         raise RuntimeError(f"raw inputs missing or empty: {', '.join(bad)}")

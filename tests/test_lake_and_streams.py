@@ -144,3 +144,23 @@ def test_json_reader_uses_declared_types(spark, tmp_path):
     df = read_json_lines(spark, path, RAW_SCHEMAS["reviews"])
     row = df.first()
     assert row["stars"] == 4.0 and row["useful"] == 2 and row["text"] is None
+
+
+def test_lake_from_csv_and_json_deliveries_matches_parquet(spark, sf001, tmp_path):
+    from tastelake.plans.inputs import DELIVERED_FORMATS
+    raw = tmp_path / "landing"
+    for name, fmt in DELIVERED_FORMATS.items():
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if fmt == "csv":
+            lake.write_csv(df, str(raw / f"{name}.csv"))
+        else:
+            df.write.json(str(raw / f"{name}.json"))
+    a = {r["table_name"]: r["n_rows"] for r in
+         lake.build_lake(spark, str(raw), str(tmp_path / "lake_a"), formats=DELIVERED_FORMATS).collect()}
+    b = {r["table_name"]: r["n_rows"] for r in lake.build_lake(spark, sf001, str(tmp_path / "lake_b")).collect()}
+    assert a == b
+    for t in ("business", "review", "user", "checkin"):
+        x = spark.read.parquet(str(tmp_path / "lake_a" / t))
+        y = spark.read.parquet(str(tmp_path / "lake_b" / t))
+        norm = [F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in y.columns]
+        assert x.select(*norm).exceptAll(y.select(*norm)).count() == 0, t
