@@ -41,36 +41,44 @@ def build_review(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_user(spark: SparkSession, root: str) -> DataFrame:
+    """The user lake table: reviewer records without seven unused compliment counters."""
     return Inputs(spark, root).user()
 
 
 def build_tip(spark: SparkSession, root: str) -> DataFrame:
+    """The tip lake table: every raw tip with a unique surrogate id."""
     return Inputs(spark, root).tip()
 
 
 def build_checkin(spark: SparkSession, root: str) -> DataFrame:
+    """The check-in lake table: first listed date, its weekday and the listed count per record."""
     return Inputs(spark, root).checkin()
 
 
 def explode_categories(spark: SparkSession, root: str) -> DataFrame:
+    """One row per business and distinct trimmed category."""
     return tables.explode_categories(Inputs(spark, root).business())
 
 
 def explode_checkins(spark: SparkSession, root: str) -> DataFrame:
+    """One row per valid check-in timestamp unpacked from the packed lists."""
     return tables.explode_checkins(Inputs(spark, root).raw("checkins"))
 
 
 # Business questions ---------------------------------------------------------------
 
 def rating_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Business lake rows per declared star text."""
     return biz.rating_distribution(Inputs(spark, root).business())
 
 
 def open_closed_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Business lake rows per is_open text."""
     return biz.open_closed_counts(Inputs(spark, root).business())
 
 
 def positive_reviews_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews above three stars per business name (chains merge)."""
     i = Inputs(spark, root)
     return biz.positive_reviews_by_name_from_inputs(i.raw("reviews"), i.business())
 
@@ -81,41 +89,50 @@ def top_positive_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def highest_rated(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best business lake rows by declared star, then review count."""
     return biz.highest_rated(Inputs(spark, root).business(), k=10, min_reviews=0)
 
 
 def top_restaurants_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best restaurants (category anywhere in the list) of each state and city."""
     return biz.top_restaurants_by_city(Inputs(spark, root).restaurants("any"), k=10)
 
 
 def most_visited_by_area(spark: SparkSession, root: str) -> DataFrame:
+    """The most checked-in business of each postal code."""
     i = Inputs(spark, root)
     return biz.most_visited_by_area(i.business(), i.checkin(), "postal_code", k=1)
 
 
 def popular_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most reviewed businesses of each category."""
     i = Inputs(spark, root)
     return biz.popular_by_category(i.business(), i.raw("reviews"), k=10)
 
 
 def chain_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Names carried by several business ids, with city spread and open count."""
     return biz.chain_summary(Inputs(spark, root).raw("businesses"))
 
 
 def city_category_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, city and category: businesses, mean declared star, declared reviews."""
     i = Inputs(spark, root)
     return biz.city_category_summary(i.raw("businesses"), i.business())
 
 
 def duplicate_business_report(spark: SparkSession, root: str) -> DataFrame:
+    """Business ids delivered more than once, with versions and review-count range."""
     return biz.duplicate_business_report(Inputs(spark, root).raw("businesses"))
 
 
 def category_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """How many businesses list each pair of categories together."""
     return biz.category_cooccurrence(Inputs(spark, root).business())
 
 
 def review_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Declared review count of each business against the reviews present."""
     i = Inputs(spark, root)
     return biz.review_count_reconciliation(i.raw("businesses"), i.raw("reviews"))
 
@@ -128,10 +145,12 @@ def source_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nan_profile(spark: SparkSession, root: str) -> DataFrame:
+    """NaN texts, blanks and nulls per column of the business lake table."""
     return quality.nan_profile(Inputs(spark, root).business())
 
 
 def orphan_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews pointing at no known business or no known user."""
     i = Inputs(spark, root)
     return quality.orphan_reviews(i.raw("reviews"), i.raw("businesses"), i.raw("reviewers"))
 
@@ -144,40 +163,49 @@ def latest_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def business_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: review volume, reviewers, mean stars, votes, first and last review."""
     return rv.business_review_stats(Inputs(spark, root).raw("reviews"))
 
 
 def monthly_review_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and mean stars per business and month."""
     return rv.monthly_review_trend(Inputs(spark, root).raw("reviews"))
 
 
 def category_rating_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and mean stars per category and month."""
     i = Inputs(spark, root)
     return rv.category_rating_by_month(i.raw("reviews"), tables.explode_categories(i.business()))
 
 
 def review_text_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Text lengths and missing or blank texts per star rating."""
     return rv.review_text_stats(Inputs(spark, root).raw("reviews"))
 
 
 def top_useful_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The three most useful latest-version reviews of each business."""
     return rv.top_useful_reviews(latest_reviews(spark, root), 3)
 
 
 def review_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Clock hours in which a business received at least five distinct reviews."""
     return rv.review_bursts(Inputs(spark, root).raw("reviews"), 5)
 
 
 def stale_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """Open businesses without a review in the last year of the data."""
     i = Inputs(spark, root)
     return rv.stale_businesses(i.raw("businesses"), i.raw("reviews"), 365)
 
 
 def recomputed_business_stars(spark: SparkSession, root: str) -> DataFrame:
+    """Half-star rating recomputed from latest reviews beside the declared one."""
     return biz.recomputed_business_stars(Inputs(spark, root).raw("businesses"), latest_reviews(spark, root))
 
 
 def user_rating_bias(spark: SparkSession, root: str) -> DataFrame:
+    """How far each active user rates above or below the businesses' means."""
     return rv.user_rating_bias(latest_reviews(spark, root), 5)
 
 
@@ -195,39 +223,47 @@ def category_reviews(spark: SparkSession, root: str, category: str = "Restaurant
 # Users -----------------------------------------------------------------------------
 
 def most_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """The ten users with the most review lake rows plus tips."""
     i = Inputs(spark, root)
     return us.most_active_users(i.raw("reviewers"), i.raw("reviews"), i.business(), i.raw("tips"), 10)
 
 
 def user_review_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each known user's reviewed places with the rating given."""
     i = Inputs(spark, root)
     return us.user_review_history(i.review(), i.raw("reviewers"))
 
 
 def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: reviews, tips, mean stars given, first and last activity."""
     i = Inputs(spark, root)
     return us.user_activity_profile(i.raw("reviews"), i.raw("tips"))
 
 
 def tips_vs_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Per business: tip and review counts and mean text lengths side by side."""
     i = Inputs(spark, root)
     return us.tips_vs_reviews(i.raw("tips"), i.raw("reviews"))
 
 
 def new_vs_returning_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Per month: active reviewers, first-time ones and returning ones."""
     return us.new_vs_returning_reviewers(Inputs(spark, root).raw("reviews"))
 
 
 def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per sign-up year and calendar year: share of the cohort that reviewed."""
     i = Inputs(spark, root)
     return us.cohort_activity(i.raw("reviewers"), i.raw("reviews"))
 
 
 def elite_year_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per year: elite users and their mean average rating."""
     return us.elite_year_stats(Inputs(spark, root).raw("reviewers"))
 
 
 def user_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of each user's reviews and tips split at gaps over 30 minutes."""
     i = Inputs(spark, root)
     return sessions.activity_sessions(i.raw("reviews"), i.raw("tips"), 30)
 
@@ -235,106 +271,129 @@ def user_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
 # Text ------------------------------------------------------------------------------
 
 def business_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    """Mean lexicon sentiment per business over review and tip texts."""
     i = Inputs(spark, root)
     return tx.business_sentiment(i.raw("reviews"), i.raw("tips"), i.raw("sentiment_words"))
 
 
 def sentiment_vs_stars(spark: SparkSession, root: str) -> DataFrame:
+    """Mean lexicon sentiment of review texts per star rating."""
     i = Inputs(spark, root)
     return tx.sentiment_vs_stars(i.raw("reviews"), i.raw("sentiment_words"))
 
 
 def top_words_by_stars(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most frequent words of each star rating."""
     return tx.top_words_by_stars(Inputs(spark, root).raw("reviews"), 20)
 
 
 def business_keywords_tfidf(spark: SparkSession, root: str) -> DataFrame:
+    """The five most distinctive words of each business by tf-idf."""
     return tx.business_keywords_tfidf(Inputs(spark, root).raw("reviews"), 5)
 
 
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-estimated distinct reviewers per business."""
     return tx.approx_distinct_reviewers(Inputs(spark, root).raw("reviews"))
 
 
 def approx_review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile text length per star rating."""
     return tx.approx_review_length_quantiles(Inputs(spark, root).raw("reviews"))
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred most frequent words over all review texts."""
     return tx.approx_top_words(Inputs(spark, root).raw("reviews"), 100)
 
 
 def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of latest-version reviews with nearly the same words (Jaccard >= 0.8)."""
     return sim.near_duplicate_pairs(latest_reviews(spark, root), "review_id", threshold=0.8)
 
 
 def review_star_model(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted stars of held-out reviews from a model trained on the others."""
     return models.review_star_model(latest_reviews(spark, root))
 
 
 def review_polarity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Positive-review probability of held-out reviews from a trained classifier."""
     return models.review_polarity_model(latest_reviews(spark, root))
 
 
 # Hours -----------------------------------------------------------------------------
 
 def opening_hours(spark: SparkSession, root: str) -> DataFrame:
+    """One row per business and weekday with opening and closing minute."""
     return hr.opening_hours(Inputs(spark, root).business())
 
 
 def open_after(spark: SparkSession, root: str) -> DataFrame:
+    """Open businesses still open after 22:00, with the weekdays."""
     return hr.open_after(Inputs(spark, root).business(), 22 * 60)
 
 
 def open_at_time(spark: SparkSession, root: str) -> DataFrame:
+    """Open businesses open on Friday at 23:00."""
     return hr.open_at_time(Inputs(spark, root).business(), "Friday", 23 * 60)
 
 
 def weekly_open_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Total minutes each business is open per week."""
     return hr.weekly_open_hours(Inputs(spark, root).business())
 
 
 # Check-ins -------------------------------------------------------------------------
 
 def checkin_activity_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Check-ins per business and calendar day."""
     return ck.checkin_activity(tables.explode_checkins(Inputs(spark, root).raw("checkins")), "day")
 
 
 def checkin_activity_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Check-ins per business and ISO weekday."""
     return ck.checkin_activity(tables.explode_checkins(Inputs(spark, root).raw("checkins")), "weekday")
 
 
 def checkin_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Check-ins per business and month."""
     return ck.checkin_activity(tables.explode_checkins(Inputs(spark, root).raw("checkins")), "month")
 
 
 # Graph and places ------------------------------------------------------------------
 
 def friend_edges(spark: SparkSession, root: str) -> DataFrame:
+    """One row per user and listed friend."""
     return gr.friend_edges(Inputs(spark, root).raw("reviewers"))
 
 
 def friend_reach_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: listed friends, known ones and those listing back."""
     users = Inputs(spark, root).raw("reviewers")
     return gr.friend_reach_counts(users, gr.friend_edges(users))
 
 
 def friend_components(spark: SparkSession, root: str) -> DataFrame:
+    """The least user id of each user's connected friend group."""
     users = Inputs(spark, root).raw("reviewers")
     return gr.connected_components(users, gr.friend_edges(users))
 
 
 def user_influence_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of every user in the friend graph."""
     users = Inputs(spark, root).raw("reviewers")
     return gr.pagerank(users, gr.friend_edges(users))
 
 
 def nearby_restaurants(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of restaurants within 100 metres of each other."""
     rest = Inputs(spark, root).restaurants("any")
     return geo.pairs_within(geo.positions(rest), 100.0)
 
 
 def neighborhood_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """k-means neighbourhoods (k = 200) of business positions."""
     return geo.kmeans_neighbourhoods(geo.positions(Inputs(spark, root).raw("businesses"), "business_id"), 200)
 
 

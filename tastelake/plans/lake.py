@@ -70,6 +70,7 @@ def build_lake(spark: SparkSession, raw_root: str, lake_root: str, fmt: str = "p
 
 
 def build_lake_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the lake under a fresh folder of the checkpoint folder and return its report."""
     return build_lake(spark, root, lk.scratch_path(spark, "lake"))
 
 
@@ -116,6 +117,7 @@ def export_raw_csv(spark: SparkSession, root: str, out_root: str) -> DataFrame:
 
 
 def export_raw_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export businesses, tips and check-ins as CSV under the checkpoint folder and report the round trip."""
     return export_raw_csv(spark, root, lk.scratch_path(spark, "csv"))
 
 
@@ -142,20 +144,24 @@ def head_sample_reviewers(spark: SparkSession, root: str, out_path: str, n: int
 
 
 def head_sample_reviews_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the leading review sample under the checkpoint folder and return it."""
     return head_sample_reviews(spark, root, lk.scratch_path(spark, "sample-reviews"))
 
 
 def head_sample_reviewers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the leading reviewer sample under the checkpoint folder and return it."""
     return head_sample_reviewers(spark, root, lk.scratch_path(spark, "sample-reviewers"))
 
 
 # Partitioned review table -------------------------------------------------------------
 
 def with_review_year(review: DataFrame) -> DataFrame:
+    """Add review_year: the year of a valid date, else null."""
     return review.withColumn("review_year", F.year(parse_timestamp(F.col("date"))).cast("int"))
 
 
 def read_partitioned_review(spark: SparkSession, path: str) -> DataFrame:
+    """Read the year-partitioned review table with its declared columns."""
     df = spark.read.parquet(path)
     return df.select(*REVIEW_COLUMNS, "name", F.col("review_year").cast("int"))
 
@@ -167,6 +173,7 @@ def partitioned_review_write(spark: SparkSession, root: str, path: str) -> DataF
 
 
 def partitioned_review_write_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the year-partitioned review table under the checkpoint folder and read it back."""
     return partitioned_review_write(spark, root, lk.scratch_path(spark, "review-by-year"))
 
 
@@ -201,6 +208,7 @@ def review_upsert(spark: SparkSession, root: str, table_root: str) -> DataFrame:
 
 
 def review_upsert_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the review merge under the checkpoint folder and return the merged table."""
     return review_upsert(spark, root, lk.scratch_path(spark, "review-upsert"))
 
 
@@ -219,6 +227,7 @@ def review_validation(spark: SparkSession, root: str, out_root: str) -> DataFram
 
 
 def review_validation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validate reviews into clean and quarantine tables under the checkpoint folder; return the quarantine."""
     return review_validation(spark, root, lk.scratch_path(spark, "review-validation"))
 
 

@@ -60,12 +60,14 @@ def review_counts_stream(reviews: DataFrame) -> DataFrame:
 
 
 def review_stream_counts_run(spark: SparkSession, src: str, out: str, once: bool = True):
+    """Start the distinct-review-count stream from ``src`` with state and sink under ``out``."""
     q = run_update_stream(review_counts_stream(read_stream(spark, src, "reviews")), f"{out}/sink",
                           f"{out}/checkpoint", once)
     return q
 
 
 def review_stream_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Run the distinct-review-count stream over the review input and return the current counts."""
     out = scratch_path(spark, "stream-review-counts")
     review_stream_counts_run(spark, f"{root.rstrip('/')}/reviews.parquet", out).awaitTermination()
     return latest_rows(spark, f"{out}/sink", ["business_id"], COUNTS_SCHEMA)
@@ -89,11 +91,13 @@ def daily_stars_stream(reviews: DataFrame) -> DataFrame:
 
 
 def review_stream_daily_stars_run(spark: SparkSession, src: str, out: str, once: bool = True):
+    """Start the daily-stars stream from ``src`` with state and sink under ``out``."""
     return run_update_stream(daily_stars_stream(read_stream(spark, src, "reviews")), f"{out}/sink",
                              f"{out}/checkpoint", once)
 
 
 def review_stream_daily_stars(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily-stars stream over the review input and return rows and mean stars per day."""
     out = scratch_path(spark, "stream-daily-stars")
     review_stream_daily_stars_run(spark, f"{root.rstrip('/')}/reviews.parquet", out).awaitTermination()
     rows = latest_rows(spark, f"{out}/sink", ["business_id", "day"], DAILY_SCHEMA)
@@ -118,17 +122,20 @@ def latest_version_stream(reviews: DataFrame) -> DataFrame:
 
 
 def review_stream_latest_rating_run(spark: SparkSession, src: str, out: str, once: bool = True):
+    """Start the latest-version stream from ``src`` with state and sink under ``out``."""
     return run_update_stream(latest_version_stream(read_stream(spark, src, "reviews")), f"{out}/sink",
                              f"{out}/checkpoint", once)
 
 
 def business_rating_from_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """Per business: latest-version reviews and their mean stars, from the stream's sink."""
     latest = latest_rows(spark, sink, ["review_id"], LATEST_SCHEMA)
     return (latest.where(F.col("business_id").isNotNull()).groupBy("business_id")
             .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")))
 
 
 def review_stream_latest_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Run the latest-version stream over the review input and return each business's rating."""
     out = scratch_path(spark, "stream-latest-rating")
     review_stream_latest_rating_run(spark, f"{root.rstrip('/')}/reviews.parquet", out).awaitTermination()
     return business_rating_from_sink(spark, f"{out}/sink")
@@ -143,6 +150,7 @@ HOURLY_SCHEMA = T.StructType([
 
 
 def hourly_checkins_stream(checkins: DataFrame) -> DataFrame:
+    """Check-ins per business and clock hour of the unpacked timestamps."""
     ts = tables.explode_checkins(checkins)
     return (ts.groupBy("business_id", F.window("checkin_ts", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("n_checkins"))
@@ -150,11 +158,13 @@ def hourly_checkins_stream(checkins: DataFrame) -> DataFrame:
 
 
 def checkin_stream_hourly_run(spark: SparkSession, src: str, out: str, once: bool = True):
+    """Start the hourly check-in stream from ``src`` with state and sink under ``out``."""
     return run_update_stream(hourly_checkins_stream(read_stream(spark, src, "checkins")), f"{out}/sink",
                              f"{out}/checkpoint", once)
 
 
 def checkin_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Run the hourly check-in stream over the check-in input and return the counts."""
     out = scratch_path(spark, "stream-checkins")
     checkin_stream_hourly_run(spark, f"{root.rstrip('/')}/checkins.parquet", out).awaitTermination()
     return latest_rows(spark, f"{out}/sink", ["business_id", "window_start"], HOURLY_SCHEMA)
@@ -174,6 +184,7 @@ def tip_stream_dedupe_run(spark: SparkSession, src: str, out: str, once: bool =
 
 
 def tip_stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Run the tip de-duplication stream over the tip input and return the tips written."""
     out = scratch_path(spark, "stream-tips")
     tip_stream_dedupe_run(spark, f"{root.rstrip('/')}/tips.parquet", out).awaitTermination()
     return spark.read.schema(RAW_SCHEMAS["tips"]).parquet(f"{out}/sink")
@@ -195,11 +206,13 @@ def landed_ingest_stream(listing: DataFrame) -> DataFrame:
 
 
 def landed_file_ingest_run(spark: SparkSession, src: str, out: str, once: bool = True):
+    """Start the landing-zone ingestion stream from ``src`` with state and sink under ``out``."""
     return run_update_stream(landed_ingest_stream(read_stream(spark, src, "landed_files")), f"{out}/sink",
                              f"{out}/checkpoint", once)
 
 
 def landed_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Run the landing-zone ingestion stream over the listing and return the ingested objects."""
     out = scratch_path(spark, "stream-landed")
     landed_file_ingest_run(spark, f"{root.rstrip('/')}/landed_files.parquet", out).awaitTermination()
     return latest_rows(spark, f"{out}/sink", ["object_key"], INGEST_SCHEMA)
@@ -225,6 +238,7 @@ def watermarked_daily_stream(reviews: DataFrame, lateness: str = "3 days") -> Da
 
 def review_stream_watermarked_run(spark: SparkSession, src: str, out: str, lateness: str = "3 days",
                                   once: bool = True):
+    """Start the watermarked daily-count stream from ``src`` with state and sink under ``out``."""
     agg = watermarked_daily_stream(read_stream(spark, src, "reviews"), lateness)
     w = (agg.writeStream.outputMode("append").format("parquet")
          .option("path", f"{out}/sink").option("checkpointLocation", f"{out}/checkpoint"))
@@ -233,6 +247,7 @@ def review_stream_watermarked_run(spark: SparkSession, src: str, out: str, laten
 
 
 def review_stream_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    """Run the watermarked daily-count stream over the review input and return closed days."""
     out = scratch_path(spark, "stream-watermarked")
     review_stream_watermarked_run(spark, f"{root.rstrip('/')}/reviews.parquet", out).awaitTermination()
     schema = "business_id string, day date, n_reviews bigint"
