@@ -27,3 +27,12 @@ def test_relational_jobs_stay_in_the_jvm(spark, sf001):
     for name in ["business_sentiment", "popular_by_category", "open_after", "user_activity_sessions",
                  "category_rating_by_month", "checkin_activity_by_day"]:
         assert "EvalPython" not in _plan(getattr(jobs, name)(spark, sf001)), name
+
+
+def test_scale_conf_sizes_partitions():
+    from tastelake.plans.config import scale_conf
+    small = scale_conf(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    big = scale_conf(100 * (1 << 40), 8000)
+    n = int(big["spark.sql.shuffle.partitions"])
+    assert n % 8000 == 0 and n * 256 * (1 << 20) >= 100 * (1 << 40)
