@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from tastelake.functions import parse_timestamp
 from tastelake.operators import quality, tables
-from tastelake.operators.reviews import _version_rank
 from tastelake.schemas import RAW_SCHEMAS, REVIEW_COLUMNS, TIP_COLUMNS
 from tastelake.sources.lake import scratch_path
 from tastelake.streaming.sinks import batch_folder_writer, latest_rows
@@ -104,41 +103,15 @@ def review_stream_daily_stars(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("business_id", "day", "n_rows", (F.col("s") / F.col("c")).alias("mean_stars"))
 
 
-# Latest-version ratings --------------------------------------------------------------
-
-LATEST_SCHEMA = T.StructType([
-    T.StructField("review_id", T.StringType()), T.StructField("business_id", T.StringType()),
-    T.StructField("stars", T.DoubleType()),
-])
-
-
-def latest_version_stream(reviews: DataFrame) -> DataFrame:
-    """Per review id, the latest version seen so far (by date, then votes, then text,
-    never by arrival). The state store keeps each review's current version; when a
-    newer one arrives the review's row is re-emitted, replacing (retracting) the
-    older version in the sink."""
-    best = reviews.groupBy("review_id").agg(F.max(_version_rank()).alias("_v"))
-    return best.select("review_id", F.col("_v.business_id").alias("business_id"), F.col("_v.stars").alias("stars"))
-
-
-def review_stream_latest_rating_run(spark: SparkSession, src: str, out: str, once: bool = True):
-    """Start the latest-version stream from ``src`` with state and sink under ``out``."""
-    return run_update_stream(latest_version_stream(read_stream(spark, src, "reviews")), f"{out}/sink",
-                             f"{out}/checkpoint", once)
-
-
-def business_rating_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Per business: latest-version reviews and their mean stars, from the stream's sink."""
-    latest = latest_rows(spark, sink, ["review_id"], LATEST_SCHEMA)
-    return (latest.where(F.col("business_id").isNotNull()).groupBy("business_id")
-            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")))
-
+# Latest-version ratings (see tastelake.streaming.retraction) ------------------------------
 
 def review_stream_latest_rating(spark: SparkSession, root: str) -> DataFrame:
-    """Run the latest-version stream over the review input and return each business's rating."""
+    """Run the retracting latest-version streams over the review input and return each
+    business's count and mean stars of the versions in force."""
+    from tastelake.streaming import retraction
     out = scratch_path(spark, "stream-latest-rating")
-    review_stream_latest_rating_run(spark, f"{root.rstrip('/')}/reviews.parquet", out).awaitTermination()
-    return business_rating_from_sink(spark, f"{out}/sink")
+    retraction.run_latest_rating(spark, read_stream(spark, f"{root.rstrip('/')}/reviews.parquet", "reviews"), out)
+    return retraction.current_ratings(spark, out)
 
 
 # Hourly check-ins --------------------------------------------------------------------

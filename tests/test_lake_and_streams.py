@@ -84,16 +84,20 @@ def test_streaming_counts_resume_without_double_counting(spark, sf001, tmp_path)
     assert got == want
 
 
-def test_streaming_latest_rating_ignores_arrival_order(spark, sf001, tmp_path):
+def test_streaming_latest_rating_retracts_older_versions(spark, sf001, tmp_path):
+    from tastelake.streaming import retraction
     src = tmp_path / "src"
     reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
-    late, early = reviews.orderBy(F.col("date").desc()), reviews
-    for i, part in enumerate(late.randomSplit([0.3, 0.3, 0.4], seed=2)):
-        part.write.parquet(str(src / f"p{i}"))
+    # Newest versions arrive first; the older ones arrive later, after a restart.
+    newest_first = reviews.orderBy(F.col("date").desc())
+    parts = newest_first.randomSplit([0.4, 0.3, 0.3], seed=2)
     out = str(tmp_path / "out")
-    sj.review_stream_latest_rating_run(spark, str(src), out).awaitTermination()
+    for i, part in enumerate(parts):
+        part.write.parquet(str(src / f"p{i}"))
+        stream = sj.read_stream(spark, str(src), "reviews")
+        retraction.run_latest_rating(spark, stream, out)
     got = {r["business_id"]: (r["n_reviews"], round(r["mean_stars"] or 0, 9))
-           for r in sj.business_rating_from_sink(spark, f"{out}/sink").collect()}
+           for r in retraction.current_ratings(spark, out).collect()}
     latest = jobs.latest_reviews(spark, sf001).where(F.col("business_id").isNotNull())
     want = {r[0]: (r[1], round(r[2] or 0, 9)) for r in latest.groupBy("business_id")
             .agg(F.count(F.lit(1)), F.avg("stars")).collect()}
