@@ -14,7 +14,7 @@ from tastelake.functions import (
     split_list, strip_ws, trimmed_pieces, weekday_abbrev,
 )
 from tastelake.schemas import (
-    BUSINESS_LAKE_COLUMNS, REVIEW_COLUMNS, TIP_COLUMNS, UNUSED_COMPLIMENTS, USER_LAKE_COLUMNS,
+    REVIEW_COLUMNS, TIP_COLUMNS, UNUSED_COMPLIMENTS, USER_LAKE_COLUMNS,
 )
 
 

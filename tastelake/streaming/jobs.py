@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tastelake.functions import parse_timestamp
 from tastelake.operators import quality, tables
-from tastelake.schemas import RAW_SCHEMAS, REVIEW_COLUMNS, TIP_COLUMNS
+from tastelake.schemas import RAW_SCHEMAS, TIP_COLUMNS
 from tastelake.sources.lake import scratch_path
 from tastelake.streaming.sinks import batch_folder_writer, latest_rows
 
