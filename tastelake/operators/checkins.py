@@ -20,3 +20,17 @@ def checkin_activity(checkin_ts: DataFrame, by: str = "day") -> DataFrame:
     check-ins adds one row per task and bucket."""
     bucket = _BUCKETS[by](F.col("checkin_ts"))
     return checkin_ts.groupBy("business_id", bucket).agg(F.count(F.lit(1)).alias("n_checkins"))
+
+
+def checkin_peak_hours(checkin_ts: DataFrame) -> DataFrame:
+    """Per business, the hour of day (0-23) with the most check-ins over all days,
+    the earliest hour on ties, with that hour's count and the business's total.
+    Counts are combined per task before the shuffle; the per-business pick is a
+    ``max`` over (count, -hour), not a window."""
+    per_hour = (checkin_ts.groupBy("business_id", F.hour("checkin_ts").alias("hour"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    best = per_hour.groupBy("business_id").agg(
+        F.max(F.struct(F.col("n"), (-F.col("hour")).alias("neg_hour"))).alias("_b"),
+        F.sum("n").alias("n_checkins"))
+    return best.select("business_id", (-F.col("_b.neg_hour")).cast("int").alias("peak_hour"),
+                       F.col("_b.n").alias("peak_checkins"), "n_checkins")

@@ -121,3 +121,18 @@ def user_rating_bias(latest: DataFrame, min_reviews: int = 5) -> DataFrame:
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"),
                                     F.avg(F.col("stars") - F.col("_bm")).alias("bias"))
             .where(F.col("n_reviews") >= min_reviews))
+
+
+def city_review_trend(reviews: DataFrame, raw_business: DataFrame) -> DataFrame:
+    """Reviews and mean stars per (state, city) and year of valid review dates. Each
+    business id is placed in the (state, city) pairs of its rows; reviews are first
+    reduced to one row per business and year, so the join never sees single reviews."""
+    ts = parse_timestamp(F.col("date"))
+    per_by = (reviews.where(F.col("business_id").isNotNull() & ts.isNotNull())
+              .groupBy("business_id", F.year(ts).alias("year"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.count("stars").alias("c")))
+    places = raw_business.select("business_id", "state", "city").distinct()
+    joined = per_by.join(places, "business_id")
+    return (joined.groupBy("state", "city", "year")
+            .agg(F.sum("n").alias("n_reviews"), (F.sum("s") / F.sum("c")).alias("mean_stars"))
+            .select("state", "city", F.col("year").cast("int"), "n_reviews", "mean_stars"))

@@ -410,3 +410,14 @@ def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     category's share of reviews per topic."""
     i = Inputs(spark, root)
     return models.review_topics(latest_reviews(spark, root), tables.explode_categories(i.business()))
+
+
+def checkin_peak_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest hour of day of each business by check-ins."""
+    return ck.checkin_peak_hours(tables.explode_checkins(Inputs(spark, root).raw("checkins")))
+
+
+def city_review_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews and mean stars per state, city and year."""
+    i = Inputs(spark, root)
+    return rv.city_review_trend(i.raw("reviews"), i.raw("businesses"))
