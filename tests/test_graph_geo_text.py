@@ -152,3 +152,11 @@ def test_head_sample_sizes(spark):
     assert sampling.head_sample(df, 0, order).count() == 0
     assert sorted(r[0] for r in sampling.head_sample(df, 3, order).collect()) == [0, 1, 2]
     assert sampling.head_sample(df, 1000, order).count() == 100
+
+
+def test_kmeans_with_more_clusters_than_positions(spark, sf001):
+    pts = geo.positions(Inputs(spark, sf001).raw("businesses"), "business_id")
+    n_pos = pts.select("latitude", "longitude").distinct().count()
+    out = geo.kmeans_neighbourhoods(pts, k=1000).toPandas()
+    assert out["cluster"].nunique() == n_pos
+    assert np.allclose(out["center_lat"], out["latitude"]) and np.allclose(out["center_lon"], out["longitude"])
