@@ -1,33 +1,28 @@
 """Per-business ratings maintained from a stream of review versions with retraction.
 
-Stage one keeps, per review id, the version currently in force (greatest by valid
-date, then useful votes, then text, null lowest; never by arrival). When a newer
-version arrives it emits two change rows to an append-only change log: the old
-version's contribution with negative sign and the new one's with positive sign.
-Stage two streams the change log into per-business sums (update mode), so each
-business's count and mean always reflect exactly the versions in force.
+The stream keeps, per review id, the distinct versions it has seen, each tagged with
+the micro-batch time it arrived in (streaming aggregation state, JVM-side). Every
+micro-batch emits, for each review it touched, the version in force before the batch
+(greatest among earlier arrivals) and the one in force after it (greatest overall);
+when they differ, a change pair is appended to a change log: the old version's
+contribution with negative sign, the new one's with positive sign. A business's count
+and mean stars are the sums of its changes, so an older version arriving late never
+replaces a newer one and a replaced version is retracted exactly once.
+
+Version order: valid date, then useful votes, then text, then the other columns, each
+with nulls lowest; never arrival order.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+import time
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tastelake.functions import parse_timestamp
+from tastelake.operators.reviews import _version_rank
 
-VERSION_FIELDS = ["_valid", "date", "useful", "text", "user_id", "business_id", "stars", "funny", "cool"]
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("_valid", T.BooleanType()), T.StructField("date", T.StringType()),
-    T.StructField("useful", T.LongType()), T.StructField("text", T.StringType()),
-    T.StructField("user_id", T.StringType()), T.StructField("business_id", T.StringType()),
-    T.StructField("stars", T.DoubleType()), T.StructField("funny", T.LongType()),
-    T.StructField("cool", T.LongType()),
-])
 CHANGE_SCHEMA = T.StructType([
     T.StructField("review_id", T.StringType()), T.StructField("business_id", T.StringType()),
     T.StructField("d_reviews", T.LongType()), T.StructField("d_stars_sum", T.DoubleType()),
@@ -35,95 +30,61 @@ CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def _sort_key(values: tuple) -> tuple:
-    """Order of versions: each field compared with nulls lowest; an invalid date
-    compares as missing."""
-    key = []
-    for name, v in zip(VERSION_FIELDS, values):
-        if name == "date" and not values[0]:
-            v = None
-        missing = v is None or (isinstance(v, float) and pd.isna(v))
-        key.append((0,) if missing else (1, v))
-    return tuple(key)
-
-
-def _clean(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _track_versions(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (review_id,) = key
-    current = tuple(state.get) if state.exists else None
-    best = current
-    for pdf in pdfs:
-        for row in pdf[VERSION_FIELDS].itertuples(index=False, name=None):
-            row = tuple(_clean(v) for v in row)
-            if best is None or _sort_key(row) > _sort_key(best):
-                best = row
-    if best == current:
-        return
-    state.update(best)
-    out = []
-    b_i, s_i = VERSION_FIELDS.index("business_id"), VERSION_FIELDS.index("stars")
-    if current is not None:
-        s = current[s_i]
-        out.append((review_id, current[b_i], -1, -(s or 0.0), -(0 if s is None else 1)))
-    s = best[s_i]
-    out.append((review_id, best[b_i], 1, s or 0.0, 0 if s is None else 1))
-    yield pd.DataFrame(out, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-
-def version_changes(reviews: DataFrame) -> DataFrame:
-    """The change log of a review stream: +/- contributions per business as versions
-    replace each other (stage one)."""
-    rows = reviews.select("review_id", parse_timestamp(F.col("date")).isNotNull().alias("_valid"),
-                          *[c for c in VERSION_FIELDS if c != "_valid"])
-    return (rows.groupBy("review_id")
-            .applyInPandasWithState(_track_versions, CHANGE_SCHEMA, STATE_SCHEMA, "append", "NoTimeout"))
-
-
-def business_totals(changes: DataFrame) -> DataFrame:
-    """Per-business sums of the change log (stage two)."""
-    return (changes.where(F.col("business_id").isNotNull()).groupBy("business_id")
-            .agg(F.sum("d_reviews").alias("n"), F.sum("d_stars_sum").alias("s"), F.sum("d_stars_n").alias("c")))
+def version_sets(reviews: DataFrame) -> DataFrame:
+    """Streaming state: per review id, the distinct versions seen with arrival time."""
+    tagged = reviews.select("review_id", F.struct(_version_rank().alias("v"),
+                                                  F.current_timestamp().alias("a")).alias("_t"))
+    return tagged.groupBy("review_id").agg(F.collect_set("_t").alias("vs"))
 
 
-def run_latest_rating(spark: SparkSession, reviews_stream: DataFrame, out: str, once: bool = True):
-    """Run both stages: versions into ``<out>/changes`` (exactly-once file sink), then
-    the change log into ``<out>/totals`` (per-batch folders). Each stage keeps its own
-    checkpoint, so a restart resumes both without applying a change twice."""
-    from tastelake.streaming.sinks import batch_folder_writer
-
-    w1 = (version_changes(reviews_stream).writeStream.outputMode("append").format("parquet")
-          .option("path", f"{out}/changes").option("checkpointLocation", f"{out}/checkpoint-versions"))
-    w1 = w1.trigger(availableNow=True) if once else w1.trigger(processingTime="10 seconds")
-    q1 = w1.start()
-    if once:
-        q1.awaitTermination()
-    changes = (spark.readStream.schema(CHANGE_SCHEMA).option("recursiveFileLookup", "true")
-               .parquet(f"{out}/changes"))
-    w2 = (business_totals(changes).writeStream.outputMode("update")
-          .foreachBatch(batch_folder_writer(f"{out}/totals"))
-          .option("checkpointLocation", f"{out}/checkpoint-totals"))
-    w2 = w2.trigger(availableNow=True) if once else w2.trigger(processingTime="10 seconds")
-    q2 = w2.start()
-    if once:
-        q2.awaitTermination()
-    return q1, q2
+def changes_of(touched: DataFrame) -> DataFrame:
+    """Signed change rows of one micro-batch of touched reviews."""
+    now = F.array_max(F.transform("vs", lambda x: x["a"]))
+    new = F.array_max(F.transform("vs", lambda x: x["v"]))
+    old = F.array_max(F.transform(F.filter("vs", lambda x: x["a"] < now), lambda x: x["v"]))
+    rows = touched.select("review_id", old.alias("old"), new.alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
 
+    def contribution(v, sign):
+        stars = F.col(f"{v}.stars")
+        return F.struct(F.col(f"{v}.business_id").alias("business_id"), F.lit(sign).cast("long").alias("d_reviews"),
+                        (F.lit(float(sign)) * F.coalesce(stars, F.lit(0.0))).alias("d_stars_sum"),
+                        (F.lit(sign) * F.when(stars.isNotNull(), 1).otherwise(0)).cast("long").alias("d_stars_n"))
 
-TOTALS_SCHEMA = T.StructType([
-    T.StructField("business_id", T.StringType()), T.StructField("n", T.LongType()),
-    T.StructField("s", T.DoubleType()), T.StructField("c", T.LongType()),
-])
+    pairs = F.array(F.when(F.col("old").isNotNull(), contribution("old", -1)), contribution("new", 1))
+    return (rows.select("review_id", F.explode(F.filter(pairs, lambda x: x.isNotNull())).alias("c"))
+            .select("review_id", "c.business_id", "c.d_reviews", "c.d_stars_sum", "c.d_stars_n"))
+
+
+def _change_writer(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes_of(batch).write.mode("overwrite").parquet(f"{path}/_batch={int(batch_id)}")
+        # The next micro-batch must get a strictly later batch time than this one.
+        time.sleep(0.005)
+    return write
+
+
+def run_latest_rating(spark: SparkSession, reviews_stream: DataFrame, out: str, once: bool = True):
+    """Start the version stream; changes go to ``<out>/changes`` (one folder per
+    micro-batch, replaced if the batch is replayed) and state to the checkpoint."""
+    w = (version_sets(reviews_stream).writeStream.outputMode("update")
+         .foreachBatch(_change_writer(f"{out}/changes"))
+         .option("checkpointLocation", f"{out}/checkpoint"))
+    w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
+    q = w.start()
+    if once:
+        q.awaitTermination()
+    return q
 
 
 def current_ratings(spark: SparkSession, out: str) -> DataFrame:
-    """Each business's count and mean stars of the versions currently in force."""
-    from tastelake.streaming.sinks import latest_rows
-    totals = latest_rows(spark, f"{out}/totals", ["business_id"], TOTALS_SCHEMA)
+    """Each business's count and mean stars of the versions in force: the sums of its
+    changes (partial sums per task, one small shuffle)."""
+    try:
+        changes = spark.read.schema(CHANGE_SCHEMA.add("_batch", T.LongType())).parquet(f"{out}/changes")
+    except Exception:
+        return spark.createDataFrame([], "business_id string, n_reviews bigint, mean_stars double")
+    totals = (changes.where(F.col("business_id").isNotNull()).groupBy("business_id")
+              .agg(F.sum("d_reviews").alias("n"), F.sum("d_stars_sum").alias("s"), F.sum("d_stars_n").alias("c")))
     return (totals.where(F.col("n") > 0)
             .select("business_id", F.col("n").alias("n_reviews"),
                     F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("mean_stars")))
