@@ -36,7 +36,9 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     root = tmp_path / "raw"
     # Made-up tips with separators, quotes, backslashes, line breaks and outer spaces.
     tips = [("b1", "u1", ' a, "quoted" \\ back\nslash ', "2020-01-01 00:00:00"), ("b2", "u2", " ", None),
-            ("b3", "u3", None, "2020-01-01 00:00:00"), ("b4", "u4", "ünïcode ✓" * 500, "x")]
+            ("b3", "u3", None, "2020-01-01 00:00:00"), ("b4", "u4", "ünïcode ✓" * 500, "x"),
+            ("b5", "u5", "carriage\r\nreturn and lone\rreturn", "y"), ("b6", "u6", "\"", "z"),
+            ("b7", "u7", "ends with backslash \\", "w"), ("b8", "u8", "", "v")]
     spark.createDataFrame(tips, TIP_RAW).write.parquet(str(root / "tips.parquet"))
     spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "businesses.parquet")) \
         .write.parquet(str(root / "businesses.parquet"))
