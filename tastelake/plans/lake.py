@@ -195,16 +195,53 @@ def reload_review_partitions_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Review merge -----------------------------------------------------------------------
 
+ID_BUCKETS = 64
+
+
+def id_bucket(n_buckets: int = ID_BUCKETS):
+    """Bucket of a review id: rows of one id always share a bucket."""
+    return F.pmod(F.xxhash64(F.col("review_id")), F.lit(n_buckets)).cast("int")
+
+
+def merge_review_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
+                          n_buckets: int = ID_BUCKETS) -> None:
+    """Merge a delivery into the review table at ``table_path`` (created if absent),
+    keyed by review_id: new ids are inserted and older versions replaced by the latest
+    (see ``latest_versions``). Re-applying a delivery changes nothing.
+
+    The table is partitioned by a hash bucket of review_id, and only the buckets the
+    delivery touches are read, merged and replaced (dynamic partition overwrite); the
+    files of all other buckets stay as they are. The merged buckets are staged under the
+    checkpoint folder first, so no partition is overwritten while it is being read, and
+    a merge that stops half-way is completed by running it again."""
+    d = delivery.select(*REVIEW_COLUMNS).withColumn("_bucket", id_bucket(n_buckets))
+    touched = sorted(r[0] for r in d.select("_bucket").distinct().collect())  # at most n_buckets
+    if not touched:
+        return
+    try:
+        current = (spark.read.parquet(table_path).where(F.col("_bucket").isin(*touched))
+                   .select(*REVIEW_COLUMNS, "_bucket"))
+        rows = current.unionByName(d)
+    except Exception:
+        rows = d
+    merged = rv.latest_versions(rows.select(*REVIEW_COLUMNS)).withColumn("_bucket", id_bucket(n_buckets))
+    staged = lk.materialize(merged, "review-merge")
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").parquet(table_path))
+
+
+def read_review_table(spark: SparkSession, table_path: str) -> DataFrame:
+    return spark.read.parquet(table_path).select(*REVIEW_COLUMNS)
+
+
 def review_upsert(spark: SparkSession, root: str, table_root: str) -> DataFrame:
     """Load a review table with the deliveries dated before 2016, then merge every
-    delivery into it. Each merge writes a new table version beside the old one, so no
-    table is overwritten while it is read."""
+    delivery into it; return the merged table."""
     raw = Inputs(spark, root).raw("reviews")
-    v0 = f"{table_root.rstrip('/')}/v0"
-    rv.latest_versions(raw.where(F.col("date") < "2016-01-01")).write.mode("errorifexists").parquet(v0)
-    v1 = f"{table_root.rstrip('/')}/v1"
-    rv.merge_reviews(spark.read.parquet(v0), raw).write.mode("errorifexists").parquet(v1)
-    return spark.read.parquet(v1).select(*REVIEW_COLUMNS)
+    path = f"{table_root.rstrip('/')}/review_table"
+    merge_review_delivery(spark, path, raw.where(F.col("date") < "2016-01-01"))
+    merge_review_delivery(spark, path, raw)
+    return read_review_table(spark, path)
 
 
 def review_upsert_job(spark: SparkSession, root: str) -> DataFrame:

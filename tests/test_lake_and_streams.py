@@ -170,3 +170,24 @@ def test_lake_from_csv_and_json_deliveries_matches_parquet(spark, sf001, tmp_pat
         y = spark.read.parquet(str(tmp_path / "lake_b" / t))
         norm = [F.nullif(F.col(c).cast("string"), F.lit("")).alias(c) for c in y.columns]
         assert x.select(*norm).exceptAll(y.select(*norm)).count() == 0, t
+
+
+def test_review_merge_touches_only_delivered_buckets(spark, sf001, tmp_path):
+    path = str(tmp_path / "reviews")
+    raw = spark.read.parquet(f"{sf001}/reviews.parquet")
+    lake.merge_review_delivery(spark, path, raw, n_buckets=8)
+    before = {b: sorted(os.listdir(os.path.join(path, b))) for b in os.listdir(path) if b.startswith("_bucket=")}
+    one = raw.limit(1).collect()[0]
+    # A made-up newer version of one review.
+    newer = spark.createDataFrame([one.asDict() | {"date": "2099-01-01 00:00:00", "useful": 99}], raw.schema)
+    lake.merge_review_delivery(spark, path, newer, n_buckets=8)
+    bucket = spark.read.parquet(path).where(F.col("review_id") == one["review_id"]).first()["_bucket"]
+    after = {b: sorted(os.listdir(os.path.join(path, b))) for b in os.listdir(path) if b.startswith("_bucket=")}
+    for b, files in before.items():
+        if b != f"_bucket={bucket}":
+            assert after[b] == files
+    table = lake.read_review_table(spark, path)
+    assert table.where(F.col("review_id") == one["review_id"]).first()["useful"] == 99
+    n = table.count()
+    lake.merge_review_delivery(spark, path, newer, n_buckets=8)
+    assert lake.read_review_table(spark, path).count() == n
