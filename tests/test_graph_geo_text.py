@@ -117,6 +117,9 @@ def test_near_duplicates_match_brute_force(spark):
         texts.append((f"r{i:03d}", base))
         if i % 4 == 0:
             texts.append((f"r{i:03d}c", base + " " + rnd.choice(vocab)))
+        if i % 10 == 0:
+            texts.append((f"r{i:03d}d", base.upper()))
+            texts.append((f"r{i:03d}e", base + " " + base))
     texts.append(("short", "too few words"))
     df = spark.createDataFrame(texts, "review_id string, text string")
     got = {(r[0], r[1]): r[2] for r in similarity.near_duplicate_pairs(df, threshold=0.8).collect()}
