@@ -15,10 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder path for one run of a job, under the session's checkpoint folder.
 
-    Raises when the session names no checkpoint folder: a machine-local fallback
-    would break on a cluster.
+    On a cluster the session must name a checkpoint folder on shared storage; a
+    machine-local fallback would break there, so the job raises instead. A local-mode
+    session without one gets a fresh local folder as its checkpoint folder.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tastelake-ckpt-"))
+        base = sc.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (shared storage) before running this job")
     return f"{base.rstrip('/')}/tastelake-{label}-{uuid.uuid4().hex[:12]}"
