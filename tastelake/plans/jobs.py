@@ -398,11 +398,16 @@ def neighborhood_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_visited_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
-    """The most checked-in business of each k-means neighbourhood."""
+    """The most checked-in business of each k-means neighbourhood, with the
+    neighbourhood's center."""
     i = Inputs(spark, root)
-    clusters = neighborhood_clusters(spark, root).select("b_id", F.col("cluster").alias("neighborhood")).distinct()
-    business = i.business().select("b_id", "name").join(clusters, "b_id")
-    return biz.most_visited_by_area(business, i.checkin(), "neighborhood", k=1)
+    clusters = neighborhood_clusters(spark, root)
+    centers = clusters.select(F.col("cluster").alias("neighborhood"), "center_lat", "center_lon").distinct()
+    members = clusters.select("b_id", F.col("cluster").alias("neighborhood")).distinct()
+    business = i.business().select("b_id", "name").join(members, "b_id")
+    top = biz.most_visited_by_area(business, i.checkin(), "neighborhood", k=1)
+    return top.join(centers, "neighborhood").select("neighborhood", "center_lat", "center_lon", "rank", "b_id",
+                                                    "name", "visits")
 
 
 def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
