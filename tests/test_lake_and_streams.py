@@ -191,3 +191,24 @@ def test_review_merge_touches_only_delivered_buckets(spark, sf001, tmp_path):
     n = table.count()
     lake.merge_review_delivery(spark, path, newer, n_buckets=8)
     assert lake.read_review_table(spark, path).count() == n
+
+
+def test_watermarked_daily_counts_drop_late_reviews(spark, tmp_path):
+    src, out = tmp_path / "src", str(tmp_path / "out")
+
+    def review(rid, date):
+        return (rid, "u", "b1", 4.0, 0, 0, 0, "t", date)
+
+    def deliver(name, rows):
+        spark.createDataFrame(rows, RAW_SCHEMAS["reviews"]).write.parquet(str(src / name))
+        sj.review_stream_watermarked_run(spark, str(src), out, lateness="1 day").awaitTermination()
+
+    # Made-up deliveries: day 1 and 2, then day 10 moves the watermark to day 9.
+    deliver("a", [review("r1", "2020-01-01 10:00:00"), review("r2", "2020-01-02 10:00:00")])
+    deliver("b", [review("r3", "2020-01-10 10:00:00")])
+    # Arrives after day 1 closed: dropped. Day 11 moves the watermark past day 10.
+    deliver("c", [review("r4", "2020-01-01 12:00:00"), review("r5", "2020-01-11 10:00:00")])
+    deliver("d", [review("r6", "2020-01-20 10:00:00")])
+    got = {(str(r["day"]), r["n_reviews"]) for r in spark.read.parquet(f"{out}/sink").collect()}
+    assert ("2020-01-01", 1) in got and ("2020-01-02", 1) in got and ("2020-01-10", 1) in got
+    assert ("2020-01-01", 2) not in got
