@@ -212,3 +212,36 @@ def test_watermarked_daily_counts_drop_late_reviews(spark, tmp_path):
     got = {(str(r["day"]), r["n_reviews"]) for r in spark.read.parquet(f"{out}/sink").collect()}
     assert ("2020-01-01", 1) in got and ("2020-01-02", 1) in got and ("2020-01-10", 1) in got
     assert ("2020-01-01", 2) not in got
+
+
+def test_landed_ingest_takes_each_object_once_across_restarts(spark, tmp_path):
+    import datetime as dt
+    from tastelake.schemas import LANDED_FILES
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    t = dt.datetime(2021, 1, 1)
+    first = [("raw/2021-01/review/part-0.json", 10, 5, t), ("raw/2021-01/tip/part-0.csv.tmp", 10, 5, t)]
+    second = [("raw/2021-01/review/part-0.json", 10, None, t), ("raw/2021-01/tip/part-0.csv", 10, 7, t),
+              ("raw/2021-01/user/part-0.json", 0, 0, t)]
+    spark.createDataFrame(first, LANDED_FILES).write.parquet(str(src / "a"))
+    sj.landed_file_ingest_run(spark, str(src), out).awaitTermination()
+    spark.createDataFrame(second, LANDED_FILES).write.parquet(str(src / "b"))
+    sj.landed_file_ingest_run(spark, str(src), out).awaitTermination()
+    got = sorted(tuple(r) for r in sj.latest_rows(spark, f"{out}/sink", ["object_key"], sj.INGEST_SCHEMA).collect())
+    assert got == [("raw/2021-01/review/part-0.json", "2021-01", "review", 5),
+                   ("raw/2021-01/tip/part-0.csv", "2021-01", "tip", 7)]
+
+
+def test_hourly_checkins_stream_matches_batch(spark, sf001, tmp_path):
+    from tastelake.operators import tables
+    src, out = tmp_path / "src", str(tmp_path / "out")
+    checkins = spark.read.parquet(f"{sf001}/checkins.parquet")
+    a, b = checkins.randomSplit([0.5, 0.5], seed=3)
+    a.write.parquet(str(src / "a"))
+    sj.checkin_stream_hourly_run(spark, str(src), out).awaitTermination()
+    b.write.parquet(str(src / "b"))
+    sj.checkin_stream_hourly_run(spark, str(src), out).awaitTermination()
+    got = sorted(tuple(r) for r in sj.latest_rows(spark, f"{out}/sink", ["business_id", "window_start"],
+                                                   sj.HOURLY_SCHEMA).collect())
+    batch = (tables.explode_checkins(checkins)
+             .groupBy("business_id", F.window("checkin_ts", "1 hour")["start"].alias("w")).count())
+    assert got == sorted(tuple(r) for r in batch.collect())
