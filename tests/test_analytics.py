@@ -11,6 +11,7 @@ BUSINESS_LAKE = ("b_id string, name string, is_open string, hours string")
 
 
 def test_open_after_edges(spark):
+    # Made-up businesses and opening hours for the test.
     rows = [("a", "A", "1", '{"Monday": "10:00-22:00"}'), ("b", "B", "1", '{"Monday": "10:00-22:01"}'),
             ("c", "C", "1", "{'Saturday': '18:0-2:0'}"), ("d", "D", "1", '{"Sunday": "0:0-0:0"}'),
             ("e", "E", "1", None), ("f", "F", "0", '{"Monday": "10:00-23:00"}')]
@@ -22,6 +23,7 @@ def test_open_after_edges(spark):
 
 
 def test_open_at_time_spill(spark):
+    # Made-up opening hours for the test.
     rows = [("a", "A", "1", '{"Thursday": "20:00-1:30"}'), ("b", "B", "1", '{"Friday": "22:00-23:00"}'),
             ("c", "C", "1", '{"Friday": "18:00-2:00"}'), ("d", "D", "1", '{"Friday": "23:00-23:30"}')]
     b = spark.createDataFrame(rows, BUSINESS_LAKE)
@@ -43,6 +45,7 @@ def test_sentiment_scores(spark):
 
 
 def test_elite_years(spark):
+    # Made-up reviewer elite lists for the test.
     u = spark.createDataFrame([("a", 4.0, "2018,2019,20,20"), ("b", 2.0, "20,20,20"), ("c", None, ""),
                                ("d", 3.0, None), ("e", 5.0, "2019, 2019,x")],
                               "user_id string, average_stars double, elite string")
@@ -55,6 +58,7 @@ def _review(rid, user, biz, stars, useful, text_, date):
 
 
 def test_sessions_gap_boundary(spark):
+    # Made-up reviews and a tip for the test.
     rows = [_review("r1", "u", "b1", 4.0, 0, "t", "2020-01-01 23:50:00"),
             _review("r2", "u", "b2", 4.0, 0, "t", "2020-01-02 00:20:00"),
             _review("r3", "u", "b1", 4.0, 0, "t", "2020-01-02 00:50:01"),
@@ -68,6 +72,7 @@ def test_sessions_gap_boundary(spark):
 
 
 def test_latest_versions_merge_is_idempotent(spark):
+    # Made-up review versions for the test, one with an invalid date.
     rows = [_review("r1", "u", "b", 3.0, 1, "short", "2020-01-01 00:00:00"),
             _review("r1", "u", "b", 4.0, 2, "longer", "2020-02-01 00:00:00"),
             _review("r1", "u", "b", 5.0, 9, "bad date", "2020-13-01 00:00:00"),

@@ -22,6 +22,7 @@ def test_table_checks_reports_unreadable_and_empty_tables(spark, tmp_path):
 
 
 def test_source_audit_counts_each_input(spark):
+    # A made-up landing listing for the test.
     import datetime as dt
     t = dt.datetime(2020, 1, 1)
     rows = [("raw/2020-01/business/part-0.csv", 10, 5, t), ("raw/2020-01/business/part-0.csv", 10, 5, t),
@@ -43,6 +44,7 @@ def test_nan_profile_counts(spark):
 
 
 def test_validation_reasons_and_duplicates(spark):
+    # Made-up review rows for the test, including deliberately invalid ones.
     base = ("r1", "u", "b", 4.0, 1, 0, 0, "t", "2020-01-01 00:00:00")
     rows = [base, base, base,
             ("r2", None, "b", 4.0, 1, 0, 0, "t", "2020-01-01 00:00:00"),

@@ -37,6 +37,7 @@ def test_explode_categories_trims_and_dedupes(spark):
 
 
 def test_checkin_first_date_weekday_and_count(spark):
+    # Made-up check-in lists for the test, including junk and an invalid date.
     raw = spark.createDataFrame(
         [("x", "2024-01-07 10:00:00, 2024-01-08 11:00:00"), ("y", "junk"), ("z", "2024-02-30 10:00:00"),
          ("w", None), ("v", "")], CHECKIN_RAW)
@@ -52,6 +53,7 @@ def test_checkin_first_date_weekday_and_count(spark):
 
 
 def test_review_join_drops_orphans_and_doubles_duplicates(spark):
+    # Made-up businesses and reviews for the test.
     b = tables.build_business(_business(spark, ["A", "B"]).unionByName(_business(spark, ["A"])))
     reviews = spark.createDataFrame(
         [("r1", "u", "b0", 4.0, 1, 0, 0, "t", "2020-01-01 00:00:00"),
