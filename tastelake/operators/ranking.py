@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 def global_top_k(df: DataFrame, k: int, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based ``rank`` column."""
     top = df.orderBy(*order).limit(k)
+    # The numbering window has no partition key but sees only the k kept rows.
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
