@@ -163,3 +163,16 @@ def test_kmeans_with_more_clusters_than_positions(spark, sf001):
     out = geo.kmeans_neighbourhoods(pts, k=1000).toPandas()
     assert out["cluster"].nunique() == n_pos
     assert np.allclose(out["center_lat"], out["latitude"]) and np.allclose(out["center_lon"], out["longitude"])
+
+
+def test_most_visited_by_neighborhood_picks_each_clusters_top(spark, sf001):
+    from tastelake.plans import jobs
+    out = jobs.most_visited_by_neighborhood(spark, sf001).toPandas()
+    clusters = jobs.neighborhood_clusters(spark, sf001).toPandas()
+    checkins = jobs.build_checkin(spark, sf001).toPandas()
+    visits = checkins.groupby("business_id").checkin_count.sum()
+    clusters["visits"] = clusters.b_id.map(visits).fillna(0)
+    best = clusters.groupby("cluster").visits.max()
+    assert set(out.neighborhood) == set(best.index)
+    for _, row in out.iterrows():
+        assert row["rank"] == 1 and row["visits"] == best[row["neighborhood"]]
