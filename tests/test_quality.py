@@ -1,7 +1,5 @@
 """Quality reports: table checks, landing audit, NaN profile, validation."""
 
-import os
-
 from pyspark.sql import functions as F
 
 from tastelake.operators import quality

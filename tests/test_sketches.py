@@ -3,8 +3,6 @@
 import re
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tastelake.plans import jobs
 
 

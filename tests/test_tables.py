@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tastelake.operators import tables
 from tastelake.schemas import BUSINESS_RAW, CHECKIN_RAW
 
