@@ -68,3 +68,14 @@ def test_build_tip_ids_unique_for_identical_rows(spark):
     tips = spark.createDataFrame([("b", "u", "same", "d")] * 5, "business_id string, user_id string, text string, date string")
     out = tables.build_tip(tips.repartition(3))
     assert out.select("tip_id").distinct().count() == 5
+
+
+def test_list_helpers_trim_white_space_and_parse_arrays(spark):
+    from pyspark.sql import functions as F
+    from tastelake.functions import normalize_categories, trimmed_pieces
+    df = spark.createDataFrame([("\tBars , Pubs, ,",), ("['Pizza', 'Bars']",), ("[not json",), (None,)], "c string")
+    got = df.select(trimmed_pieces(F.col("c")).alias("p"), normalize_categories(F.col("c")).alias("n")).collect()
+    assert got[0]["p"] == ["Bars", "Pubs"]
+    assert got[1]["n"] == "Pizza, Bars"
+    assert got[2]["n"] == "[not json"
+    assert got[3]["p"] is None and got[3]["n"] is None
