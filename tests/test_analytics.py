@@ -100,3 +100,13 @@ def test_sentiment_join_path_matches_inline_path(spark, sf001, monkeypatch):
     monkeypatch.setattr(text, "LEXICON_INLINE_WORDS", 0)
     joined = sorted((r[0], r[1], round(r[2] or 0, 9)) for r in text.business_sentiment(*args).collect())
     assert inline == joined
+
+
+def test_highest_rated_skips_unparseable_and_filters_min_reviews(spark):
+    from tastelake.operators import business
+    # Made-up business lake rows for the test, with unparseable numbers.
+    rows = [("a", "A", "X", "4.5", "10"), ("b", "B", "X", "5.0", "2"), ("c", "C", "X", "abc", "50"),
+            ("d", "D", "X", "4.5", "12.0"), ("e", "E", "X", "4.5", "30")]
+    b = spark.createDataFrame(rows, "b_id string, name string, city string, star string, review_count string")
+    got = [(r["rank"], r["b_id"]) for r in business.highest_rated(b, k=10, min_reviews=5).orderBy("rank").collect()]
+    assert got == [(1, "e"), (2, "a")]
