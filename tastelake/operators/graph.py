@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelake.functions import trimmed_pieces
-from tastelake.sources.lake import materialize
+from tastelake.sources.lake import Workspace
 
 
 def friend_edges(users: DataFrame) -> DataFrame:
@@ -41,48 +41,45 @@ def _vertices(users: DataFrame, edges: DataFrame) -> DataFrame:
             .unionByName(edges.select(F.col("friend_id").alias("v"))).distinct())
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
-    e = edges.select(F.col("user_id").alias("u"), F.col("friend_id").alias("v"))
+def _symmetric(e: DataFrame) -> DataFrame:
+    e = e.where(F.col("u") != F.col("v"))
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Link every neighbour larger than u to the least of u and its neighbours."""
-    m = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = e.join(m, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _symmetric(out)
-
+def link_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """Per vertex of the links (u, v), the least vertex of its connected component, as
+    (u, component). Links may point either way and repeat; null ends are ignored.
 
-def _small_star(e: DataFrame) -> DataFrame:
-    """Link u and its neighbours not larger than u to the least of them."""
-    small = e.where(F.col("v") <= F.col("u"))
-    m = small.groupBy("u").agg(F.min("v").alias("m"))
-    linked = small.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
-    return _symmetric(linked.unionByName(own))
-
-
-def _symmetric(e: DataFrame) -> DataFrame:
-    e = e.where(F.col("u") != F.col("v"))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    Alternates large-star and small-star rounds (Kiveris et al., 2014), which converge in
+    O(log^2 n) rounds to stars centred on each component's least vertex. Each round takes
+    the least neighbour of every vertex by partial aggregation and writes it before it
+    joins back, so that Spark can split the join where one vertex has very many links.
+    Raises if the rounds end before the stars are stable."""
+    work = Workspace(links.sparkSession, "components")
+    e = work.save(_symmetric(links.select("u", "v")), "links")
+    state = None
+    for _ in range(max_rounds):
+        least = work.save(e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")), "least")
+        large = e.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        # Every link now leads from a vertex to a smaller one.
+        large = work.save(large.where(F.col("u") != F.col("v")).distinct(), "large")
+        least = work.save(large.groupBy("u").agg(F.min("v").alias("m")), "smaller")
+        small = large.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        e = work.save(_symmetric(small.unionByName(least.select("u", F.col("m").alias("v")))), "links")
+        for name in ("least", "large", "smaller"):
+            work.drop(name)
+        work.drop_older("links")
+        now = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == state:
+            return e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+        state = now
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def connected_components(users: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Per vertex (every user and every listed friend id), the least vertex id of its
-    connected component, direction ignored.
-
-    Alternates large-star and small-star rounds (Kiveris et al., 2014), which
-    converge in O(log^2 n) rounds to stars centred on each component's least id.
-    Every step is a min-aggregation plus a join, so a vertex with very many
-    friends is handled by partial aggregation and adaptive skew splitting."""
-    e = materialize(_undirected(edges), "cc-edges")
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)), "cc-round")
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
-    label = e.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
+    connected component, direction ignored; see ``link_components``."""
+    label = link_components(edges.select(F.col("user_id").alias("u"), F.col("friend_id").alias("v")), max_rounds)
     verts = _vertices(users, edges)
     return (verts.join(label, verts["v"] == label["u"], "left")
             .select(F.col("v").alias("user_id"), F.coalesce("component", "v").alias("component")))
@@ -99,16 +96,17 @@ def pagerank(users: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     ``rounds_per_write`` rounds (a join and an aggregation each) run as one plan
     before the state is written to the checkpoint folder; the only driver values are
     the convergence statistic and the final total."""
-    verts = materialize(_vertices(users, edges), "pr-vertices")
+    work = Workspace(users.sparkSession, "pagerank")
+    verts = work.save(_vertices(users, edges), "vertices")
     n = verts.count()
     if n == 0:
         return verts.select(F.col("v").alias("user_id"), F.lit(0.0).alias("rank"))
     out = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
-    links = materialize(edges.join(out, "user_id").select(
+    links = work.save(edges.join(out, "user_id").select(
         F.col("user_id").alias("src"), F.col("friend_id").alias("dst"), (F.lit(1.0) / F.col("deg")).alias("w")),
-        "pr-links")
+        "links")
     base = (1.0 - damping) / n
-    p = materialize(verts.select("v", F.lit(base).alias("p")), "pr-ranks")
+    p = work.save(verts.select("v", F.lit(base).alias("p")), "ranks")
     for _ in range(0, max_rounds, rounds_per_write):
         cur = p
         for _ in range(rounds_per_write):
@@ -116,11 +114,14 @@ def pagerank(users: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
                        .groupBy("dst").agg(F.sum(F.col("p") * F.col("w")).alias("c")))
             cur = (verts.join(contrib, verts["v"] == contrib["dst"], "left")
                    .select("v", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("p")))
-        nxt = materialize(cur, "pr-ranks")
+        nxt = work.save(cur, "ranks")
         delta = (nxt.join(p.withColumnRenamed("p", "p_old"), "v")
                  .agg(F.max(F.abs(F.col("p") - F.col("p_old")) / F.col("p"))).first()[0])
         p = nxt
+        work.drop_older("ranks")
         if delta is not None and delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not converge in {max_rounds} rounds")
     total = p.agg(F.sum("p")).first()[0]
     return p.select(F.col("v").alias("user_id"), (F.col("p") / F.lit(total)).alias("rank"))

@@ -66,12 +66,42 @@ def reload_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None
      .partitionBy(*partition_by).parquet(path))
 
 
+class Workspace:
+    """Tables that one run of a job writes under the checkpoint folder and reads again.
+
+    A saved table no longer depends on recomputing its lineage, a lost executor only
+    re-reads files, and Spark can split its large partitions in a join. Tables that a
+    returned DataFrame still reads stay; drop the others once they are used."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = scratch_path(spark, label)
+        self._made: dict[str, int] = {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a new table of this run and return it as read back."""
+        self._made[name] = self._made.get(name, 0) + 1
+        path = f"{self.root}/{name}-{self._made[name]}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop_older(self, name: str) -> None:
+        """Delete the last but one table that this run saved under ``name``, if any."""
+        if self._made.get(name, 0) > 1:
+            self._delete(f"{self.root}/{name}-{self._made[name] - 1}")
+
+    def drop(self, name: str) -> None:
+        """Delete the last table that this run saved under ``name``."""
+        self._delete(f"{self.root}/{name}-{self._made[name]}")
+
+    def _delete(self, path: str) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint folder and read it back.
 
     Used where a job needs a fixed snapshot (for example ids assigned once and then
-    joined back to themselves): the result no longer depends on recomputing its
-    lineage, and a lost executor only re-reads files."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    joined back to themselves)."""
+    return Workspace(df.sparkSession, label).save(df, "table")
