@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastelake.llm import exact, near, packing, quality, secret_scan
+from tastelake.llm import exact, licences, near, packing, pieces, quality, rules, secret_scan, warc
+from tastelake.llm import personal_data as pii
+from tastelake.sources.lake import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -57,3 +60,36 @@ def secrets_in_documents(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays of each group of equal texts: one row for each document."""
     return exact.copy_report(_table(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to WARC archives without repeated payloads, then read back: page_id,
+    payload_bytes, payload_digest, record_type, refers_to."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, root, "pages"), path)
+    found = warc.resolve_revisits(warc.read_archives(spark, path, with_payload=False))
+    number = lambda c: F.expr(f"try_cast({c} as bigint)")
+    return found.select(number("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                        number("refers_to").alias("refers_to"))
+
+
+def piece_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded by a SentencePiece model and decoded again."""
+    return pieces.piece_report(_table(spark, root, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE))
+
+
+def line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The line-first quality rules applied to every document."""
+    return rules.rule_report(_table(spark, root, "documents"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """All lines of all documents that resemble a licence notice."""
+    return licences.licence_notices(_table(spark, root, "documents"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the patterns' spans, and
+    all spans."""
+    docs = _table(spark, root, "documents")
+    return pii.personal_data_report(docs, pii.fit_tagger(docs))
