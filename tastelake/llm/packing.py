@@ -29,8 +29,7 @@ from tastelake.llm import textbytes as tb
 from tastelake.llm.units import word_encoder
 
 SEQUENCE_TOKENS = 4096
-#: Windows that a task fills together. More make a batch larger and its last window's
-#: padding rarer.
+#: Windows that a task fills together; only the last window of a task is padded.
 BATCH_WINDOWS = 48
 END_ID = 2
 
@@ -110,18 +109,20 @@ def _packer(path: str, capacity: int, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(path)
         sequence = TaskContext.get().partitionId() << 40
-        waiting: list[tuple[object, np.ndarray]] = []
+        size = BATCH_WINDOWS * capacity
+        waiting: list[tuple[object, np.ndarray, int, int]] = []  # id, ids, and start and end of what is still to pack
         tokens = 0
 
-        def packed(docs: list[tuple[object, np.ndarray]]) -> pa.RecordBatch:
+        def packed(parts: list[tuple[object, np.ndarray, int, int]]) -> pa.RecordBatch:
             nonlocal sequence
             rows = []
-            for window in pack([len(ids) for _, ids in docs], capacity):
+            for window in pack([end - start for _, _, start, end in parts], capacity):
                 offset = 0
-                for doc, start, length in window:
-                    ids = docs[doc][1][start:start + length]
-                    rows.append((docs[doc][0], start, length, zlib.crc32(ids.astype("<u4").tobytes()), len(docs[doc][1]),
-                                 sequence, offset, *([ids] if with_ids else [])))
+                for part, start, length in window:
+                    doc, ids, first, _ = parts[part]
+                    piece = ids[first + start:first + start + length]
+                    rows.append((doc, first + start, length, zlib.crc32(piece.astype("<u4").tobytes()), len(ids),
+                                 sequence, offset, *([piece] if with_ids else [])))
                     offset += length
                 sequence += 1
             columns = list(zip(*rows))
@@ -136,11 +137,14 @@ def _packer(path: str, capacity: int, with_ids: bool):
                 ids, ends = encode([t or "" for t in texts.to_pylist()])
                 for i in range(len(texts)):
                     own = np.append(ids[ends[i]:ends[i + 1]], np.uint32(END_ID))
-                    waiting.append((batch.column(0)[at + i].as_py(), own))
+                    waiting.append((batch.column(0)[at + i].as_py(), own, 0, len(own)))
                     tokens += len(own)
-                    if tokens >= BATCH_WINDOWS * capacity:
-                        yield packed(waiting)
-                        waiting, tokens = [], 0
+                    while tokens >= size:
+                        # The last document is cut where the batch is full, so no window is padded.
+                        doc, own, start, end = waiting.pop()
+                        tokens -= size
+                        yield packed([*waiting, (doc, own, start, end - tokens)])
+                        waiting = [(doc, own, end - tokens, end)] if tokens else []
                 at += len(texts)
         if waiting:
             yield packed(waiting)
