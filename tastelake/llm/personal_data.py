@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastelake.llm.columns import per_batch, unused
+from tastelake.llm.columns import hashed_sample, per_batch, unused
 from tastelake.llm.spans import Span, digest, free_of, joined
 from tastelake.llm.tagger import CharTagger, classes
 
@@ -154,9 +154,9 @@ def fit_tagger(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             out.append([{"text": text[s:s + WINDOW], "tags": _tags(base, s).tolist()} for s in _window_starts(text)[:40]])
         return pa.array(out, pa.list_(pa.struct([("text", pa.string()), ("tags", pa.list_(pa.int64()))])))
 
-    chosen = (texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
-              .select("id", per_batch(windows, "array<struct<text:string,tags:array<bigint>>>")(F.col("text")).alias("windows"))
-              .orderBy(F.xxhash64("id"), "id").limit(max_texts))
+    useful = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
+    chosen = hashed_sample(useful, "id", max_texts).select(
+        per_batch(windows, "array<struct<text:string,tags:array<bigint>>>")(F.col("text")).alias("windows"))
     rows = [w for row in chosen.collect() for w in row["windows"]]
     tagger = CharTagger(2 * len(KINDS) + 1)
     if rows:

@@ -125,7 +125,10 @@ class PieceCodec:
         return [data[a + cut * (b > a):b] for a, b in zip(total[ends[:-1]], total[ends[1:]])]
 
 
-codec = lru_cache(maxsize=2)(PieceCodec)
+@lru_cache(maxsize=2)
+def codec(path: str) -> PieceCodec:
+    """The codec of a file, kept by a Python worker with what it has encoded."""
+    return PieceCodec(path)
 
 
 def piece_report(df: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelake.llm import textbytes as tb
-from tastelake.llm.columns import per_batch, unused
+from tastelake.llm.columns import hashed_sample, per_batch, unused
 
 #: Rows of each kind, positive and unlabelled, that the model is fitted on at most. They are
 #: those with the least hashes of their ids, so the choice doesn't depend on their order.
@@ -53,7 +53,7 @@ def measures(texts: pa.Array) -> np.ndarray:
     repeats = np.flatnonzero((w.hash[1:] == w.hash[:-1]) & (text[1:] == text[:-1]))
     pairs, at = tb.windows(w, 2)
     pair_text = text[at]
-    distinct = lambda h, t: np.bincount(np.unique((t.astype(np.uint64) << np.uint64(47)) | (h >> np.uint64(17))) .astype(np.int64) >> 47, minlength=n_text)
+    distinct = lambda h, t: np.bincount(np.unique((t.astype(np.uint64) << np.uint64(47)) | (h >> np.uint64(17))).astype(np.int64) >> 47, minlength=n_text)
     pair_count = np.bincount(pair_text, minlength=n_text)
     # Signs that end no sentence or clause, per word, and words that end in any sign.
     closed = np.bincount(text, sign[data[w.end - 1]] & ~_STOP[data[w.end - 1]], n_text) if len(text) else np.zeros(n_text)
@@ -131,13 +131,12 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_col: str = "do
     positive text there is nothing to learn, and the model scores every text with 0.5."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
     prior = known.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
-    least = lambda rows: rows.orderBy(F.xxhash64("id"), "id").limit(max_rows)
     ids = documents.select(F.col(id_col).alias("id")).dropna()
-    good = least(known.where("label = 1").select("id")).withColumn("good", F.lit(True))
+    good = hashed_sample(known.where("label = 1").select("id"), "id", max_rows).withColumn("good", F.lit(True))
     free = ids.join(known, "id", "left_anti")
     if free.isEmpty():
         free = ids
-    chosen = good.unionByName(least(free).withColumn("good", F.lit(False)))  # 2 * max_rows short rows at most
+    chosen = good.unionByName(hashed_sample(free, "id", max_rows).withColumn("good", F.lit(False)))  # 2 * max_rows short rows at most
     rows = (documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .join(F.broadcast(chosen), "id")
             .select("id", "good", per_batch(_measure_column, "array<double>")(F.col("text")).alias("x")).toPandas()
