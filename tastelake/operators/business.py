@@ -11,7 +11,9 @@ from tastelake.schemas import BUSINESS_COLUMNS
 
 
 def _as_number(c: str):
-    return F.col(c).try_cast("double")
+    """The text as a finite number; null for NaN and infinity, which would rank first."""
+    number = F.col(c).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def _as_whole(c: str):

@@ -39,7 +39,7 @@ def review_star_model(latest: DataFrame, reg: float = 0.02) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     rows = (latest.where(F.col("stars").isNotNull() & F.col("text").isNotNull())
-            .select("review_id", "text", F.round("stars").cast("int").alias("star")))
+            .select("review_id", "text", F.least(F.greatest(F.round("stars"), F.lit(1)), F.lit(5)).cast("int").alias("star")))
     rows = materialize(rows, "star-model-rows")
     train = rows.where(~held_out()).withColumn("label", (F.col("star") - 1).cast("double"))
     test = rows.where(held_out())

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from tastelake.functions import parse_timestamp, strip_ws
 from tastelake.schemas import REVIEW_COLUMNS
+from tastelake.sources.lake import materialize
 
 CHECK_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -38,7 +39,15 @@ def table_checks(spark: SparkSession, paths: dict[str, str], strict: bool = Fals
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        counts = {r["t"]: r["n"] for r in union.collect()}
+        try:
+            counts = {r["t"]: r["n"] for r in union.collect()}
+        except Exception:  # a damaged file: find out which tables it spoils
+            for name, part in zip(list(readable), parts):
+                try:
+                    counts[name] = part.first()["n"]
+                except Exception:
+                    rows.append((name, None, None, "FAIL"))
+                    del readable[name]
     for name, df in readable.items():
         n_cols, n_rows = len(df.columns), counts[name]
         rows.append((name, n_cols, n_rows, "SUCCESS" if n_cols > 0 and n_rows > 0 else "FAIL"))
@@ -107,11 +116,17 @@ def nan_profile(df: DataFrame) -> DataFrame:
 
 
 def orphan_reviews(reviews: DataFrame, raw_business: DataFrame, reviewers: DataFrame) -> DataFrame:
-    """Review rows whose business or user is null or unknown, with which one fails."""
-    known_b = raw_business.select(F.col("business_id").alias("_b")).distinct().withColumn("_kb", F.lit(True))
-    known_u = reviewers.select(F.col("user_id").alias("_u")).distinct().withColumn("_ku", F.lit(True))
-    flagged = (reviews.join(known_b, reviews["business_id"] == known_b["_b"], "left")
-               .join(known_u, F.col("user_id") == known_u["_u"], "left"))
+    """Review rows whose business or user is null or unknown, with which one fails.
+
+    The known ids are written first, so that Spark can split the joins where one business
+    or user has very many reviews; null ids are spread by a number no id can have."""
+    known_b = materialize(raw_business.select(F.col("business_id").alias("_b")).dropna().distinct(), "known-businesses") \
+        .withColumn("_kb", F.lit(True))
+    known_u = materialize(reviewers.select(F.col("user_id").alias("_u")).dropna().distinct(), "known-users") \
+        .withColumn("_ku", F.lit(True))
+    spread = lambda c: F.coalesce(c, F.concat(F.lit("\0"), F.xxhash64("review_id").cast("string")))
+    flagged = (reviews.join(known_b, spread(F.col("business_id")) == F.col("_b"), "left")
+               .join(known_u, spread(F.col("user_id")) == F.col("_u"), "left"))
     bad_b = F.col("_kb").isNull()
     bad_u = F.col("_ku").isNull()
     missing = (F.when(bad_b & bad_u, "both").when(bad_b, "business").otherwise("user"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastelake.functions import char_count, parse_timestamp, strip_ws
 from tastelake.operators.ranking import group_top_k
 from tastelake.schemas import REVIEW_COLUMNS
+from tastelake.sources.lake import materialize
 
 
 def _version_rank():
@@ -113,10 +114,11 @@ def stale_businesses(raw_business: DataFrame, reviews: DataFrame, days: int = 36
 
 def user_rating_bias(latest: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Per user with at least ``min_reviews`` rated reviews: mean of (stars - the
-    reviewed business's mean stars). Business means are one row per business."""
+    reviewed business's mean stars). The means are written before they are joined, so
+    that Spark can split the join where one business has very many reviews."""
     rated = latest.where(F.col("stars").isNotNull() & F.col("user_id").isNotNull()
                          & F.col("business_id").isNotNull())
-    means = rated.groupBy("business_id").agg(F.avg("stars").alias("_bm"))
+    means = materialize(rated.groupBy("business_id").agg(F.avg("stars").alias("_bm")), "business-means")
     return (rated.join(means, "business_id")
             .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_reviews"),
                                     F.avg(F.col("stars") - F.col("_bm")).alias("bias"))

@@ -10,50 +10,19 @@ from tastelake.functions import char_count, word_list
 from tastelake.operators.ranking import global_top_k, group_top_k
 from tastelake.sources.lake import materialize
 
-# A lexicon is inlined into the query as a map literal only up to this many words;
-# larger lexicons are joined instead.
-LEXICON_INLINE_WORDS = 10_000
-
-
-def _lexicon_map(lexicon: DataFrame):
-    """The lexicon as a ``map<string,double>`` literal when its size is proven small,
-    else None. The bounded collect is the size check."""
-    rows = (lexicon.select(F.lower("word").alias("word"), "weight")
-            .where(F.col("word").isNotNull() & F.col("weight").isNotNull())
-            .limit(LEXICON_INLINE_WORDS + 1).collect())
-    if len(rows) > LEXICON_INLINE_WORDS:
-        return None
-    pairs = {r["word"]: float(r["weight"]) for r in rows}
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    return F.create_map(*[x for w, v in sorted(pairs.items()) for x in (F.lit(w), F.lit(v))])
-
-
-def score_with_map(text, lexicon_map):
-    """Mean lexicon weight of a text's words (every occurrence counting), 0 when no
-    word is in the lexicon. Evaluated inside the scan stage: no join, no shuffle."""
-    weights = F.filter(F.transform(word_list(text), lambda w: F.try_element_at(lexicon_map, w)),
-                       lambda x: x.isNotNull())
-    n = F.size(weights)
-    total = F.aggregate(weights, F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(n > 0, total / n).otherwise(F.lit(0.0))
-
 
 def text_scores(texts: DataFrame, lexicon: DataFrame, carry: list[str]) -> DataFrame:
-    """``carry`` columns plus ``score`` for every row of ``texts``; null texts get a
-    null score (they are not scored), empty texts score 0.
-
-    A small lexicon is inlined as a map and each text is scored where it is read.
-    A large lexicon is joined: words are exploded with a per-text id and the
-    lexicon side is shuffled like any other table (no unbounded broadcast)."""
-    lex_map = _lexicon_map(lexicon)
-    if lex_map is not None:
-        score = F.when(F.col("text").isNotNull(), score_with_map(F.col("text"), lex_map))
-        return texts.select(*carry, score.alias("score"))
+    """``carry`` columns plus ``score`` for every row of ``texts``: the mean lexicon weight
+    of the text's words, every occurrence counting, and 0 when no word is in the lexicon;
+    null texts get a null score.
+
+    Words are exploded and joined to the lexicon; Spark broadcasts it if it is small.
+    Lexicon words that are equal in lower case count with their mean weight."""
     keyed = texts.withColumn("_text_id", F.monotonically_increasing_id())
     words = keyed.select("_text_id", *carry, F.col("text").isNotNull().alias("_has"),
                          F.explode_outer(word_list(F.col("text"))).alias("word"))
-    lex = lexicon.select(F.lower("word").alias("word"), F.col("weight"))
+    lex = (lexicon.select(F.lower("word").alias("word"), "weight").dropna()
+           .groupBy("word").agg(F.avg("weight").alias("weight")))
     return (words.join(lex, "word", "left").groupBy("_text_id", "_has", *carry)
             .agg(F.coalesce(F.avg("weight"), F.lit(0.0)).alias("score"))
             .select(*carry, F.when(F.col("_has"), F.col("score")).alias("score")))
@@ -110,9 +79,9 @@ def approx_distinct_reviewers(reviews: DataFrame, lg_k: int = 14) -> DataFrame:
     DataSketches, 2^lg_k buckets): partial sketches are built per task and merged
     after one small shuffle. Small counts are kept as exact coupon lists, so they are
     estimated almost exactly; large counts have about 0.8% relative standard error at
-    the default size."""
+    the default size. Sketches skip empty strings, so each id gets a letter in front."""
     return (reviews.where(F.col("business_id").isNotNull()).groupBy("business_id")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("approx_reviewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_k)).cast("double").alias("approx_reviewers")))
 
 
 def approx_review_length_quantiles(reviews: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -16,18 +16,20 @@ from tastelake.operators import similarity as sim
 from tastelake.operators import text as tx
 from tastelake.operators import users as us
 from tastelake.plans.inputs import Inputs
+from tastelake.sources.lake import materialize
 
 
 # Lake tables ---------------------------------------------------------------------
+# Each of the six builders writes its table under the checkpoint folder and returns it read back.
 
 def build_business(spark: SparkSession, root: str) -> DataFrame:
     """The business lake table."""
-    return Inputs(spark, root).business()
+    return materialize(Inputs(spark, root).business(), "lake-business")
 
 
 def build_restaurants(spark: SparkSession, root: str) -> DataFrame:
     """Restaurants by the three untrimmed category slots."""
-    return Inputs(spark, root).restaurants("slots")
+    return materialize(Inputs(spark, root).restaurants("slots"), "lake-restaurants")
 
 
 def build_restaurants_any(spark: SparkSession, root: str) -> DataFrame:
@@ -37,22 +39,22 @@ def build_restaurants_any(spark: SparkSession, root: str) -> DataFrame:
 
 def build_review(spark: SparkSession, root: str) -> DataFrame:
     """The review fact table with business names."""
-    return Inputs(spark, root).review()
+    return materialize(Inputs(spark, root).review(), "lake-review")
 
 
 def build_user(spark: SparkSession, root: str) -> DataFrame:
     """The user lake table: reviewer records without seven unused compliment counters."""
-    return Inputs(spark, root).user()
+    return materialize(Inputs(spark, root).user(), "lake-user")
 
 
 def build_tip(spark: SparkSession, root: str) -> DataFrame:
     """The tip lake table: every raw tip with a unique surrogate id."""
-    return Inputs(spark, root).tip()
+    return materialize(Inputs(spark, root).tip(), "lake-tip")
 
 
 def build_checkin(spark: SparkSession, root: str) -> DataFrame:
     """The check-in lake table: first listed date, its weekday and the listed count per record."""
-    return Inputs(spark, root).checkin()
+    return materialize(Inputs(spark, root).checkin(), "lake-checkin")
 
 
 def explode_categories(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +216,8 @@ def category_reviews(spark: SparkSession, root: str, category: str = "Restaurant
     case-sensitive); each review row once however many business rows match."""
     i = Inputs(spark, root)
     business = i.business()
-    ids = tables.build_restaurants(business, category, "any").select("b_id").distinct()
+    # Written first, so that Spark can split the join where one business has very many reviews.
+    ids = materialize(tables.build_restaurants(business, category, "any").select("b_id").distinct(), "category-businesses")
     review = i.review()
     return (review.join(ids.withColumnRenamed("b_id", "business_id"), "business_id", "left_semi")
             .select("review_id", "business_id", "name", "stars", "date"))
@@ -411,7 +414,7 @@ def most_visited_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """What customers talk about per category: LDA topics of review texts and each
+    """What customers talk about per category: k-means topics of review texts and each
     category's share of reviews per topic."""
     i = Inputs(spark, root)
     return models.review_topics(latest_reviews(spark, root), tables.explode_categories(i.business()))

@@ -8,6 +8,9 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +33,9 @@ def audit_inputs(inp: Inputs) -> list[str]:
         try:
             if inp.raw(name).limit(1).count() == 0:
                 bad.append(f"{name} (empty)")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             bad.append(f"{name} (missing)")
     return bad
 
@@ -211,22 +216,40 @@ def merge_review_delivery(spark: SparkSession, table_path: str, delivery: DataFr
 
     The table is partitioned by a hash bucket of review_id, and only the buckets the
     delivery touches are read, merged and replaced (dynamic partition overwrite); the
-    files of all other buckets stay as they are. The merged buckets are staged under the
-    checkpoint folder first, so no partition is overwritten while it is being read, and
-    a merge that stops half-way is completed by running it again."""
+    files of all other buckets stay as they are. The merged buckets are first written
+    beside the table. If a merge stops while it replaces buckets, the next one replaces
+    them again from that copy before it reads the table, so no stored review is lost. An
+    error while reading the table is raised: only a missing table counts as empty."""
+    merges = f"{table_path.rstrip('/')}_merges"
+    _finish_merges(spark, merges, table_path)
     d = delivery.select(*REVIEW_COLUMNS).withColumn("_bucket", id_bucket(n_buckets))
     touched = sorted(r[0] for r in d.select("_bucket").distinct().collect())  # at most n_buckets
     if not touched:
         return
-    try:
-        current = (spark.read.parquet(table_path).where(F.col("_bucket").isin(*touched))
-                   .select(*REVIEW_COLUMNS, "_bucket"))
-        rows = current.unionByName(d)
-    except Exception:
-        rows = d
+    rows = d
+    if lk.path_exists(spark, table_path):
+        rows = spark.read.parquet(table_path).where(F.col("_bucket").isin(*touched)).select(*REVIEW_COLUMNS, "_bucket").unionByName(d)
     merged = rv.latest_versions(rows.select(*REVIEW_COLUMNS)).withColumn("_bucket", id_bucket(n_buckets))
-    staged = lk.materialize(merged, "review-merge")
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged.write.parquet(f"{merges}/{time.time_ns():020d}/merged")
+    _finish_merges(spark, merges, table_path)
+
+
+def _finish_merges(spark: SparkSession, merges: str, table_path: str) -> None:
+    """Put every complete merge that is not marked as done into the table, oldest first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(merges).getFileSystem(spark._jsc.hadoopConfiguration())
+    for found in fs.globStatus(path(f"{merges}/*/merged/_SUCCESS")) or []:
+        merge = found.getPath().getParent().getParent()
+        done = path(merge, "done")
+        if not fs.exists(done):
+            _replace_buckets(spark.read.parquet(path(merge, "merged").toString()), table_path)
+            fs.create(done).close()
+
+
+def _replace_buckets(merged: DataFrame, table_path: str) -> None:
+    """Replace the buckets of ``merged`` in the table. Rows of a bucket go to one task, so a
+    merge writes one file for each bucket it touches."""
+    (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(table_path))
 
 

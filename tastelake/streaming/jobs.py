@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tastelake.functions import parse_timestamp
 from tastelake.operators import quality, tables
 from tastelake.schemas import RAW_SCHEMAS, TIP_COLUMNS
-from tastelake.sources.lake import scratch_path
+from tastelake.sources.lake import read_or_empty, scratch_path
 from tastelake.streaming.sinks import batch_folder_writer, latest_rows
 
 
@@ -29,12 +29,17 @@ def _as_glob(path: str) -> str:
     return f"{p[:-1]}[{p[-1]}]"
 
 
-def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, name: str, bytes_per_trigger: int | None = None) -> DataFrame:
     """The input ``name`` at ``path`` (a Parquet file or a folder of Parquet files that
-    keeps receiving new files) as a file stream, ``files_per_trigger`` per micro-batch."""
-    return (spark.readStream.schema(RAW_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(_as_glob(path)))
+    keeps receiving new files) as a file stream.
+
+    All files that wait are one delivery, so a watermark never closes a day that another
+    waiting file still holds. ``bytes_per_trigger`` splits a backlog into micro-batches of
+    about that size, for streams whose result doesn't depend on what arrives together."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", "true")
+    if bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
+    return reader.parquet(_as_glob(path))
 
 
 def run_update_stream(agg: DataFrame, sink: str, checkpoint: str, once: bool = True):
@@ -224,7 +229,4 @@ def review_stream_watermarked(spark: SparkSession, root: str) -> DataFrame:
     out = scratch_path(spark, "stream-watermarked")
     review_stream_watermarked_run(spark, f"{root.rstrip('/')}/reviews.parquet", out).awaitTermination()
     schema = "business_id string, day date, n_reviews bigint"
-    try:
-        return spark.read.schema(schema).parquet(f"{out}/sink")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_or_empty(spark, f"{out}/sink", schema)

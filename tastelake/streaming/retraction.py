@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastelake.operators.reviews import _version_rank
+from tastelake.sources.lake import read_or_empty
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("review_id", T.StringType()), T.StructField("business_id", T.StringType()),
@@ -79,10 +80,7 @@ def run_latest_rating(spark: SparkSession, reviews_stream: DataFrame, out: str,
 def current_ratings(spark: SparkSession, out: str) -> DataFrame:
     """Each business's count and mean stars of the versions in force: the sums of its
     changes (partial sums per task, one small shuffle)."""
-    try:
-        changes = spark.read.schema(CHANGE_SCHEMA.add("_batch", T.LongType())).parquet(f"{out}/changes")
-    except Exception:
-        return spark.createDataFrame([], "business_id string, n_reviews bigint, mean_stars double")
+    changes = read_or_empty(spark, f"{out}/changes", T.StructType([*CHANGE_SCHEMA.fields, T.StructField("_batch", T.LongType())]))
     totals = (changes.where(F.col("business_id").isNotNull()).groupBy("business_id")
               .agg(F.sum("d_reviews").alias("n"), F.sum("d_stars_sum").alias("s"), F.sum("d_stars_n").alias("c")))
     return (totals.where(F.col("n") > 0)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tastelake.sources.lake import read_or_empty
+
 
 def batch_folder_writer(path: str):
     """``foreachBatch`` function writing each micro-batch to its own folder."""
@@ -23,10 +25,7 @@ def batch_folder_writer(path: str):
 def latest_rows(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """Per key, the row written by the highest micro-batch (an aggregation, so a key
     updated in every batch costs one row per task before the shuffle)."""
-    try:
-        df = spark.read.schema(schema.add("_batch", T.LongType())).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    df = read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField("_batch", T.LongType())]))
     values = [f.name for f in schema.fields if f.name not in keys and f.name != "_batch"]
     best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -92,14 +92,11 @@ def test_recomputed_half_stars(spark):
     assert [r[0] for r in df.select(round_half_star(F.col("m"))).collect()] == [4.5, 5.0, 4.0, 1.0]
 
 
-def test_sentiment_join_path_matches_inline_path(spark, sf001, monkeypatch):
-    from tastelake.plans.inputs import Inputs
-    i = Inputs(spark, sf001)
-    args = (i.raw("reviews"), i.raw("tips"), i.raw("sentiment_words"))
-    inline = sorted((r[0], r[1], round(r[2] or 0, 9)) for r in text.business_sentiment(*args).collect())
-    monkeypatch.setattr(text, "LEXICON_INLINE_WORDS", 0)
-    joined = sorted((r[0], r[1], round(r[2] or 0, 9)) for r in text.business_sentiment(*args).collect())
-    assert inline == joined
+def test_sentiment_scores_by_hand(spark):
+    lexicon = spark.createDataFrame([("good", 2.0), ("bad", -1.0), ("GOOD", 4.0), (None, 9.0)], "word string, weight double")
+    texts = spark.createDataFrame([(1, "Good, good but bad!"), (2, "nothing here"), (3, ""), (4, None)], "id int, text string")
+    found = {r["id"]: r["score"] for r in text.text_scores(texts, lexicon, ["id"]).collect()}
+    assert found == {1: (3 + 3 - 1) / 3, 2: 0.0, 3: 0.0, 4: None}
 
 
 def test_highest_rated_skips_unparseable_and_filters_min_reviews(spark):

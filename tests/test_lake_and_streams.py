@@ -1,6 +1,7 @@
 """Writes and streams: lake build, CSV round trip, year partitions, merges and
 streaming resume, all on small inputs written by the test."""
 
+import shutil
 import os
 
 import pytest
@@ -245,3 +246,50 @@ def test_hourly_checkins_stream_matches_batch(spark, sf001, tmp_path):
     batch = (tables.explode_checkins(checkins)
              .groupBy("business_id", F.window("checkin_ts", "1 hour")["start"].alias("w")).count())
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_a_read_error_never_replaces_stored_reviews(spark, sf001, tmp_path):
+    path, raw = str(tmp_path / "table"), spark.read.parquet(f"{sf001}/reviews.parquet")
+    lake.merge_review_delivery(spark, path, raw, n_buckets=4)
+    rows = lake.read_review_table(spark, path).count()
+    broken = next((tmp_path / "table").glob("_bucket=*/*.parquet"))
+    content = broken.read_bytes()
+    broken.write_bytes(b"damaged on purpose by this test")
+    with pytest.raises(Exception):
+        lake.merge_review_delivery(spark, path, raw.limit(50), n_buckets=4)
+    broken.write_bytes(content)
+    (broken.parent / f".{broken.name}.crc").unlink(missing_ok=True)
+    assert lake.read_review_table(spark, path).count() == rows
+
+
+def test_a_stopped_merge_is_finished_by_the_next(spark, sf001, tmp_path, monkeypatch):
+    path, raw = str(tmp_path / "table"), spark.read.parquet(f"{sf001}/reviews.parquet")
+    lake.merge_review_delivery(spark, path, raw, n_buckets=4)
+    rows = lake.read_review_table(spark, path).count()
+
+    def stop(merged, table_path):
+        shutil.rmtree(next((tmp_path / "table").glob("_bucket=*")))
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m:
+        m.setattr(lake, "_replace_buckets", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            lake.merge_review_delivery(spark, path, raw.limit(200), n_buckets=4)
+    lake.merge_review_delivery(spark, path, raw.limit(0), n_buckets=4)
+    assert lake.read_review_table(spark, path).count() == rows
+
+
+def test_watermarked_counts_do_not_depend_on_the_number_of_files(spark, sf001, tmp_path):
+    reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
+    totals = []
+    for files in (1, 6):
+        src, out = str(tmp_path / f"src{files}"), str(tmp_path / f"out{files}")
+        reviews.repartition(files).write.parquet(src)
+        sj.review_stream_watermarked_run(spark, src, out).awaitTermination()
+        totals.append(spark.read.parquet(f"{out}/sink").agg(F.sum("n_reviews")).first()[0])
+    assert totals[0] == totals[1] > 0.9 * reviews.count()
+
+
+def test_values_that_are_no_numbers_never_rank_first(spark):
+    from tastelake.operators.business import _as_number
+    rows = spark.createDataFrame([("4.5",), ("NaN",), ("Infinity",), ("x",), (None,)], "stars string")
+    assert [r[0] for r in rows.select(_as_number("stars")).collect()] == [4.5, None, None, None, None]
