@@ -30,6 +30,19 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
         .select(*REVIEW_COLUMNS)
 
 
+def latest_ratings(reviews: DataFrame) -> DataFrame:
+    """The latest version of every review, as :func:`latest_versions` picks it, without its
+    text. Texts are shuffled only for reviews whose newest versions tie in date and votes."""
+    columns = [c for c in REVIEW_COLUMNS if c != "text"]
+    versions = reviews.select(*columns, parse_timestamp(F.col("date")).alias("_ts"), F.xxhash64("text").alias("_text"))
+    newest = (versions.groupBy("review_id", "_ts", "useful")
+              .agg(F.max(F.struct(*columns)).alias("_row"), F.min("_text").alias("_a"), F.max("_text").alias("_b"))
+              .groupBy("review_id").agg(F.max(F.struct("_ts", "useful", "_row", "_a", "_b")).alias("_v")))
+    newest = materialize(newest.select("review_id", "_v._row", (F.col("_v._a") != F.col("_v._b")).alias("_tied")), "latest-ratings")
+    tied = reviews.join(newest.where("_tied").select("review_id"), "review_id", "left_semi")
+    return newest.where("NOT _tied").select("_row.*").unionByName(latest_versions(tied).select(*columns))
+
+
 def merge_reviews(target: DataFrame, delivery: DataFrame) -> DataFrame:
     """Merge a delivery into a review table keyed by review_id: new ids are inserted,
     older versions replaced; merging the same delivery again changes nothing."""
@@ -112,6 +125,27 @@ def stale_businesses(raw_business: DataFrame, reviews: DataFrame, days: int = 36
         .select("business_id", "last_review")
 
 
+def category_trend(by_month: DataFrame) -> DataFrame:
+    """Change of each category's review volume and mean rating against the month before,
+    from the rows of :func:`category_rating_by_month`. A category that goes silent gets one
+    more month without reviews, unless the data end there."""
+    by_month = materialize(by_month.withColumn("_month", F.to_date(F.concat("month", F.lit("-01")))), "category-months")
+    latest = by_month.agg(F.max("_month")).first()[0]
+    now = F.struct(F.col("_month").alias("m"), F.col("n_reviews").alias("n"), F.col("mean_stars").alias("s"),
+                   F.lit(None).cast("bigint").alias("n0"), F.lit(None).cast("double").alias("s0"))
+    following = F.struct(F.add_months("_month", 1).alias("m"), F.lit(None).cast("bigint").alias("n"), F.lit(None).cast("double").alias("s"),
+                         F.col("n_reviews").alias("n0"), F.col("mean_stars").alias("s0"))
+    rows = by_month.select("category", F.explode(F.array(now, following)).alias("_r")).select("category", "_r.*")
+    months = (rows.where(F.col("m") <= F.lit(latest)).groupBy("category", "m")
+              .agg(F.coalesce(F.max("n"), F.lit(0)).alias("n_reviews"), F.max("s").alias("mean_stars"),
+                   F.coalesce(F.max("n0"), F.lit(0)).alias("_before"), F.max("s0").alias("_stars_before")))
+    change = F.col("volume_change")
+    return (months.withColumn("volume_change", F.col("n_reviews") - F.col("_before"))
+            .select("category", F.date_format("m", "yyyy-MM").alias("month"), "n_reviews", "mean_stars", "volume_change",
+                    (F.col("mean_stars") - F.col("_stars_before")).alias("rating_change"),
+                    F.when(change > 0, "rising").when(change < 0, "falling").otherwise("steady").alias("trend")))
+
+
 def user_rating_bias(latest: DataFrame, min_reviews: int = 5) -> DataFrame:
     """Per user with at least ``min_reviews`` rated reviews: mean of (stars - the
     reviewed business's mean stars). The means are written before they are joined, so

@@ -23,7 +23,11 @@ def review_rows_per_user(reviews: DataFrame, business: DataFrame) -> DataFrame:
 def most_active_users(users: DataFrame, reviews: DataFrame, business: DataFrame, tips: DataFrame,
                       k: int = 10) -> DataFrame:
     """The ``k`` users with the most review lake rows plus tips."""
-    n_rev = review_rows_per_user(reviews, business)
+    return rank_by_activity(users, review_rows_per_user(reviews, business), tips, k)
+
+
+def rank_by_activity(users: DataFrame, n_rev: DataFrame, tips: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` users with the most reviews, counted in ``n_rev`` as (user_id, n_reviews), plus tips."""
     n_tip = tips.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_tips"))
     rows = (users.select("user_id", "name")
             .join(n_rev, "user_id", "left").join(n_tip, "user_id", "left")

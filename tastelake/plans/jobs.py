@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tastelake.operators import business as biz
 from tastelake.operators import checkins as ck
-from tastelake.operators import geo, models, quality, sessions, tables
+from tastelake.operators import geo, models, profiles, quality, sessions, social, tables
 from tastelake.operators import graph as gr
 from tastelake.operators import hours as hr
 from tastelake.operators import reviews as rv
 from tastelake.operators import similarity as sim
+from tastelake.operators import recommend
 from tastelake.operators import text as tx
 from tastelake.operators import users as us
 from tastelake.plans.inputs import Inputs
@@ -139,6 +140,21 @@ def review_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return biz.review_count_reconciliation(i.raw("businesses"), i.raw("reviews"))
 
 
+def clean_businesses(spark: SparkSession, root: str) -> DataFrame:
+    """Write one clean, typed row per business and return the table."""
+    return materialize(profiles.clean_businesses(Inputs(spark, root).raw("businesses")), "clean-businesses")
+
+
+def attribute_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Businesses and mean stars per business attribute and value."""
+    return profiles.attribute_ratings(Inputs(spark, root).raw("businesses"))
+
+
+def restaurant_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten open restaurants that each user has not rated, and a prediction for every held-out rating."""
+    return recommend.restaurant_recommendations(latest_ratings(spark, root), Inputs(spark, root).restaurants("any"), 10)
+
+
 # Quality ---------------------------------------------------------------------------
 
 def source_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -164,6 +180,11 @@ def latest_reviews(spark: SparkSession, root: str) -> DataFrame:
     return rv.latest_versions(Inputs(spark, root).raw("reviews"))
 
 
+def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of every review without its text."""
+    return rv.latest_ratings(Inputs(spark, root).raw("reviews"))
+
+
 def business_review_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per business: review volume, reviewers, mean stars, votes, first and last review."""
     return rv.business_review_stats(Inputs(spark, root).raw("reviews"))
@@ -180,6 +201,11 @@ def category_rating_by_month(spark: SparkSession, root: str) -> DataFrame:
     return rv.category_rating_by_month(i.raw("reviews"), tables.explode_categories(i.business()))
 
 
+def category_trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each category's review volume and mean rating from month to month."""
+    return rv.category_trend(category_rating_by_month(spark, root))
+
+
 def review_text_stats(spark: SparkSession, root: str) -> DataFrame:
     """Text lengths and missing or blank texts per star rating."""
     return rv.review_text_stats(Inputs(spark, root).raw("reviews"))
@@ -187,7 +213,7 @@ def review_text_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def top_useful_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The three most useful latest-version reviews of each business."""
-    return rv.top_useful_reviews(latest_reviews(spark, root), 3)
+    return rv.top_useful_reviews(latest_ratings(spark, root), 3)
 
 
 def review_bursts(spark: SparkSession, root: str) -> DataFrame:
@@ -203,12 +229,12 @@ def stale_businesses(spark: SparkSession, root: str) -> DataFrame:
 
 def recomputed_business_stars(spark: SparkSession, root: str) -> DataFrame:
     """Half-star rating recomputed from latest reviews beside the declared one."""
-    return biz.recomputed_business_stars(Inputs(spark, root).raw("businesses"), latest_reviews(spark, root))
+    return biz.recomputed_business_stars(Inputs(spark, root).raw("businesses"), latest_ratings(spark, root))
 
 
 def user_rating_bias(spark: SparkSession, root: str) -> DataFrame:
     """How far each active user rates above or below the businesses' means."""
-    return rv.user_rating_bias(latest_reviews(spark, root), 5)
+    return rv.user_rating_bias(latest_ratings(spark, root), 5)
 
 
 def category_reviews(spark: SparkSession, root: str, category: str = "Restaurants") -> DataFrame:
@@ -389,6 +415,18 @@ def user_influence_rank(spark: SparkSession, root: str) -> DataFrame:
     return gr.pagerank(users, gr.friend_edges(users))
 
 
+def friend_led_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews written after a friend reviewed the same business."""
+    return social.friend_led_reviews(latest_ratings(spark, root), friend_edges(spark, root))
+
+
+def reviewer_trust_score(spark: SparkSession, root: str) -> DataFrame:
+    """A trust score per user from friend-graph rank, rating bias and near-duplicate reviews."""
+    latest = materialize(latest_reviews(spark, root), "latest-reviews")
+    return social.reviewer_trust(Inputs(spark, root).raw("reviewers"), user_influence_rank(spark, root),
+                                 rv.user_rating_bias(latest, 5), latest, sim.near_duplicate_ids(latest, "review_id", threshold=0.8))
+
+
 def nearby_restaurants(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of restaurants within 100 metres of each other."""
     rest = Inputs(spark, root).restaurants("any")

@@ -66,6 +66,11 @@ LANDED_FILES = T.StructType([
     T.StructField("landed_at", T.TimestampNTZType(), True),
 ])
 
+# Rating records with the time each was delivered.
+REVIEW_DELIVERIES = _struct([
+    ("review_id", S), ("user_id", S), ("business_id", S), ("stars", D), ("date", S), ("delivered_at", T.TimestampNTZType()),
+])
+
 SENTIMENT_WORDS = _struct([("word", S), ("weight", D)])
 
 RAW_SCHEMAS = {
@@ -75,6 +80,7 @@ RAW_SCHEMAS = {
     "tips": TIP_RAW,
     "checkins": CHECKIN_RAW,
     "landed_files": LANDED_FILES,
+    "review_deliveries": REVIEW_DELIVERIES,
     "sentiment_words": SENTIMENT_WORDS,
 }
 

@@ -29,7 +29,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
 
     Quoted fields may hold separators, doubled quotes, backslashes and line breaks
     (``multi_line=True``; set it to False for splittable single-line files).
-    Missing declared columns raise; unknown extra columns are dropped.
+    Missing declared columns raise; unknown extra columns are dropped. An empty field is null.
     """
     df = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
           .option("multiLine", multi_line).option("mode", "PERMISSIVE")
@@ -38,7 +38,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select([F.nullif(F.col(f.name), F.lit("")).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 
 from tastelake.operators.sql import load
 
-INPUTS = ["businesses", "reviews", "reviewers", "tips", "checkins", "landed_files", "sentiment_words"]
+INPUTS = ["businesses", "reviews", "reviewers", "tips", "checkins", "landed_files", "review_deliveries", "sentiment_words"]
 
 
 def _norm(v):
