@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastelake.sources.lake import materialize
+from tastelake.operators.ranking import group_top_k
+from tastelake.sources.lake import Workspace, materialize
 
 HELD_OUT_SUFFIX = "[A-H]$"
 NUM_FEATURES = 1 << 16
@@ -72,38 +73,41 @@ def review_polarity_model(latest: DataFrame, reg: float = 0.01) -> DataFrame:
             .select("review_id", vector_to_array(F.col("probability"))[1].alias("p_positive")))
 
 
-def review_topics(latest: DataFrame, categories: DataFrame, k: int = 8, vocab: int = 5000,
-                  top_terms: int = 8, seed: int = 11) -> DataFrame:
+def review_topics(latest: DataFrame, categories: DataFrame, k: int = 8, top_terms: int = 8,
+                  seed: int = 11) -> DataFrame:
     """Topics of review texts and how the reviews of each category spread over them:
-    reviews are clustered by k-means on L2-normalised tf-idf vectors of their words
-    (stop words removed); per (category, topic) the job reports the reviews in the
-    topic, their share of the category's reviews, and the topic's heaviest words.
+    reviews are clustered by k-means on L2-normalised tf-idf vectors of all their words
+    (stop words removed, words hashed); per (category, topic) the job reports the reviews in
+    the topic, their share of the category's reviews, and the topic's heaviest words.
 
-    Every k-means iteration reads all reviews; only the vocabulary (at most ``vocab``
-    words) and the k centers reach the driver."""
+    Every k-means iteration reads all reviews; only the k centers reach the driver."""
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import CountVectorizer, IDF, Normalizer, RegexTokenizer, StopWordsRemover
+    from pyspark.ml.feature import HashingTF, IDF, Normalizer, RegexTokenizer, StopWordsRemover
 
-    docs = materialize(latest.where(F.col("text").isNotNull() & F.col("business_id").isNotNull())
-                       .select("review_id", "business_id", "text"), "topic-docs")
+    work = Workspace(latest.sparkSession, "topics")
+    docs = latest.where(F.col("text").isNotNull() & F.col("business_id").isNotNull()).select("business_id", "text")
     tok = RegexTokenizer(inputCol="text", outputCol="_w", pattern=r"\p{L}+", gaps=False, toLowercase=True)
-    words = StopWordsRemover(inputCol="_w", outputCol="_words").transform(tok.transform(docs))
-    cv = CountVectorizer(inputCol="_words", outputCol="_tf", vocabSize=vocab, minDF=2).fit(words)
-    tf = cv.transform(words)
+    words = StopWordsRemover(inputCol="_w", outputCol="words").transform(tok.transform(docs))
+    tf = work.save(HashingTF(inputCol="words", outputCol="_tf", numFeatures=NUM_FEATURES).transform(words)
+                   .select("business_id", "words", "_tf"), "counts")
     tfidf = IDF(inputCol="_tf", outputCol="_tfidf").fit(tf).transform(tf)
-    vectors = materialize(Normalizer(inputCol="_tfidf", outputCol="features").transform(tfidf)
-                          .select("business_id", "features"), "topic-vectors")
+    vectors = work.save(Normalizer(inputCol="_tfidf", outputCol="features").transform(tfidf)
+                        .select("business_id", "words", "features"), "vectors")
     model = KMeans(k=k, seed=seed, maxIter=30).fit(vectors)
-    vocab_list = cv.vocabulary
-    topic_words = {}
-    for t, center in enumerate(model.clusterCenters()):
-        order = sorted(range(len(center)), key=lambda i: -center[i])[:top_terms]
-        topic_words[t] = ", ".join(vocab_list[i] for i in order if center[i] > 0)
-    words_map = F.create_map(*[x for t, w in topic_words.items() for x in (F.lit(t), F.lit(w))])
-    assigned = model.transform(vectors).select("business_id", F.col("prediction").cast("int").alias("topic"))
-    per = (assigned.join(categories, assigned["business_id"] == categories["b_id"])
-           .groupBy("category", "topic").agg(F.count(F.lit(1)).alias("n_reviews")))
+    assigned = work.save(model.transform(vectors).select("business_id", "words", F.col("prediction").cast("int").alias("topic")), "assigned")
+    n_docs = assigned.count()
+    per_word = work.save(assigned.select("topic", "words", F.monotonically_increasing_id().alias("_doc"))
+                         .select("topic", "_doc", F.explode("words").alias("word"))
+                         .groupBy("topic", "word", "_doc").agg(F.count(F.lit(1)).alias("n"))
+                         .groupBy("topic", "word").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("docs")), "words")
+    frequency = per_word.groupBy("word").agg(F.sum("docs").alias("_df"))
+    heavy = per_word.join(frequency, "word").withColumn("_weight", F.col("n") * F.log(F.lit(n_docs + 1.0) / (F.col("_df") + 1)))
+    top = (group_top_k(heavy.where("_weight > 0"), top_terms, ["topic"], [F.col("_weight").desc(), F.col("word").asc()])
+           .groupBy("topic").agg(F.array_join(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"], ", ").alias("top_words")))
+    # Counted per business first, so that the join meets one row per business and topic.
+    per = (assigned.groupBy("business_id", "topic").agg(F.count(F.lit(1)).alias("n"))
+           .join(categories.withColumnRenamed("b_id", "business_id"), "business_id")
+           .groupBy("category", "topic").agg(F.sum("n").alias("n_reviews")))
     totals = per.groupBy("category").agg(F.sum("n_reviews").alias("_t"))
-    return (per.join(totals, "category")
-            .select("category", "topic", "n_reviews", (F.col("n_reviews") / F.col("_t")).alias("share"),
-                    words_map[F.col("topic")].alias("top_words")))
+    return (per.join(totals, "category").join(top, "topic", "left")
+            .select("category", "topic", "n_reviews", (F.col("n_reviews") / F.col("_t")).alias("share"), "top_words"))

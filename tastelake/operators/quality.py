@@ -151,12 +151,10 @@ def flag_repeats(df: DataFrame, columns: list[str], id_col: str = "_row_id") ->
     ``df`` must carry a unique ``id_col`` fixed in storage (see
     :func:`tastelake.sources.lake.materialize`). The keeper of each group is found by
     an aggregation (partial per task, so a group holding a third of all rows costs one
-    row per task) and joined back with null-safe keys."""
-    keepers = (df.groupBy(*columns).agg(F.min(id_col).alias("_keep"))
-               .select(*[F.col(c).alias(f"_k_{c}") for c in columns], "_keep"))
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in columns]
-    joined = df.join(keepers, cond, "inner")
-    return joined.select(*df.columns, (F.col(id_col) != F.col("_keep")).alias("_dup"))
+    row per task) and joined back by its unique id, so no group meets in one task."""
+    keepers = df.groupBy(*columns).agg(F.min(id_col).alias("_keep")).select("_keep")
+    joined = df.join(keepers, F.col(id_col) == F.col("_keep"), "left")
+    return joined.select(*df.columns, F.col("_keep").isNull().alias("_dup"))
 
 
 def validate_reviews(reviews_with_ids: DataFrame) -> DataFrame:

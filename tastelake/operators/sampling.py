@@ -2,33 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastelake.sources.lake import materialize
 
 
-def head_sample(df: DataFrame, n: int, order: list[Column]) -> DataFrame:
-    """Exactly the first ``min(n, rows)`` rows of ``df`` by ``order``.
+def head_sample(df: DataFrame, n: int, keys: list[str]) -> DataFrame:
+    """Exactly the first ``min(n, rows)`` rows of ``df`` in ascending order of the columns
+    ``keys``, nulls first. Which rows with the last kept keys stay is free.
 
-    A plain ``orderBy().limit(n)`` funnels all n rows through one task. Here the data
-    is range-sorted once into storage with each row's (partition, position); per
-    partition row counts (one number per partition) give every partition's global
-    offset, and each partition keeps only its rows below ``n``. No task holds more
-    than its own partition."""
+    A plain ``orderBy().limit(n)`` funnels all n rows through one task. Here only the keys
+    are sorted and stored. The row counts of their partitions (one number each) lead to the
+    keys of the n-th row, and the full rows are filtered by them where they are read."""
     if n <= 0:
         return df.limit(0)
-    sorted_df = df.orderBy(*order).select(
-        *df.columns, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
-    fixed = materialize(sorted_df, "head-sample")
-    counts = sorted(fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("c"), F.min("_mid").alias("m0")).collect())
-    offsets, start = [], 0
-    for r in counts:
-        if start < n:
-            offsets.append((r["_pid"], start, r["m0"]))
-        start += r["c"]
-    # One row per partition that contributes (bounded by the partition count).
-    table = df.sparkSession.createDataFrame(offsets, "_pid int, _off long, _m0 long")
-    joined = fixed.join(F.broadcast(table), "_pid")
-    return (joined.where(F.col("_mid") - F.col("_m0") + F.col("_off") < F.lit(n))
-            .select(*df.columns))
+    ordered = materialize(df.select(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in keys])
+                          .select(*keys, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")), "sample-keys")
+    start = 0
+    for part in sorted(ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("rows"), F.min("_at").alias("first")).collect()):
+        if start + part["rows"] >= n:
+            break
+        start += part["rows"]
+    else:
+        return df
+    last = ordered.where((F.col("_part") == part["_part"]) & (F.col("_at") == part["first"] + n - 1 - start)).first()
+    key = F.struct(*keys)
+    cut = F.struct(*[F.lit(last[c]).cast(df.schema[c].dataType).alias(c) for c in keys])
+    n_before = ordered.where(key < cut).count()
+    return df.where(key < cut).unionByName(df.where(key == cut).limit(n - n_before))

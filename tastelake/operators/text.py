@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastelake.functions import char_count, word_list
 from tastelake.operators.ranking import global_top_k, group_top_k
-from tastelake.sources.lake import materialize
+from tastelake.sources.lake import Workspace
 
 
 def text_scores(texts: DataFrame, lexicon: DataFrame, carry: list[str]) -> DataFrame:
@@ -61,12 +61,12 @@ def top_words_by_stars(reviews: DataFrame, k: int = 20) -> DataFrame:
 
 def business_keywords_tfidf(reviews: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most distinctive words of each business by tf-idf, ties by word."""
-    # Word counts are written once: totals, document frequencies and the document
-    # count all derive from them without re-reading the texts.
-    counts = materialize(word_counts(reviews.where(F.col("business_id").isNotNull()), ["business_id"]),
-                         "tfidf-counts")
-    totals = counts.groupBy("business_id").agg(F.sum("n").alias("total"))
-    df = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    # Word counts are written once, and so are the totals and document frequencies that derive
+    # from them: Spark can then split the joins at a word that every business uses.
+    work = Workspace(reviews.sparkSession, "tfidf")
+    counts = work.save(word_counts(reviews.where(F.col("business_id").isNotNull()), ["business_id"]), "counts")
+    totals = work.save(counts.groupBy("business_id").agg(F.sum("n").alias("total")), "totals")
+    df = work.save(counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "frequencies")
     n_docs = totals.count()
     scored = (counts.join(totals, "business_id").join(df, "word")
               .withColumn("score", (F.col("n") / F.col("total")) * F.log(F.lit(float(n_docs)) / F.col("df"))))

@@ -135,7 +135,7 @@ def head_sample_reviews(spark: SparkSession, root: str, out_path: str, n: int =
     """Keep the first ``n`` reviews by (review_id, date), nulls first, and write them
     as a JSON-lines raw input at ``out_path``; return the written sample."""
     df = Inputs(spark, root).raw("reviews")
-    sample = sampling.head_sample(df, n, [F.col("review_id").asc_nulls_first(), F.col("date").asc_nulls_first()])
+    sample = sampling.head_sample(df, n, ["review_id", "date"])
     sample.write.mode("overwrite").json(out_path)
     return read_json_lines(spark, out_path, RAW_SCHEMAS["reviews"])
 
@@ -143,7 +143,7 @@ def head_sample_reviews(spark: SparkSession, root: str, out_path: str, n: int =
 def head_sample_reviewers(spark: SparkSession, root: str, out_path: str, n: int = SAMPLE_SIZE) -> DataFrame:
     """Keep the first ``n`` reviewers by user_id and write them as a JSON-lines input."""
     df = Inputs(spark, root).raw("reviewers")
-    sample = sampling.head_sample(df, n, [F.col("user_id").asc_nulls_first()])
+    sample = sampling.head_sample(df, n, ["user_id"])
     sample.write.mode("overwrite").json(out_path)
     return read_json_lines(spark, out_path, RAW_SCHEMAS["reviewers"])
 
@@ -184,9 +184,15 @@ def partitioned_review_write_job(spark: SparkSession, root: str) -> DataFrame:
 
 def reload_review_years(spark: SparkSession, root: str, path: str, years: list[int]) -> None:
     """Rebuild the given review_year partitions of the table at ``path`` from the raw
-    inputs; the files of every other partition stay untouched."""
-    fresh = with_review_year(Inputs(spark, root).review()).where(F.col("review_year").isin(*years))
+    inputs; the files of every other partition stay untouched. A year that the inputs no
+    longer hold becomes empty."""
+    fresh = lk.materialize(with_review_year(Inputs(spark, root).review()).where(F.col("review_year").isin(*years)), "fresh-years")
     lk.reload_partitions(fresh, path, ["review_year"])
+    present = {row[0] for row in fresh.select("review_year").distinct().collect()}
+    for year in set(years) - present:
+        partition = f"{path.rstrip('/')}/review_year={year}"
+        if lk.path_exists(spark, partition):
+            fresh.drop("review_year").limit(0).write.mode("overwrite").parquet(partition)
 
 
 def reload_review_partitions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -248,8 +254,8 @@ def _finish_merges(spark: SparkSession, merges: str, table_path: str) -> None:
 
 def _replace_buckets(merged: DataFrame, table_path: str) -> None:
     """Replace the buckets of ``merged`` in the table. Rows of a bucket go to one task, so a
-    merge writes one file for each bucket it touches."""
-    (merged.repartition("_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    small merge writes one file for each bucket it touches; Spark splits large buckets."""
+    (merged.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("_bucket").parquet(table_path))
 
 

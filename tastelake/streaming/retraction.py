@@ -1,74 +1,38 @@
 """Per-business ratings maintained from a stream of review versions with retraction.
 
-The stream keeps, per review id, the distinct versions it has seen, each tagged with
-the micro-batch time it arrived in (streaming aggregation state, JVM-side). Every
-micro-batch emits, for each review it touched, the version in force before the batch
-(greatest among earlier arrivals) and the one in force after it (greatest overall);
-when they differ, a change pair is appended to a change log: the old version's
-contribution with negative sign, the new one's with positive sign. A business's count
-and mean stars are the sums of its changes, so an older version arriving late never
-replaces a newer one and a replaced version is retracted exactly once.
-
-Version order: valid date, then useful votes, then text, then the other columns, each
-with nulls lowest; never arrival order.
+The stream keeps the latest version of every review in its state and writes it out whenever
+it changes. A business's rating counts the newest row written for each review, so a new
+version retracts the old one, also when it names another business. Which version is latest
+follows from the versions alone (valid date, then useful votes, then text, then the other
+columns, nulls lowest), never from the order of arrival or a clock: an older version that
+arrives late changes nothing, and neither does a repeated delivery.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tastelake.operators.reviews import _version_rank
-from tastelake.sources.lake import read_or_empty
+from tastelake.streaming.sinks import batch_folder_writer, latest_rows
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("review_id", T.StringType()), T.StructField("business_id", T.StringType()),
-    T.StructField("d_reviews", T.LongType()), T.StructField("d_stars_sum", T.DoubleType()),
-    T.StructField("d_stars_n", T.LongType()),
+VERSION_SCHEMA = T.StructType([
+    T.StructField("review_id", T.StringType()), T.StructField("business_id", T.StringType()), T.StructField("stars", T.DoubleType()),
 ])
 
 
-def version_sets(reviews: DataFrame) -> DataFrame:
-    """Streaming state: per review id, the distinct versions seen with arrival time."""
-    tagged = reviews.select("review_id", F.struct(_version_rank().alias("v"),
-                                                  F.current_timestamp().alias("a")).alias("_t"))
-    return tagged.groupBy("review_id").agg(F.collect_set("_t").alias("vs"))
-
-
-def changes_of(touched: DataFrame) -> DataFrame:
-    """Signed change rows of one micro-batch of touched reviews."""
-    now = F.array_max(F.transform("vs", lambda x: x["a"]))
-    new = F.array_max(F.transform("vs", lambda x: x["v"]))
-    old = F.array_max(F.transform(F.filter("vs", lambda x: x["a"] < now), lambda x: x["v"]))
-    rows = touched.select("review_id", old.alias("old"), new.alias("new")).where(~F.col("old").eqNullSafe(F.col("new")))
-
-    def contribution(v, sign):
-        stars = F.col(f"{v}.stars")
-        return F.struct(F.col(f"{v}.business_id").alias("business_id"), F.lit(sign).cast("long").alias("d_reviews"),
-                        (F.lit(float(sign)) * F.coalesce(stars, F.lit(0.0))).alias("d_stars_sum"),
-                        (F.lit(sign) * F.when(stars.isNotNull(), 1).otherwise(0)).cast("long").alias("d_stars_n"))
-
-    pairs = F.array(F.when(F.col("old").isNotNull(), contribution("old", -1)), contribution("new", 1))
-    return (rows.select("review_id", F.explode(F.filter(pairs, lambda x: x.isNotNull())).alias("c"))
-            .select("review_id", "c.business_id", "c.d_reviews", "c.d_stars_sum", "c.d_stars_n"))
-
-
-def _change_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changes_of(batch).write.mode("overwrite").parquet(f"{path}/_batch={int(batch_id)}")
-        # The next micro-batch must get a strictly later batch time than this one.
-        time.sleep(0.005)
-    return write
+def latest_in_stream(reviews: DataFrame) -> DataFrame:
+    """Streaming state: per review id, the business and stars of its latest version so far."""
+    best = reviews.groupBy("review_id").agg(F.max(_version_rank()).alias("_v"))
+    return best.select("review_id", "_v.business_id", "_v.stars")
 
 
 def run_latest_rating(spark: SparkSession, reviews_stream: DataFrame, out: str, once: bool = True):
-    """Start the version stream; changes go to ``<out>/changes`` (one folder per
+    """Start the version stream. Changed versions go to ``<out>/versions`` (one folder per
     micro-batch, replaced if the batch is replayed) and state to the checkpoint."""
-    w = (version_sets(reviews_stream).writeStream.outputMode("update")
-         .foreachBatch(_change_writer(f"{out}/changes"))
+    w = (latest_in_stream(reviews_stream).writeStream.outputMode("update")
+         .foreachBatch(batch_folder_writer(f"{out}/versions"))
          .option("checkpointLocation", f"{out}/checkpoint"))
     w = w.trigger(availableNow=True) if once else w.trigger(processingTime="10 seconds")
     q = w.start()
@@ -78,11 +42,7 @@ def run_latest_rating(spark: SparkSession, reviews_stream: DataFrame, out: str,
 
 
 def current_ratings(spark: SparkSession, out: str) -> DataFrame:
-    """Each business's count and mean stars of the versions in force: the sums of its
-    changes (partial sums per task, one small shuffle)."""
-    changes = read_or_empty(spark, f"{out}/changes", T.StructType([*CHANGE_SCHEMA.fields, T.StructField("_batch", T.LongType())]))
-    totals = (changes.where(F.col("business_id").isNotNull()).groupBy("business_id")
-              .agg(F.sum("d_reviews").alias("n"), F.sum("d_stars_sum").alias("s"), F.sum("d_stars_n").alias("c")))
-    return (totals.where(F.col("n") > 0)
-            .select("business_id", F.col("n").alias("n_reviews"),
-                    F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("mean_stars")))
+    """Each business's count and mean stars of the versions in force."""
+    versions = latest_rows(spark, f"{out}/versions", ["review_id"], VERSION_SCHEMA)
+    return (versions.where(F.col("business_id").isNotNull()).groupBy("business_id")
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("stars").alias("mean_stars")))

@@ -150,10 +150,18 @@ def test_stable_ids_follow_content_and_survive_repartition(spark):
 
 def test_head_sample_sizes(spark):
     df = spark.range(0, 100, 1, 7).select(((F.col("id") * 37) % 100).alias("k"))
-    order = [F.col("k").asc()]
-    assert sampling.head_sample(df, 0, order).count() == 0
-    assert sorted(r[0] for r in sampling.head_sample(df, 3, order).collect()) == [0, 1, 2]
-    assert sampling.head_sample(df, 1000, order).count() == 100
+    assert sampling.head_sample(df, 0, ["k"]).count() == 0
+    assert sorted(r[0] for r in sampling.head_sample(df, 3, ["k"]).collect()) == [0, 1, 2]
+    assert sampling.head_sample(df, 100, ["k"]).count() == sampling.head_sample(df, 1000, ["k"]).count() == 100
+
+
+def test_head_sample_with_repeated_and_null_keys(spark):
+    keys = [(None, "z"), ("a", None), ("a", "b"), ("a", "b"), ("a", "b"), ("b", "a"), (None, None)]
+    df = spark.createDataFrame(keys, "x string, y string").repartition(3)
+    ordered = sorted(keys, key=lambda k: [(v is not None, v or "") for v in k])
+    for n in range(len(keys) + 2):
+        got = [tuple(r) for r in sampling.head_sample(df, n, ["x", "y"]).collect()]
+        assert sorted(got, key=str) == sorted(ordered[:n], key=str)
 
 
 def test_kmeans_with_more_clusters_than_positions(spark, sf001):

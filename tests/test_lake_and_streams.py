@@ -65,6 +65,17 @@ def test_year_partitions_reload_only_chosen_years(spark, sf001, tmp_path):
     assert sorted(again.collect(), key=key) == sorted(full, key=key)
 
 
+def test_reloading_a_year_that_left_the_inputs_empties_it(spark, sf001, tmp_path):
+    path, raw = str(tmp_path / "by_year"), tmp_path / "raw"
+    lake.partitioned_review_write(spark, sf001, path)
+    spark.read.parquet(f"{sf001}/reviews.parquet").where("date NOT LIKE '2021%'").write.parquet(str(raw / "reviews.parquet"))
+    spark.read.parquet(f"{sf001}/businesses.parquet").write.parquet(str(raw / "businesses.parquet"))
+    before = {r[0]: r[1] for r in lake.read_partitioned_review(spark, path).groupBy("review_year").count().collect()}
+    lake.reload_review_years(spark, str(raw), path, [2020, 2021])
+    after = {r[0]: r[1] for r in lake.read_partitioned_review(spark, path).groupBy("review_year").count().collect()}
+    assert before.pop(2021) > 0 and after == before
+
+
 def test_review_upsert_is_one_row_per_id(spark, sf001, tmp_path):
     out = lake.review_upsert(spark, sf001, str(tmp_path / "upsert"))
     assert out.count() == out.select("review_id").distinct().count()
