@@ -2,6 +2,7 @@
 
     python -m tastelake build-lake RAW_ROOT LAKE_ROOT [--delivered]
     python -m tastelake run JOB RAW_ROOT OUTPUT [--format parquet|csv|json]
+    python -m tastelake ask LAKE_ROOT SQL OUTPUT [--format parquet|csv|json]
     python -m tastelake list
 
 The session comes from ``spark-submit`` or the environment; jobs that need
@@ -16,15 +17,16 @@ import sys
 
 
 def _job_table():
-    from tastelake.plans import jobs, lake
+    from tastelake.plans import answers, jobs, lake
     from tastelake.streaming import jobs as stream_jobs
+    from tastelake.streaming import rating_changes
     table = {}
-    for module, suffix in ((jobs, ""), (lake, "_job"), (stream_jobs, "")):
+    for module, suffix in ((jobs, ""), (answers, ""), (lake, "_job"), (stream_jobs, ""), (rating_changes, "")):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or not name.endswith(suffix):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"] and len(params) == 2:
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "root"] and all(p.default is not p.empty for p in params[2:]):
                 table[name[: len(name) - len(suffix)] if suffix else name] = fn
     return table
 
@@ -41,6 +43,11 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("raw_root")
     r.add_argument("output")
     r.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    q = sub.add_parser("ask", help="answer a SQL query over the written lake tables")
+    q.add_argument("lake_root")
+    q.add_argument("sql")
+    q.add_argument("output")
+    q.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     sub.add_parser("list", help="list the jobs")
     args = parser.parse_args(argv)
 
@@ -58,6 +65,10 @@ def main(argv: list[str] | None = None) -> int:
                             formats=DELIVERED_FORMATS if args.delivered else None)
         report.show(truncate=False)
         return 0 if all(row["status"] == "SUCCESS" for row in report.collect()) else 1
+    if args.cmd == "ask":
+        from tastelake.plans.answers import lake_sql
+        lake_sql(spark, args.lake_root, args.sql).write.mode("overwrite").format(args.format).save(args.output)
+        return 0
     job = _job_table().get(args.job)
     if job is None:
         print(f"unknown job {args.job!r}; see 'python -m tastelake list'", file=sys.stderr)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastelake.operators import tables
 from tastelake.sources import load_input
+from tastelake.sources.lake import path_exists
 
 
 # The landing-zone layout of the raw inputs as delivered: headed CSV for businesses,
@@ -18,10 +19,11 @@ class Inputs:
     """Raw inputs stored as ``<root>/<name>.<fmt>`` and the in-memory plans of the lake
     tables built from them. Nothing is read until a job runs an action.
 
-    ``fmt`` is the format of every input (default Parquet); ``formats`` overrides it
-    per input, e.g. ``DELIVERED_FORMATS`` for CSV and JSON-lines deliveries."""
+    ``fmt`` is the format of every input; ``formats`` overrides it per input. An input without
+    a stated format is read as Parquet, or as delivered (``DELIVERED_FORMATS``) if ``root``
+    holds it only in that form. So every job also runs on CSV and JSON-lines deliveries."""
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
+    def __init__(self, spark: SparkSession, root: str, fmt: str | None = None,
                  formats: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -29,7 +31,14 @@ class Inputs:
         self.formats = dict(formats or {})
 
     def raw(self, name: str) -> DataFrame:
-        return load_input(self.spark, self.root, name, self.formats.get(name, self.fmt))
+        return load_input(self.spark, self.root, name, self.formats.get(name, self.fmt) or self._found_format(name))
+
+    def _found_format(self, name: str) -> str:
+        delivered = DELIVERED_FORMATS.get(name, "parquet")
+        for fmt in ("parquet", delivered):
+            if path_exists(self.spark, f"{self.root}/{name}.{fmt}"):
+                return fmt
+        return "parquet"
 
     def business(self) -> DataFrame:
         return tables.build_business(self.raw("businesses"))

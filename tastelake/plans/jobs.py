@@ -442,7 +442,7 @@ def most_visited_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
     """The most checked-in business of each k-means neighbourhood, with the
     neighbourhood's center."""
     i = Inputs(spark, root)
-    clusters = neighborhood_clusters(spark, root)
+    clusters = materialize(neighborhood_clusters(spark, root), "neighbourhoods")
     centers = clusters.select(F.col("cluster").alias("neighborhood"), "center_lat", "center_lon").distinct()
     members = clusters.select("b_id", F.col("cluster").alias("neighborhood")).distinct()
     business = i.business().select("b_id", "name").join(members, "b_id")

@@ -59,7 +59,7 @@ def write_lake(inp: Inputs, lake_root: str) -> dict[str, str]:
     return paths
 
 
-def build_lake(spark: SparkSession, raw_root: str, lake_root: str, fmt: str = "parquet",
+def build_lake(spark: SparkSession, raw_root: str, lake_root: str, fmt: str | None = None,
                formats: dict[str, str] | None = None) -> DataFrame:
     """Audit the five raw inputs, write the six lake tables, return the quality report.
 

@@ -118,3 +118,14 @@ def test_any_sql_over_the_lake(spark, sf001):
     query = "SELECT (SELECT count(*) FROM user) AS u, (SELECT count(*) FROM business_rest) AS b, (SELECT sum(checkin_count) FROM checkin) AS c"
     row = answers.lake_sql_question(spark, sf001, query).first()
     assert row.u == spark.read.parquet(f"{sf001}/reviewers.parquet").count() and row.b > 0 and row.c > 0
+
+
+def test_jobs_read_csv_and_json_deliveries(spark, odd, tmp_path):
+    from tastelake.plans.inputs import DELIVERED_FORMATS
+    from tastelake.plans.lake import write_csv
+    for name, fmt in DELIVERED_FORMATS.items():
+        table, path = spark.read.parquet(f"{odd}/{name}.parquet"), str(tmp_path / f"{name}.{fmt}")
+        write_csv(table, path) if fmt == "csv" else table.write.json(path)
+    for job in (jobs.top_restaurants_by_city, jobs.popular_by_category, jobs.most_active_users, jobs.open_after):
+        expected, got = job(spark, odd), job(spark, str(tmp_path))
+        assert expected.count() > 0 and expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
