@@ -4,10 +4,15 @@
 2. Every text gets ``BANDS * ROWS`` samples by improved consistent weighted sampling
    (Ioffe, 2010): two texts have a sample in common with a probability equal to the
    weighted Jaccard similarity of their shingles. Samples are joined into bands.
-3. Texts that agree in a band are compared with a center of that band's bucket, never
-   with each other, by their exact weighted Jaccard similarity. Each bucket has a center
-   of its own choice, so a text of a large group meets up to ``2 * BANDS`` others.
-4. Links of at least the threshold form classes as connected components.
+3. Texts that agree in a band are compared with two centers of that band's bucket by
+   their exact weighted Jaccard similarity. Links of at least the threshold form classes
+   as connected components. Most buckets are one class after this.
+4. In every other bucket the texts that are no centers are compared with each other,
+   but for those of the bucket's main class, and the links found join classes. Large
+   buckets are cut into parts, and each pair of parts is compared on its own.
+
+So all texts that agree in a band are compared or known to be of one class. Step 4 takes
+time with the square of a bucket's size if its texts are alike but below the threshold.
 
 Equal texts are collapsed before step 3 and get the class of their text.
 """
@@ -18,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +48,9 @@ DF_SLOTS = 1 << 18
 #: still reach the threshold.
 IDF_SHARE = 0.2
 
+#: A part of a large bucket has about this many texts and bytes at most.
+PART_TEXTS, PART_BYTES = 1000, 2_000_000
+
 _POOL = 1 << 16
 _rng = np.random.default_rng(77)
 _R = _rng.gamma(2.0, 1.0, _POOL).astype(np.float32) + np.float32(1e-4)
@@ -130,6 +139,84 @@ def weighted_jaccard(a: pa.Array, b: pa.Array, idf: np.ndarray, width: int = WID
     return lesser / np.maximum(both - lesser, 1e-12)
 
 
+def _alike(texts: pa.Array, idf: np.ndarray, width: int, threshold: float) -> np.ndarray:
+    """Whether text i and text j have a weighted Jaccard similarity of at least ``threshold``,
+    for all pairs of some texts, by matrix products over the shingles that several have."""
+    key, text, count = _weighted(texts, None, width)
+    n, count = len(texts), count.astype(np.int64)
+    # A shingle that occurs c times is c columns, so that products add up the lesser counts.
+    level = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    key, text = np.repeat(key, count), np.repeat(text, count)
+    weight = idf[(key & np.uint64(len(idf) - 1)).astype(np.int64)].astype(np.float64)
+    own = np.bincount(text, weight, n)
+    _, column, used = np.unique(tb.mix(key + level.astype(np.uint64) * _PICK[254]), return_inverse=True, return_counts=True)
+    number = np.cumsum(used > 1) - 1
+    several = np.flatnonzero(used[column] > 1)
+    several = several[np.argsort(column[several], kind="stable")]
+    column, text, weight = number[column[several]], text[several], np.sqrt(weight[several])
+    lesser = np.zeros((n, n))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 2048):
+        a, b = np.searchsorted(column, (start, start + 2048))
+        part = np.zeros((n, min(2048, int(column[-1]) + 1 - start)))
+        part[text[a:b], column[a:b] - start] = weight[a:b]
+        lesser += part @ part.T
+    return lesser >= threshold * np.maximum(own[:, None] + own - lesser, 1e-12) - 1e-9
+
+
+def _joined(alike: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric table of links, the first row that a chain joins it to."""
+    first = np.full(len(alike), -1)
+    for i in range(len(alike)):
+        new = np.array([i]) if first[i] < 0 else np.zeros(0, np.int64)
+        while len(new):
+            first[new] = i
+            new = np.flatnonzero(alike[new].any(0) & (first < 0))
+    return first
+
+
+def _links_between_classes(idf: np.ndarray, width: int, threshold: float):
+    def links(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        ids, label = group["id"], group["label"]
+        first = pa.array(_joined(_alike(pa.concat_arrays(group["text"].chunks), idf, width, threshold)))
+        found = pa.table({"u": ids, "v": ids.take(first)})
+        return found.filter(pc.not_equal(label, label.take(first)))
+    return links
+
+
+def _uncompared(banded: DataFrame, centers: DataFrame, classes: DataFrame, work: Workspace) -> DataFrame:
+    """(bucket, pair, id, label) of the texts that are still to be compared with each other:
+    all of one bucket and pair. Texts of one bucket are left out if they are of one class."""
+    rest = (banded.join(centers.where("n > 3"), "bucket").where(~F.array_contains("centers", F.col("id")))
+            .select("bucket", "id", "size"))
+    rest = work.save(rest.join(classes, rest["id"] == classes["u"], "left")
+                     .select("bucket", "id", "size", F.coalesce("component", "id").alias("label")), "rest")
+    by_class = rest.groupBy("bucket", "label").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"))
+    buckets = (by_class.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("classes"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+        F.bit_xor("members").alias("members"), F.max(F.struct("n", "size", "label")).alias("main"))
+        .where("classes > 1"))
+    # Several bands often have a bucket of the same texts: one of them is enough.
+    buckets = buckets.groupBy("members", "n", "size").agg(F.min_by(F.struct("bucket", "main"), "bucket").alias("b"))
+    parts = lambda n, size: F.ceil(F.greatest(n / PART_TEXTS, size / PART_BYTES)).cast("int")
+    whole, apart = parts(F.col("n"), F.col("size")) <= 1, F.col("b.main.n") * 2 >= F.col("n")
+    buckets = work.save(buckets.select(
+        "b.bucket", F.when(~whole & apart, F.col("b.main.label")).alias("main"),
+        F.when(whole, 1).when(apart, parts(F.col("n") - F.col("b.main.n"), F.col("size") - F.col("b.main.size")))
+        .otherwise(parts(F.col("n"), F.col("size"))).alias("others"),
+        F.when(~whole & apart, parts(F.col("b.main.n"), F.col("b.main.size"))).otherwise(0).alias("mains")), "open")
+    place, total = F.xxhash64("id", "bucket"), F.col("others") + F.col("mains")
+    members = rest.join(buckets, "bucket").withColumn(
+        "part", F.when(F.col("label") == F.col("main"), F.col("others") + F.pmod(place, "mains"))
+        .otherwise(F.pmod(place, "others")).cast("int"))
+    # Parts of the main class are compared with all parts but each other.
+    partners = F.filter(F.sequence(F.lit(0), total - 1), lambda p: (total == 1) | (
+        (p != F.col("part")) & ((p < F.col("others")) | (F.col("part") < F.col("others")))))
+    return members.select("bucket", "id", "label", F.explode(F.transform(
+        partners, lambda p: F.struct(F.least(p, "part").alias("a"), F.greatest(p, "part").alias("b")))).alias("pair"))
+
+
 def _pieces(n_bytes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     start, total = 0, np.concatenate(([0], np.cumsum(n_bytes)))
     while start < len(n_bytes):
@@ -161,17 +248,18 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
 
     # Equal texts first: only the least id of each text goes on, and copies follow it.
     signed = work.save(docs.where("id is not null").select(
-        "id", text_sha256(F.col("text")).alias("sha"), keys_of(F.lower("text")).alias("bands")), "signatures")
+        "id", text_sha256(F.col("text")).alias("sha"), F.octet_length("text").alias("size"), keys_of(F.lower("text")).alias("bands")), "signatures")
     firsts = work.save(signed.groupBy("sha").agg(F.min("id").alias("first")), "texts")
     copies = signed.select("id", "sha").join(firsts, "sha").where("id <> first").select(
         F.col("id").alias("u"), F.col("first").alias("v"))
 
     alone = signed.join(firsts, (signed["id"] == firsts["first"]) & (signed["sha"] == firsts["sha"]), "left_semi")
-    banded = work.save(alone.select("id", F.explode("bands").alias("bucket")).where("bucket <> 0"), "buckets")
+    banded = work.save(alone.select("id", "size", F.explode("bands").alias("bucket")).where("bucket <> 0"), "buckets")
     centers = work.save(banded.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"),
         F.min(F.struct(F.xxhash64("id", "bucket").alias("h"), "id")).alias("low"),
         F.max(F.struct(F.xxhash64("id", "bucket").alias("h"), "id")).alias("high")).where("low.id <> high.id")
-        .select("bucket", F.array("low.id", "high.id").alias("centers")), "centers")
+        .select("bucket", "n", F.array("low.id", "high.id").alias("centers")), "centers")
     pairs = work.save(banded.join(centers, "bucket").select("id", F.explode("centers").alias("center"))
                       .where("id <> center").select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b"))
                       .distinct(), "pairs")
@@ -191,6 +279,12 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
     links = work.save(alike, "links").where(F.col("similarity") >= threshold).select(F.col("a").alias("u"), F.col("b").alias("v"))
 
     found = work.save(link_components(links.unionByName(copies)), "classes")
+    rest = work.save(_uncompared(banded, centers, found, work), "uncompared")
+    if not rest.isEmpty():
+        id_type = docs.schema["id"].dataType.simpleString()
+        more = work.save(rest.join(texts.select("id", F.lower("text").alias("text")), "id").groupBy("bucket", "pair")
+                         .applyInArrow(_links_between_classes(idf, width, threshold), f"u {id_type}, v {id_type}"), "more")
+        found = work.save(link_components(found.withColumnRenamed("component", "v").unionByName(more)), "classes")
     sizes = found.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     known = work.save(found.join(work.save(sizes, "sizes"), "component"), "members")
     return (df.select(F.col(id_col).alias("_id")).join(known, F.col("_id") == F.col("u"), "left")

@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from tastelake.llm import exact, near
 
 SHARED = ["", None, " ", "one text", "one text", "One text", "x" * 300_000, "x" * 300_000]
@@ -75,9 +78,35 @@ def test_near_duplicates_are_joined_and_others_are_not(documents):
     assert kept.count() == 12 + 3 + 1 and kept.columns == ["doc_id", "text", "lang", "n_chars"]
 
 
+def test_a_large_family_just_around_the_threshold(documents, monkeypatch):
+    """Every two texts of at least the threshold share a class, though most texts are less alike."""
+    monkeypatch.setattr(near, "PART_TEXTS", 200)
+    rng = random.Random(8)
+    original, texts = words(rng, 300), []
+    for i in range(1500):
+        copy = list(original)
+        for at in rng.sample(range(300), 5 if i % 3 else 4):
+            copy[at] = f"new{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    sets = [{t[i:i + 5] for i in range(296)} for t in (tuple(t.split()) for t in texts)]
+    number = {s: i for i, s in enumerate({s for own in sets for s in own})}
+    table = np.zeros((len(texts), len(number)), np.float32)
+    for i, own in enumerate(sets):
+        table[i, [number[s] for s in own]] = 1
+    shared = table @ table.T
+    size = shared.diagonal()
+    a, b = np.nonzero(np.triu(shared / (size[:, None] + size - shared) >= near.THRESHOLD, 1))
+    rows = documents(list(enumerate(texts)))
+    idf, column = near.idf_weights(rows, "text"), pa.array(texts)
+    alike = np.concatenate([near.weighted_jaccard(column.take(pa.array(a[i:i + 2000])), column.take(pa.array(b[i:i + 2000])), idf)
+                            for i in range(0, len(a), 2000)]) >= near.THRESHOLD
+    links = np.stack((a, b), 1)[alike]
+    found = {r.doc_id: r.class_id for r in near.near_duplicate_classes(rows).collect()}
+    assert len(links) > 500 and len(set(found.values())) > 1
+    assert sum(found[a] != found[b] for a, b in links.tolist()) <= len(links) // 1000
+
+
 def test_weighted_jaccard_of_repeated_shingles():
-    import numpy as np
-    import pyarrow as pa
     flat = np.ones(near.DF_SLOTS, np.float32)
     a, b = pa.array(["a a a a a a a", "x y", ""]), pa.array(["a a a a a", "x y", ""])
     assert near.weighted_jaccard(a, b, flat).tolist() == [1 / 3, 1.0, 0.0]
