@@ -2,8 +2,8 @@
 
 A worklist starts with the text itself. Each layer is scanned for secrets; every encoded
 piece found in it is decoded and joins the worklist as a layer of its own, until nothing
-new is left. A layer that was seen before is not opened again, so layers that contain
-themselves end. Spans found in a decoded layer are mapped back to the text they came from.
+new is left. A layer that was seen before at the same place of the text is not opened
+again, so layers that contain themselves end. Spans found in a decoded layer are mapped back to the text they came from.
 """
 
 from __future__ import annotations
@@ -123,19 +123,23 @@ def _layers(text: str) -> list[tuple[int, int, str | None, list[int] | None]]:
 def hidden_spans(text: str) -> list[Span]:
     """Spans of the secrets in all decoded layers of a text, in its own positions."""
     found: set[Span] = set()
-    seen = {text}
+    seen: set[tuple[int, int, str]] = set()
+    opened: dict[str, tuple[list[Span], list]] = {}
     work = deque((start, end, content, places) for start, end, content, places in _layers(text))
     while work:
         start, end, content, places = work.popleft()
         if content is None:
             found.add(("packed", start, end))
             continue
-        if content in seen:
+        if (start, end, content) in seen:
             continue
-        seen.add(content)
+        seen.add((start, end, content))
+        if content not in opened:
+            opened[content] = base_spans(content), _layers(content)
+        spans, layers = opened[content]
         place = (lambda a, b, p=places: (p[a], p[b])) if places else (lambda a, b, s=start, e=end: (s, e))
-        found.update((kind, *place(a, b)) for kind, a, b in base_spans(content))
-        for a, b, inner, inner_places in _layers(content):
+        found.update((kind, *place(a, b)) for kind, a, b in spans)
+        for a, b, inner, inner_places in layers:
             outer = place(a, b)
             mapped = [places[i] for i in inner_places] if places and inner_places else None
             work.append((*outer, inner, mapped))

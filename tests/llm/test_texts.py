@@ -66,6 +66,13 @@ def test_secrets_behind_nested_layers():
             assert set(base) <= set(every)
 
 
+def test_an_encoded_secret_at_two_places():
+    for hidden in layers("password=correcthorse9"):
+        text = f"first {hidden} then\n{hidden} end"
+        masked = secret_scan.masked(text)
+        assert masked.count("[SECRET]") == 2 and hidden not in masked, text
+
+
 def test_plain_secrets_and_masks(documents):
     text = 'api_key: "abc123" token=ab AKIA' + "Q" * 16 + " " + "0af9" * 6
     base, every = secret_scan.secret_spans(text)
