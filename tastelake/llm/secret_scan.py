@@ -31,6 +31,7 @@ _LONG_HEX = re.compile(r"[0-9a-f]{24}")
 _URL = re.compile(r"(?:[A-Za-z0-9_.~+-]*%[0-9A-Fa-f]{2})+[A-Za-z0-9_.~+-]*")
 _UNICODE = re.compile(r"(?:[!-\[\]-~]*\\u[0-9A-Fa-f]{4})+[!-\[\]-~]*")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?![^\s\"'])")
 #: A compressed layer beyond this size is not opened, and reported as a span of kind
 #: "packed" instead, so that a decompression bomb can't fill a task's memory.
 MAX_UNPACKED = 64_000_000
@@ -84,6 +85,30 @@ def _base64_layer(token: str) -> tuple[str | None, bool]:
     return (None, True) if inner is None else (_readable(data), False)
 
 
+def _wrapped(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, token) of base64 that is wrapped over several lines of one length. The
+    first line may have another length, as it can stand after a name. A shorter line at the
+    end may belong to the token or not, so there is a token with it and one without."""
+    found, done = [], 0
+    for m in _BASE64.finditer(text):
+        if m.start() < done or m[0][-1] == "=":
+            continue
+        lines, end, width = [m[0]], m.end(), 0
+        while n := _NEXT_LINE.match(text, end):
+            width = width or max(len(n[1]), len(m[0]) if len(n[1]) < len(m[0]) else 0)
+            if len(n[1]) != width or n[1][-1] == "=":
+                if len(n[1]) <= width:
+                    found.append((m.start(), n.end(1), "".join([*lines, n[1]])))
+                break
+            lines.append(n[1])
+            end = n.end(1)
+        if len(lines) > 1:
+            found.append((m.start(), end, "".join(lines)))
+            # Lines after a first one of another length may be a token of their own.
+            done = end if len(m[0]) == width else done
+    return found
+
+
 def _layers(text: str) -> list[tuple[int, int, str | None, list[int] | None]]:
     """(start, end, content, places) of each encoded piece of a text. ``places`` has the
     position in the text of each character of the content and of its end; it is None where
@@ -110,6 +135,10 @@ def _layers(text: str) -> list[tuple[int, int, str | None, list[int] | None]]:
             parts.append(chr(int(run[1], 16)) if run[1] else run[0])
             places.append(m.start() + run.start())
         found.append((m.start(), m.end(), "".join(parts), [*places, m.end()]))
+    for start, end, token in _wrapped(text) if "\n" in text else ():
+        content, too_large = _base64_layer(token)
+        if content is not None or too_large:
+            found.append((start, end, content, None))
     for m in _BASE64.finditer(text):
         # Plain words are lower case but for their first letter; encoded text is not.
         if m[0][1:].islower() and m[0].isalpha():

@@ -73,6 +73,21 @@ def test_an_encoded_secret_at_two_places():
         assert masked.count("[SECRET]") == 2 and hidden not in masked, text
 
 
+def test_secrets_in_wrapped_base64():
+    rng = np.random.default_rng(5)
+    for size in range(40, 260, 7):
+        filler = "".join(chr(c) for c in rng.integers(97, 123, size))
+        plain = f"{filler} password=correcthorse9 {filler[::-1]}".encode()
+        for data in (plain, gzip.compress(plain)):
+            token = base64.b64encode(data).decode()
+            for width, end in ((64, "\n"), (76, "\r\n")):
+                hidden = end.join(token[i:i + width] for i in range(0, len(token), width))
+                for text in (f"Data:\n{hidden}\nend of it", f"data: {hidden}"):
+                    start = text.index(hidden)
+                    spans = secret_scan.secret_spans(text)[1]
+                    assert ("assign", start, start + len(hidden)) in spans, text
+
+
 def test_plain_secrets_and_masks(documents):
     text = 'api_key: "abc123" token=ab AKIA' + "Q" * 16 + " " + "0af9" * 6
     base, every = secret_scan.secret_spans(text)
