@@ -13,6 +13,7 @@ are not decoded, which changes no result.
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_right
 
 import numpy as np
@@ -144,14 +145,17 @@ def _plausible(span: Span, text: str) -> bool:
     return len(_NOT_DIGIT.sub("", piece)) >= _MIN_DIGITS[kind] and (kind != "email" or 0 < piece.find("@") < len(piece) - 3)
 
 
-def fit_tagger(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_texts: int = MAX_FIT_TEXTS) -> CharTagger:
+def fit_tagger(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_texts: int = MAX_FIT_TEXTS,
+               max_windows: int = 40) -> CharTagger:
     """Train a tagger on the patterns' spans in at most ``max_texts`` texts. The windows
-    around them and those with other digits are labelled; all others are never decoded."""
+    around them and those with other digits are labelled; all others are never decoded. Of a
+    text with more than ``max_windows`` windows so many are chosen by hash, from all of it."""
     def windows(column: pa.Array) -> pa.Array:
         out = []
         for text in column.to_pylist():
             base = base_spans(text)
-            out.append([{"text": text[s:s + WINDOW], "tags": _tags(base, s).tolist()} for s in _window_starts(text)[:40]])
+            starts = sorted(_window_starts(text), key=lambda s: (zlib.crc32(f"{s} {text[s:s + WINDOW]}".encode()), s))
+            out.append([{"text": text[s:s + WINDOW], "tags": _tags(base, s).tolist()} for s in sorted(starts[:max_windows])])
         return pa.array(out, pa.list_(pa.struct([("text", pa.string()), ("tags", pa.list_(pa.int64()))])))
 
     useful = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))

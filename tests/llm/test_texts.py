@@ -124,6 +124,14 @@ def test_tagger_learns_labelled_spans(documents):
     assert {"[PHONE]" in (r.text or "") for r in masked} == {True, False}
 
 
+def test_tagger_learns_from_all_of_a_long_text(documents, monkeypatch):
+    seen = []
+    monkeypatch.setattr(CharTagger, "fit", lambda self, x, tags: seen.append(tags))
+    text = (PROSE + "It was day 7. ") * 300 + (PROSE + "Write to user7@mail.example.com. ") * 300
+    personal_data.fit_tagger(documents([(1, text)]))
+    assert len(seen[0]) == 40 and seen[0].any()
+
+
 def test_tagger_gradients():
     model, rng = CharTagger(3, hidden=4), np.random.default_rng(1)
     model.p = {k: v.astype(np.float64) for k, v in model.p.items()}
