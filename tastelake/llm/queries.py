@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastelake.llm import exact, licences, near, packing, pieces, quality, rules, secret_scan, warc
+from tastelake.llm import (exact, importance, infill, licences, maintext, near, packing, pieces, quality, rules, secret_scan,
+                           warc)
 from tastelake.llm import personal_data as pii
 from tastelake.sources.lake import scratch_path
 
@@ -93,3 +94,19 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     all spans."""
     docs = _table(spark, root, "documents")
     return pii.personal_data_report(docs, pii.fit_tagger(docs))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and restored from it: one row of digests each."""
+    return infill.infill_report(_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page: page_id, url, text, n_chars."""
+    return maintext.main_text_report(_table(spark, root, "pages"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents weighted by their likeness to the benchmark's texts, with ranks for the
+    twentieth that is drawn."""
+    return importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
