@@ -68,29 +68,31 @@ _ROW = pa.struct([("n", pa.int64()), ("form", pa.string()), ("prefix_chars", pa.
                   ("output", pa.string())])
 
 
+def _unit_ends(data: np.ndarray) -> np.ndarray:
+    """Where the units of a text end. A unit is a word with the white space before it; white
+    space at the end of the text is one more."""
+    inside = ~tb.SPACE[data]
+    ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
+    return np.append(ends, len(data)) if len(data) else ends
+
+
 def _rearrange(seed: int, rate: int, suffix_first: int):
+    def row(doc_id: object, text: bytes) -> tuple:
+        data = np.frombuffer(text, np.uint8)
+        ends = _unit_ends(data)
+        n, h = len(ends), draws(doc_id, seed)
+        if not text or h[2] % 100 >= rate or any(s in text for s in (PREFIX, SUFFIX, MIDDLE)):
+            return n, "plain", None, None, text
+        a, b = (int(ends[k - 1]) if k else 0 for k in sorted((h[0] % (n + 1), h[1] % (n + 1))))
+        form = "spm" if h[3] % 100 < suffix_first else "psm"
+        chars = lambda part: int(np.count_nonzero((part & 0xC0) != 0x80))
+        return n, form, chars(data[:a]), chars(data[a:b]), bytes(rearranged(text, a, b, form))
+
     def batch(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        rows, ids = [], iter(ids.to_pylist())
-        for part in tb.groups(texts):
-            data, offsets = tb.utf8(part)
-            words = tb.words(data, offsets)
-            chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
-            for i, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
-                text, ends = data[start:end].tobytes(), words.end[words.first[i]:words.first[i + 1]]
-                # A unit is a word with the white space before it; white space at the end is one more.
-                n = len(ends) + bool(text and tb.SPACE[text[-1]])
-                h = draws(next(ids), seed)
-                if not text or h[2] % 100 >= rate or any(s in text for s in (PREFIX, SUFFIX, MIDDLE)):
-                    rows.append((n, "plain", None, None, text))
-                    continue
-                cut = lambda k: 0 if not k else len(text) if k == n else int(ends[k - 1]) - start
-                a, b = sorted((cut(h[0] % (n + 1)), cut(h[1] % (n + 1))))
-                form = "spm" if h[3] % 100 < suffix_first else "psm"
-                rows.append((n, form, int(chars[start + a] - chars[start]), int(chars[start + b] - chars[start + a]),
-                             bytes(rearranged(text, a, b, form))))
+        rows = (row(i.as_py(), t.as_py() or b"") for i, t in zip(ids, texts.cast(pa.binary())))
         columns = list(zip(*rows)) or [()] * len(_ROW)
-        arrays = [pa.array(c, pa.binary() if f.name == "output" else f.type) for c, f in zip(columns, _ROW)]
-        return pa.StructArray.from_arrays([a.cast(f.type) for a, f in zip(arrays, _ROW)], fields=list(_ROW))
+        arrays = [pa.array(c, pa.binary() if f.name == "output" else f.type).cast(f.type) for c, f in zip(columns, _ROW)]
+        return pa.StructArray.from_arrays(arrays, fields=list(_ROW))
     return batch
 
 

@@ -9,11 +9,14 @@ again, so layers that contain themselves end. Spans found in a decoded layer are
 from __future__ import annotations
 
 import base64
-import binascii
+import hashlib
 import re
-import urllib.parse
 import zlib
 from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -28,13 +31,24 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
 _LONG_HEX = re.compile(r"[0-9a-f]{24}")
 
-_URL = re.compile(r"(?:[A-Za-z0-9_.~+-]*%[0-9A-Fa-f]{2})+[A-Za-z0-9_.~+-]*")
-_UNICODE = re.compile(r"(?:[!-\[\]-~]*\\u[0-9A-Fa-f]{4})+[!-\[\]-~]*")
+# An escaped percent sign or backslash may itself be escaped any number of times; such a chain is
+# undone in one step. Escapes are searched for first and their layer is extended to both sides,
+# or the search would start again at every character of a long word.
+_URL_ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+_URL = re.compile(r"(?:%[0-9A-Fa-f]{2}[A-Za-z0-9_.~+-]*)+")
+_URL_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_.~+-"
+_UNICODE_ESCAPE = re.compile(r"\\u(?:005[Cc]u)*([0-9A-Fa-f]{4})")
+_UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}[!-\[\]-~]*)+")
+_UNICODE_LETTERS = "".join(chr(c) for c in range(33, 127) if c != 92)
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _NEXT_LINE = re.compile(r"\r?\n[ \t]*([A-Za-z0-9+/_-]+={0,2})(?![^\s\"'])")
-#: A compressed layer beyond this size is not opened, and reported as a span of kind
-#: "packed" instead, so that a decompression bomb can't fill a task's memory.
-MAX_UNPACKED = 64_000_000
+_PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+#: What is unpacked is read in pieces of so many bytes, so that no layer fills a task's memory.
+#: Each piece starts with the end of the one before, for secrets across a border.
+PIECE, OVERLAP = 16_000_000, 4096
+#: A layer is read as text if no more than this share of it is control characters or broken.
+MAX_UNREADABLE = 0.1
+_CONTROL = bytes({*range(32), 127} - {*b"\t\n\v\f\r"})
 
 
 def base_spans(text: str) -> list[Span]:
@@ -51,38 +65,62 @@ def base_spans(text: str) -> list[Span]:
 
 
 def _readable(data: bytes) -> str | None:
-    """The bytes as text, if they are text: UTF-8 without control characters."""
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
+    """The bytes as text, if most of them are text: UTF-8, or UTF-16 with or without a mark."""
+    if data.count(0) * 3 >= len(data):
+        # Of plain letters in UTF-16 every other byte is 0.
+        text = data.decode("utf-16-be" if data[::2].count(0) > data[1::2].count(0) else "utf-16-le", "replace")
+        return text if text.count("\ufffd") + text.count("\0") <= MAX_UNREADABLE * len(text) else None
+    if len(data) - len(data.translate(None, _CONTROL)) > MAX_UNREADABLE * len(data):
         return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
-
-
-def _unpacked(data: bytes) -> bytes | None:
-    """The content of gzip or zlib data; None if it is neither or too large."""
-    if data[:2] not in (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"):
-        return data
-    try:
-        reader = zlib.decompressobj(47)
-        out = reader.decompress(data, MAX_UNPACKED)
-    except zlib.error:
-        return data
-    return None if reader.unconsumed_tail else out
-
-
-def _base64_layer(token: str) -> tuple[str | None, bool]:
-    """The text in a base64 token, and whether it was too large to unpack."""
+    text = data.decode(errors="replace")
+    return text if text and text.count("\ufffd") <= MAX_UNREADABLE * len(text) else None
+
+
+def _inflated(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The content of one or more gzip or zlib streams that follow each other, in pieces."""
+    reader = None
+    for data in chunks:
+        while data:
+            reader = reader or zlib.decompressobj(47)
+            try:
+                out = reader.decompress(data, PIECE)
+            except zlib.error:
+                yield data  # not compressed after all, or broken from here on
+                return
+            if out:
+                yield out
+            data = reader.unconsumed_tail
+            if reader.eof:
+                data, reader = reader.unused_data, None
+                if data[:2] not in _PACKED:
+                    if data.strip(b"\0"):
+                        yield data
+                    return
+    if reader and (out := reader.flush()):
+        yield out
+
+
+def _unpacked(chunks: Iterator[bytes], seen: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
+    """Data with all nested compression undone. Data that unpacks to itself is read once."""
+    first = next(chunks, b"")
+    whole = chain((first,), chunks)
+    mark = hashlib.sha256(first).digest()
+    if first[:2] not in _PACKED or mark in seen:
+        yield from whole
+    else:
+        yield from _unpacked(_inflated(whole), seen | {mark})
+
+
+def _base64_texts(token: str) -> Iterator[str]:
+    """The text in a base64 token, in pieces; nothing if it holds none."""
     bare = token.rstrip("=").replace("-", "+").replace("_", "/")
     if len(bare) % 4 == 1:
-        return None, False
-    try:
-        data = base64.b64decode(bare + "=" * (-len(bare) % 4), validate=True)
-    except binascii.Error:
-        return None, False
-    while (inner := _unpacked(data)) is not None and inner != data:
-        data = inner
-    return (None, True) if inner is None else (_readable(data), False)
+        return
+    data, before = base64.b64decode(bare + "=" * (-len(bare) % 4)), b""
+    for piece in _unpacked(iter((data,))) if data[:2] in _PACKED else (data,):
+        if text := _readable(before + piece):
+            yield text
+        before = piece[-OVERLAP:]
 
 
 def _wrapped(text: str) -> list[tuple[int, int, str]]:
@@ -109,69 +147,97 @@ def _wrapped(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def _layers(text: str) -> list[tuple[int, int, str | None, list[int] | None]]:
-    """(start, end, content, places) of each encoded piece of a text. ``places`` has the
-    position in the text of each character of the content and of its end; it is None where
-    single characters can't be told apart. content is None for a piece too large to unpack."""
-    found: list[tuple[int, int, str | None, list[int] | None]] = []
-    for m in _URL.finditer(text) if "%" in text else ():
-        parts, places, at = [], [], m.start()
-        for run in re.finditer(r"(?:%[0-9A-Fa-f]{2})+|[^%]+", m[0]):
-            plain = run[0] if run[0][0] != "%" else urllib.parse.unquote(run[0], errors="replace")
-            parts.append(plain)
-            base = m.start() + run.start()
-            if run[0][0] != "%":
-                places += range(base, base + len(plain))
-            else:
-                step = 0
-                for c in plain:
-                    places.append(base + step)
-                    step = min(step + 3 * len(c.encode()), len(run[0]) - 3)
-            at = m.start() + run.end()
-        found.append((m.start(), m.end(), "".join(parts), [*places, at]))
-    for m in _UNICODE.finditer(text) if "\\u" in text else ():
-        parts, places = [], []
-        for run in re.finditer(r"\\u([0-9A-Fa-f]{4})|.", m[0], re.S):
-            parts.append(chr(int(run[1], 16)) if run[1] else run[0])
-            places.append(m.start() + run.start())
-        found.append((m.start(), m.end(), "".join(parts), [*places, m.end()]))
-    for start, end, token in _wrapped(text) if "\n" in text else ():
-        content, too_large = _base64_layer(token)
-        if content is not None or too_large:
-            found.append((start, end, content, None))
-    for m in _BASE64.finditer(text):
-        # Plain words are lower case but for their first letter; encoded text is not.
-        if m[0][1:].islower() and m[0].isalpha():
-            continue
-        content, too_large = _base64_layer(m[0])
-        if content is not None or too_large:
-            found.append((m.start(), m.end(), content, None))
-    return found
+def _runs(text: str, escape: str, pattern: re.Pattern, letters: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of each run of ``letters`` and escapes with at least one escape in it."""
+    done = 0
+    for m in pattern.finditer(text) if escape in text else ():
+        yield done + len(text[done:m.start()].rstrip(letters)), m.end()
+        done = m.end()
+
+
+@dataclass
+class Layer:
+    """An encoded piece of a text. ``contents`` gives its decoded text, in pieces if it is very
+    long. ``places`` has the position in the text of each character of the content and of its
+    end; it is None where single characters can't be told apart."""
+
+    start: int
+    end: int
+    contents: Callable[[], Iterable[str]]
+    places: list[int] | None = None
+
+
+def _unescaped(text: str, start: int, end: int, escape: re.Pattern, decode: Callable[[list[str]], Iterable[tuple[str, int]]]) -> Layer:
+    """The layer of a run. ``decode`` gets the codes of escapes that follow each other, and gives
+    the characters that they stand for, with the number of escapes of each."""
+    parts, places, at = [], [], start
+    escapes: list[re.Match] = []
+
+    def close() -> None:
+        i = 0
+        for character, n in decode([m[1] for m in escapes]):
+            parts.append(character)
+            places.append(escapes[i].start())
+            i += n
+        escapes.clear()
+
+    for m in escape.finditer(text, start, end):
+        if m.start() > at:
+            close()
+            parts.append(text[at:m.start()])
+            places.extend(range(at, m.start()))
+        escapes.append(m)
+        at = m.end()
+    close()
+    parts.append(text[at:end])
+    places.extend(range(at, end + 1))
+    content = "".join(parts)
+    return Layer(start, end, lambda: (content,), places)
+
+
+def _from_utf8(codes: list[str]) -> Iterator[tuple[str, int]]:
+    text = bytes.fromhex("".join(codes)).decode(errors="replace")
+    # A broken sequence is one character for an unknown number of bytes: each then counts as one.
+    exact = "\ufffd" not in text
+    return ((c, len(c.encode()) if exact else 1) for c in (text if exact else bytes.fromhex("".join(codes)).decode("latin-1")))
+
+
+def _from_codes(codes: list[str]) -> Iterator[tuple[str, int]]:
+    return ((chr(int(code, 16)), 1) for code in codes)
+
+
+def _layers(text: str) -> list[Layer]:
+    """All encoded pieces of a text."""
+    found = [_unescaped(text, a, b, _URL_ESCAPE, _from_utf8) for a, b in _runs(text, "%", _URL, _URL_LETTERS)]
+    found += [_unescaped(text, a, b, _UNICODE_ESCAPE, _from_codes) for a, b in _runs(text, "\\u", _UNICODE, _UNICODE_LETTERS)]
+    tokens = _wrapped(text) if "\n" in text else []
+    # Plain words are lower case but for their first letter; encoded text is not.
+    tokens += [(*m.span(), m[0]) for m in _BASE64.finditer(text) if not (m[0][1:].islower() and m[0].isalpha())]
+    return found + [Layer(a, b, partial(_base64_texts, token)) for a, b, token in tokens]
 
 
 def hidden_spans(text: str) -> list[Span]:
     """Spans of the secrets in all decoded layers of a text, in its own positions."""
     found: set[Span] = set()
-    seen: set[tuple[int, int, str]] = set()
-    opened: dict[str, tuple[list[Span], list]] = {}
-    work = deque((start, end, content, places) for start, end, content, places in _layers(text))
+    seen: set[tuple[int, int, bytes]] = set()
+    opened: dict[bytes, tuple[list[Span], list[Layer]]] = {}
+    work = deque(_layers(text))
     while work:
-        start, end, content, places = work.popleft()
-        if content is None:
-            found.add(("packed", start, end))
-            continue
-        if (start, end, content) in seen:
-            continue
-        seen.add((start, end, content))
-        if content not in opened:
-            opened[content] = base_spans(content), _layers(content)
-        spans, layers = opened[content]
-        place = (lambda a, b, p=places: (p[a], p[b])) if places else (lambda a, b, s=start, e=end: (s, e))
-        found.update((kind, *place(a, b)) for kind, a, b in spans)
-        for a, b, inner, inner_places in layers:
-            outer = place(a, b)
-            mapped = [places[i] for i in inner_places] if places and inner_places else None
-            work.append((*outer, inner, mapped))
+        layer = work.popleft()
+        places = layer.places
+        place = (lambda a, b: (places[a], places[b])) if places else (lambda a, b: (layer.start, layer.end))
+        for content in layer.contents():
+            name = hashlib.sha256(content.encode("utf-8", "surrogatepass")).digest()
+            if (layer.start, layer.end, name) in seen:
+                continue
+            seen.add((layer.start, layer.end, name))
+            if name not in opened:
+                opened[name] = base_spans(content), _layers(content)
+            spans, layers = opened[name]
+            found.update((kind, *place(a, b)) for kind, a, b in spans)
+            for inner in layers:
+                mapped = [places[i] for i in inner.places] if places and inner.places else None
+                work.append(Layer(*place(inner.start, inner.end), inner.contents, mapped))
     return sorted(found, key=lambda s: (s[1], s[0], s[2]))
 
 
@@ -180,9 +246,7 @@ def secret_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if not text:
         return [], []
     base = base_spans(text)
-    more = [s for s in hidden_spans(text) if s not in base]
-    order = {k: i for i, k in enumerate((*KINDS, "packed"))}
-    return base, sorted(base + more, key=lambda s: (s[1], order[s[0]], s[2]))
+    return base, sorted({*base, *hidden_spans(text)}, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 _REPORT = pa.struct([("n_assign", pa.int64()), ("n_access", pa.int64()), ("n_hex", pa.int64()),

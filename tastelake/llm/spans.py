@@ -4,6 +4,7 @@ code points, the end is exclusive."""
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterable
 
 Span = tuple[str, int, int]
@@ -19,5 +20,14 @@ def digest(spans: Iterable[Span]) -> str:
 
 def free_of(spans: Iterable[Span], taken: Iterable[Span]) -> list[Span]:
     """The spans that overlap none of ``taken``."""
-    taken = list(taken)
-    return [s for s in spans if all(s[2] <= t[1] or s[1] >= t[2] for t in taken)]
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(taken, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    # Only the last taken stretch that starts before a span's end can reach into it.
+    before = lambda s: bisect_left(starts, s[2]) - 1
+    return [s for s in spans if (i := before(s)) < 0 or ends[i] <= s[1]]

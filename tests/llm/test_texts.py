@@ -4,6 +4,7 @@ passwords in these tests are made up."""
 import base64
 import gzip
 import re
+import time
 import urllib.parse
 
 import numpy as np
@@ -88,6 +89,41 @@ def test_secrets_in_wrapped_base64():
                     assert ("assign", start, start + len(hidden)) in spans, text
 
 
+def test_layers_in_other_encodings():
+    plain = "name\u00a0x\x0cpassword=correcthorse9\x07 end"
+    joined = gzip.compress(b"nothing in the first part") + gzip.compress(plain.encode())
+    for data in (plain.encode(), plain.encode("utf-16"), plain.encode("utf-16-be"), plain.encode("latin-1"), joined,
+                 gzip.compress(joined), gzip.compress(plain.encode("utf-16-le"))):
+        token = base64.b64encode(data).decode()
+        assert ("assign", 6, 6 + len(token)) in secret_scan.secret_spans(f"data: {token} end")[1]
+
+
+def test_a_very_large_layer_is_searched_to_its_end():
+    data = gzip.compress(b"many words " * 8_000_000 + b"password=correcthorse9")
+    token = base64.b64encode(data).decode()
+    assert ("assign", 0, len(token)) in secret_scan.secret_spans(token)[1]
+
+
+def test_time_is_linear_in_the_length_of_a_run():
+    for text in ("a" * 1_000_000 + "%41 \\u0041" + "a" * 1_000_000, "%" + "25" * 200_000 + "41", "\\" + "u005c" * 100_000 + "u0041",
+                 "%41" * 100_000, "a%" * 200_000, "\\u00" * 100_000, "A" * 1_000_000):
+        start = time.process_time()
+        secret_scan.secret_spans(text)
+        assert time.process_time() - start < 4, text[:20]
+
+
+def test_base_secrets_agree_with_plain_expressions():
+    kinds = {"assign": re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
+             "access": re.compile("AKIA[A-Z0-9]+"), "hex": re.compile("[0-9a-f]+")}
+    least = {"assign": lambda m: len(m[2]) >= 6, "access": lambda m: len(m[0]) >= 20, "hex": lambda m: len(m[0]) >= 24}
+    rng = np.random.default_rng(8)
+    parts = ["password", "Token", "api_key", "AKIA", "Q7" * 8, "0af9" * 6, "=", ": ", "'", "abc123", "é", " ", "\n", "secret"]
+    for _ in range(3000):
+        text = "".join(rng.choice(parts, rng.integers(1, 9)))
+        expected = [(k, *m.span()) for k, p in kinds.items() for m in p.finditer(text) if least[k](m)]
+        assert secret_scan.base_spans(text) == sorted(expected, key=lambda s: (s[1], list(kinds).index(s[0])))
+
+
 def test_plain_secrets_and_masks(documents):
     text = 'api_key: "abc123" token=ab AKIA' + "Q" * 16 + " " + "0af9" * 6
     base, every = secret_scan.secret_spans(text)
