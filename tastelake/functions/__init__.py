@@ -7,11 +7,12 @@ from tastelake.functions.lists import (
 from tastelake.functions.times import (
     TIMESTAMP_PATTERN, iso_weekday, leading_date, parse_timestamp, weekday_abbrev,
 )
+from tastelake.functions.numbers import parse_number
 from tastelake.functions.text import char_count, word_list
 from tastelake.functions.hours import hours_entries, minute_of
 
 __all__ = [
     "category_slots", "normalize_categories", "split_list", "strip_ws", "trimmed_pieces",
     "TIMESTAMP_PATTERN", "iso_weekday", "leading_date", "parse_timestamp", "weekday_abbrev",
-    "char_count", "word_list", "hours_entries", "minute_of",
+    "char_count", "parse_number", "word_list", "hours_entries", "minute_of",
 ]

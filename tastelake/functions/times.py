@@ -8,8 +8,9 @@ null instead of failing the job, and the session time zone never shifts a value.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+# \z is the very end of the text; $ would also match before a last line feed.
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_timestamp(col: Column) -> Column:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastelake.functions import parse_number
 from tastelake.operators.ranking import global_top_k, group_top_k
 from tastelake.operators.tables import explode_categories
 from tastelake.schemas import BUSINESS_COLUMNS
 
 
 def _as_number(c: str):
-    """The text as a finite number; null for NaN and infinity, which would rank first."""
-    number = F.col(c).try_cast("double")
-    return F.when(F.abs(number) < float("inf"), number)
+    """The text as a finite number; null for anything else, as NaN would rank first."""
+    return parse_number(F.col(c))
 
 
 def _as_whole(c: str):
@@ -78,12 +78,16 @@ def top_restaurants_by_city(restaurants: DataFrame, k: int = 10) -> DataFrame:
             .select("state", "city", "rank", "b_id", "name", "star", "review_count"))
 
 
+def visit_counts(checkin: DataFrame) -> DataFrame:
+    """(business_id, visits): the listed check-ins of each business."""
+    return checkin.groupBy("business_id").agg(F.coalesce(F.sum("checkin_count"), F.lit(0)).cast("bigint").alias("visits"))
+
+
 def most_visited_by_area(business: DataFrame, checkin: DataFrame, area: str = "postal_code",
                          k: int = 1) -> DataFrame:
     """The ``k`` most checked-in businesses of each area (postal code by default).
     Visits are summed per business before the join, so the join sees one row per id."""
-    visits = (checkin.groupBy("business_id")
-              .agg(F.coalesce(F.sum("checkin_count"), F.lit(0)).cast("bigint").alias("visits")))
+    visits = visit_counts(checkin)
     candidates = business.where(F.col(area).isNotNull()).select(area, "b_id", "name").distinct()
     rows = (candidates.join(visits, candidates["b_id"] == visits["business_id"], "left")
             .select(area, "b_id", "name", F.coalesce("visits", F.lit(0)).cast("bigint").alias("visits")))

@@ -10,6 +10,7 @@ from tastelake.operators import business as biz
 from tastelake.operators import hours, tables, text
 from tastelake.operators import users as us
 from tastelake.operators.ranking import global_top_k
+from tastelake.plans import jobs
 from tastelake.plans.inputs import DELIVERED_FORMATS, Inputs
 from tastelake.plans.lake import write_lake
 from tastelake.sources.lake import materialize, scratch_path
@@ -23,7 +24,7 @@ WITH elite AS (
 rated AS (
   SELECT user_id, stars, year(try_cast(date AS timestamp_ntz)) AS year
   FROM review
-  WHERE date RLIKE r'^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$' AND try_cast(date AS timestamp_ntz) IS NOT NULL)
+  WHERE date RLIKE r'^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z' AND try_cast(date AS timestamp_ntz) IS NOT NULL)
 SELECT year,
        coalesce(contains(years, concat(',', lpad(year, 4, '0'), ',')) OR (year = 2020 AND contains(years, ',20,20,')), false) AS is_elite,
        count(*) AS n_reviews, count(DISTINCT user_id) AS n_users, avg(stars) AS mean_stars
@@ -46,6 +47,53 @@ def lake_sql_question(spark: SparkSession, root: str, query: str = ELITE_YEAR_RA
     return lake_sql(spark, lake_root, query)
 
 
+#: Questions whose answers have one common form: the columns that hold area, item and value.
+QUESTIONS = {
+    "rating_distribution": (None, "star", "n_businesses"),
+    "open_closed_counts": (None, "is_open", "n_businesses"),
+    "positive_reviews_by_name": (None, "name", "n_reviews"),
+    "popular_by_category": ("category", "b_id", "n_reviews"),
+    "category_rating_by_month": ("category", "month", "n_reviews"),
+    "checkin_activity_by_month": ("month", "business_id", "n_checkins"),
+    "elite_year_stats": (None, "year", "n_elite"),
+    "weekly_open_hours": (None, "b_id", "open_minutes"),
+}
+#: Jobs that need what the lake doesn't keep.
+NOT_IN_LAKE = {
+    "attribute_ratings": "attributes of businesses", "orphan_reviews": "reviews of unknown businesses",
+    "source_audit": "the listing of landed files", "delivery_drift_report": "deliveries", "business_sentiment": "the sentiment lexicon",
+    "sentiment_vs_stars": "the sentiment lexicon", "learned_sentiment_words": "the sentiment lexicon",
+}
+
+
+def ask_lake(spark: SparkSession, lake_root: str, question: str) -> DataFrame:
+    """The answer of a job, by its name, from the written lake under ``lake_root`` alone."""
+    job = getattr(jobs, question, None)
+    if question in NOT_IN_LAKE or job is None or question.startswith("_"):
+        raise ValueError(f"the lake can't answer {question!r}: {NOT_IN_LAKE.get(question, 'there is no such question')}")
+    return job(spark, lake_root)
+
+
+def lake_answers_by_name(spark: SparkSession, lake_root: str, questions: list[str] | None = None) -> DataFrame:
+    """The answers to several of ``QUESTIONS`` (default: all) from the written lake, in one table:
+    question, area, item, value."""
+    together = None
+    for question in questions or list(QUESTIONS):
+        area, item, value = QUESTIONS[question]
+        answer = ask_lake(spark, lake_root, question).select(
+            F.lit(question).alias("question"), (F.col(area) if area else F.lit(None)).cast("string").alias("area"),
+            F.col(item).cast("string").alias("item"), F.col(value).cast("double").alias("value"))
+        together = answer if together is None else together.unionByName(answer)
+    return together
+
+
+def lake_questions_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Write the lake and answer eight questions from it by their names."""
+    lake_root = scratch_path(spark, "lake")
+    write_lake(Inputs(spark, root), lake_root)
+    return lake_answers_by_name(spark, lake_root)
+
+
 def city_guide(spark: SparkSession, root: str, city: str = "Port Averly", k: int = 10) -> DataFrame:
     """The best restaurants of one city, with their visits, sentiment and whether they open late.
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tastelake.operators import business as biz
 from tastelake.operators import checkins as ck
-from tastelake.operators import geo, models, profiles, quality, sessions, social, tables
+from tastelake.operators import (
+    geo, journeys, lexicon, models, moments, profiles, quality, seasons, sessions, social, tables,
+)
 from tastelake.operators import graph as gr
 from tastelake.operators import hours as hr
 from tastelake.operators import reviews as rv
@@ -275,6 +277,17 @@ def tips_vs_reviews(spark: SparkSession, root: str) -> DataFrame:
     return us.tips_vs_reviews(i.raw("tips"), i.raw("reviews"))
 
 
+def tip_time_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Every tip with the rating that its business had when the tip was written."""
+    i = Inputs(spark, root)
+    return moments.tip_time_ratings(i.raw("tips"), i.raw("reviews"))
+
+
+def category_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Categories that at least one in twenty users visited one after another."""
+    return journeys.category_journeys(latest_ratings(spark, root), tables.explode_categories(Inputs(spark, root).business()))
+
+
 def new_vs_returning_reviewers(spark: SparkSession, root: str) -> DataFrame:
     """Per month: active reviewers, first-time ones and returning ones."""
     return us.new_vs_returning_reviewers(Inputs(spark, root).raw("reviews"))
@@ -311,6 +324,13 @@ def sentiment_vs_stars(spark: SparkSession, root: str) -> DataFrame:
     return tx.sentiment_vs_stars(i.raw("reviews"), i.raw("sentiment_words"))
 
 
+def learned_sentiment_words(spark: SparkSession, root: str) -> DataFrame:
+    """A sentiment lexicon learned from the stars of reviews, beside the given one. Reviews whose
+    id ends in A to H are held out."""
+    learned_from = latest_reviews(spark, root).where(~F.col("review_id").rlike(models.HELD_OUT_SUFFIX))
+    return lexicon.learned_words(learned_from, Inputs(spark, root).raw("sentiment_words"))
+
+
 def top_words_by_stars(spark: SparkSession, root: str) -> DataFrame:
     """The twenty most frequent words of each star rating."""
     return tx.top_words_by_stars(Inputs(spark, root).raw("reviews"), 20)
@@ -390,6 +410,18 @@ def checkin_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
     return ck.checkin_activity(tables.explode_checkins(Inputs(spark, root).raw("checkins")), "month")
 
 
+def seasonal_checkins(spark: SparkSession, root: str) -> DataFrame:
+    """How check-ins of each month of the year depart from the mean month, per category."""
+    i = Inputs(spark, root)
+    return seasons.seasonal_checkins(tables.explode_checkins(i.raw("checkins")), tables.explode_categories(i.business()))
+
+
+def unusual_checkin_days(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's daily check-ins as trend, weekday, season and rest, with unusual days marked."""
+    i = Inputs(spark, root)
+    return seasons.unusual_days(tables.explode_checkins(i.raw("checkins")), profiles.clean_businesses(i.raw("businesses")))
+
+
 # Graph and places ------------------------------------------------------------------
 
 def friend_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -433,6 +465,13 @@ def nearby_restaurants(spark: SparkSession, root: str) -> DataFrame:
     return geo.pairs_within(geo.positions(rest), 100.0)
 
 
+def local_competition(spark: SparkSession, root: str) -> DataFrame:
+    """Each open business against nearby rivals of its kind, in rating and in visits."""
+    i = Inputs(spark, root)
+    return geo.local_competition(profiles.clean_businesses(i.raw("businesses")), tables.explode_categories(i.business()),
+                                 biz.visit_counts(i.checkin()))
+
+
 def neighborhood_clusters(spark: SparkSession, root: str) -> DataFrame:
     """k-means neighbourhoods (k = 200) of business positions."""
     return geo.kmeans_neighbourhoods(geo.positions(Inputs(spark, root).raw("businesses"), "business_id"), 200)

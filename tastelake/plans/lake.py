@@ -204,6 +204,23 @@ def reload_review_partitions_job(spark: SparkSession, root: str) -> DataFrame:
     return read_partitioned_review(spark, path)
 
 
+# Clustered review table ---------------------------------------------------------------
+
+def clustered_review_write(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the review lake table with its calendar day, clustered by business and day, and
+    return the ranges of both in every file."""
+    review = Inputs(spark, root).review().withColumn("review_day", F.to_date(parse_timestamp(F.col("date"))))
+    lk.write_clustered(lk.materialize(review, "reviews-with-day"), path, ["business_id", "review_day"])
+    return (spark.read.parquet(path).groupBy(F.col("_metadata.file_name").alias("file"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.min("business_id").alias("first_business"), F.max("business_id").alias("last_business"),
+                 F.min("review_day").alias("first_day"), F.max("review_day").alias("last_day")))
+
+
+def clustered_review_write_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the review table so that a filter on business or day skips most files; return each file's ranges."""
+    return clustered_review_write(spark, root, lk.scratch_path(spark, "review-clustered"))
+
+
 # Review merge -----------------------------------------------------------------------
 
 ID_BUCKETS = 64

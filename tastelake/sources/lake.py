@@ -7,9 +7,11 @@ uniquely named sub-folder.
 
 from __future__ import annotations
 
+import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -61,7 +63,6 @@ def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
     """Range-partition rows by the partition columns plus a row hash, so each task
     writes files for one or two partition values and a large value (a busy year) is
     spread over many tasks instead of one."""
-    from pyspark.sql import functions as F
     return df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in partition_by],
                                  F.xxhash64(*df.columns).alias("_h"))
 
@@ -81,6 +82,46 @@ def reload_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None
      .partitionBy(*partition_by).parquet(path))
 
 
+#: Rows of which the borders of clustering ranges are taken, and rows of one file.
+BORDER_ROWS, FILE_ROWS = 20_000, 2_000_000
+MIN_FILES = 64
+
+
+def _range_number(column: str, rows: list, bits: int) -> Column:
+    """The number, below 2**bits, of the range that a value lies in. The ranges hold about as many
+    of ``rows`` each; a null is in the first one."""
+    values = sorted(r[column] for r in rows if r[column] is not None)
+    borders = sorted({values[len(values) * i // 2**bits] for i in range(1, 2**bits)}) if values else []
+    if not borders:
+        return F.lit(0)
+    return F.coalesce(F.size(F.filter(F.array(*[F.lit(b) for b in borders]), lambda b: b <= F.col(column))), F.lit(0))
+
+
+def write_clustered(df: DataFrame, path: str, columns: list[str], file_rows: int = FILE_ROWS, min_files: int = MIN_FILES) -> int:
+    """Write ``df`` so that each file holds a small range of every one of ``columns``, and return
+    the number of rows. Parquet stores these ranges, so a filter on any of the columns skips
+    most files.
+
+    Values are numbered by ranges with equal shares of the rows, from a bounded sample; the
+    bits of these numbers take turns in a Z-order curve, and files are cut along it. Rows with
+    equal values are dealt to several files if they are very many."""
+    n_rows = df.count()
+    n_files = max(min_files, -(-n_rows // file_rows))
+    bits = max(1, math.ceil(math.log2(n_files) / len(columns)))
+    share = min(1.0, 2 * BORDER_ROWS / max(n_rows, 1))
+    rows = df.select(*columns).sample(share, seed=7).limit(4 * BORDER_ROWS).collect()
+    numbers = [_range_number(c, rows, bits) for c in columns]
+    curve = F.lit(0)
+    for bit in range(bits):
+        for i, number in enumerate(numbers):
+            curve = curve + F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1)), bit * len(columns) + i)
+    spread = F.xxhash64(*df.columns)
+    placed = df.withColumns({"_curve": curve, "_spread": spread})
+    (placed.repartitionByRange(n_files, "_curve", *columns, "_spread").sortWithinPartitions(*columns)
+     .drop("_curve", "_spread").write.mode("overwrite").parquet(path))
+    return n_rows
+
+
 class Workspace:
     """Tables that one run of a job writes under the checkpoint folder and reads again.
 

@@ -46,12 +46,18 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).json(path)
 
 
+#: Session setting: false says that no field of the CSV inputs holds a line break. Spark can
+#: then read a large file in many tasks; otherwise each file is one task.
+MULTI_LINE_CSV = "spark.tastelake.csv.multiLine"
+
+
 def read_raw(spark: SparkSession, path: str, schema: T.StructType,
              fmt: str | None = None) -> DataFrame:
-    """Read one raw input in Parquet, CSV or JSON form with a declared schema."""
+    """Read one raw input in Parquet, CSV or JSON form with a declared schema. How CSV is
+    read follows the session's ``MULTI_LINE_CSV``."""
     fmt = fmt or _format_of(path)
     if fmt == "csv":
-        return read_csv_by_header(spark, path, schema)
+        return read_csv_by_header(spark, path, schema, spark.conf.get(MULTI_LINE_CSV, "true").lower() != "false")
     if fmt == "json":
         return read_json_lines(spark, path, schema)
     df = spark.read.parquet(path)
