@@ -4,6 +4,7 @@ passwords in these tests are made up."""
 import base64
 import gzip
 import re
+import textwrap
 import time
 import urllib.parse
 
@@ -45,10 +46,47 @@ def test_line_rules(documents):
 
 
 def test_licence_notices(documents):
+    bsd = next(t for _, t in licences.TEMPLATES if t.startswith("Redistribution and use"))
+    isc = next(t for _, t in licences.TEMPLATES if t.startswith("Permission to use"))
+    mit = next(t for _, t in licences.TEMPLATES if t.startswith("Permission is hereby"))
+    wrap = lambda text: "\n# ".join(textwrap.wrap(text, 70))
     rows = [(1, "Some text.\nReleased under the MIT License.\nmore"), (2, "licensed under the apache license version 2.0!"),
-            (3, "This license is not the one you wanted to read about"), (4, None), (5, ""), (6, "License " * 10_000)]
-    found = {(r.doc_id, r.line, r.licence, round(r.similarity, 2)) for r in licences.licence_notices(documents(rows)).collect()}
-    assert found == {(1, 1, "MIT", 1.0), (2, 0, "Apache-2.0", 1.0)}
+            (3, "This license is not the one you wanted to read about"), (4, None), (5, ""), (6, "License " * 10_000),
+            (7, "This project is released under the MIT License."), (8, f"{STORY} Licensed under CC BY-SA 4.0. {STORY}"),
+            (9, f"{STORY}\n# {wrap(bsd)}\n{STORY}"), (10, wrap(isc)), (11, f"Copyright 2020 A. Writer\n\n{wrap(mit)}, and more"),
+            (12, "Released under the MIT License. " * 300), (13, mit[:200])]
+    found = {}
+    for r in licences.licence_notices(documents(rows)).collect():
+        found.setdefault(r.doc_id, []).append((r.start, r.licence, round(r.similarity, 2)))
+    assert found.pop(12) and found == {
+        1: [(2, "MIT", 1.0)], 2: [(0, "Apache-2.0", 1.0)], 7: [(3, "MIT", 1.0)], 8: [(len(STORY.split()), "CC-BY-SA-4.0", 1.0)],
+        9: [(len(STORY.split()), "BSD-3-Clause", 1.0)], 10: [(0, "ISC", 1.0)], 11: [(4, "MIT", 1.0)]}
+    assert licences.licence_notices(documents(rows).limit(0)).count() == 0
+
+
+def test_licence_notices_against_brute_force(documents):
+    """Every passage of a template's length that is similar enough lies at a place that is found."""
+    rng = np.random.default_rng(3)
+    templates = licences.TEMPLATES[:2] + licences.TEMPLATES[7:12] + licences.TEMPLATES[20:23]
+    pairs = lambda words: set(zip(words, words[1:]))
+    rows, expected = [], {}
+    for i in range(120):
+        words = licences._template_words(templates[rng.integers(len(templates))][1])
+        for _ in range(rng.integers(0, 4)):
+            words[rng.integers(len(words))] = rng.choice(["the", "license", "odd", "under", "mit"])
+        text = ["some", "words", "before"][:rng.integers(4)] + words + ["and", "after"][:rng.integers(3)]
+        rows.append((i, " ".join(text)))
+        for licence, template in templates:
+            own = licences._template_words(template)
+            for start in range(len(text) - len(own) + 1):
+                a, b = pairs(own), pairs(text[start:start + len(own)])
+                if 2 * len(a & b) / (len(a) + len(b)) >= licences.MIN_SIMILARITY:
+                    expected.setdefault(i, set()).add(licence)
+    found = {}
+    for r in licences.licence_notices(documents(rows), templates=templates).collect():
+        found.setdefault(r.doc_id, set()).add(r.licence)
+    assert set(expected) == set(found) and len(found) > 60
+    assert all(found[i] <= expected[i] for i in found)
 
 
 def layers(text):
