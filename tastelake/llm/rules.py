@@ -49,8 +49,30 @@ _SYMBOL = _set("#*$%&|<>")
 _SEPARATOR = _set("|/>-*+~")
 _UPPER = _set("ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 _LOWER = _set("abcdefghijklmnopqrstuvwxyz")
-#: Last bytes of a closed line; the last three end the typographic quotes and the ellipsis.
-_CLOSING = _set(".!?:;\"')") | _set("”…»")
+#: Last characters of a closed line, in Latin, Greek, Arabic, Indic, East Asian, Armenian, Ethiopic,
+#: Khmer and Burmese scripts.
+_CLOSING = np.array(sorted(map(ord, ".!?:;\"')”’…»“؟؛۔।॥。．！？：；」』）：՜։።៕။")))
+#: Scripts without a sign at the end of a sentence: Thai, Lao and Tibetan.
+_UNSIGNED = (0x0E00, 0x0FFF)
+
+
+def _last_characters(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The code points of the characters that end at the bytes ``last``."""
+    code, shift, open_ = np.zeros(len(last), np.int64), 0, np.ones(len(last), bool)
+    for back in range(4):
+        byte = data[np.maximum(last - back, 0)].astype(np.int64)
+        inner = open_ & ((byte & 0xC0) == 0x80)
+        lead = open_ & ~inner
+        code[inner] |= (byte[inner] & 0x3F) << shift
+        # A leading byte has as many bits for the character as the bytes after it leave.
+        code[lead] |= (byte[lead] & (0x7F if not back else 0x3F >> back)) << shift
+        open_, shift = inner, shift + 6
+    return code
+
+
+def _is_closed(data: np.ndarray, last: np.ndarray) -> np.ndarray:
+    code = _last_characters(data, last)
+    return np.isin(code, _CLOSING) | ((code >= _UNSIGNED[0]) & (code <= _UNSIGNED[1]))
 
 
 def _repeats(keys: np.ndarray) -> np.ndarray:
@@ -84,7 +106,7 @@ def line_verdicts(texts: pa.Array) -> tuple[dict[str, np.ndarray], tb.Lines, np.
     again[worded] = _repeats(_by_text(lines.hash[worded], lines.text[worded]))
     last = np.zeros(len(lines.start), np.int64)
     last[line_of] = w.end - 1  # the last word of a line is written last
-    closed = _CLOSING[data[last]] if len(data) else np.zeros(0, bool)
+    closed = _is_closed(data, last) if len(data) else np.zeros(0, bool)
     separators = per_line(line_of[(w.end - w.start == 1) & _SEPARATOR[data[w.start]]])
     distinct = per_line(line_of[~_repeats(_by_text(w.hash, line_of))])
     upper, lower = within(_UPPER), within(_LOWER)

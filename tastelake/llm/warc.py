@@ -26,7 +26,9 @@ from tastelake.sources.lake import Workspace
 
 #: Payloads of fewer bytes are stored with every page that has them.
 MIN_REVISIT_BYTES = 0
-RECORDS_PER_ARCHIVE = 2000
+#: An archive is read as one value. So it has at most this many records, and fewer if the largest
+#: of them would together take more than ``ARCHIVE_BYTES``.
+RECORDS_PER_ARCHIVE, ARCHIVE_BYTES = 2000, 1 << 30
 
 _END = "\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
@@ -78,11 +80,13 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", uri_col
         .withColumns({"digest": base32_sha1(F.col("payload")), "bytes": F.octet_length("payload").cast("bigint")})
     # Written first, so that Spark can split the join where very many pages are equal.
     first = Workspace(pages.sparkSession, "warc").save(plan_revisits(rows.select("id", "digest", "bytes"), min_bytes), "first")
+    largest = rows.agg(F.max("bytes")).first()[0] or 1
+    per_archive = max(1, min(RECORDS_PER_ARCHIVE, ARCHIVE_BYTES // max(largest, 1)))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     (rows.join(first, "digest", "left")
      .withColumn("refers_to", F.when((F.col("bytes") >= min_bytes) & ~F.col("id").eqNullSafe(F.col("first")), F.col("first")))
      .select(_record(date).alias("value"))
-     .write.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
+     .write.option("lineSep", _END * 2).option("compression", "gzip").option("maxRecordsPerFile", per_archive)
      .text(path))
 
 
@@ -139,8 +143,11 @@ def resolve_revisits(found: DataFrame) -> DataFrame:
     taken from the response that it names."""
     work = Workspace(found.sparkSession, "revisits")
     found = work.save(found, "records")
-    originals = work.save(found.where("record_type = 'response'").dropDuplicates(["id"]).select(
-        F.col("id").alias("_id"), F.col("payload_bytes").alias("_bytes"), F.col("payload").alias("_payload")), "responses")
-    revisits = (found.where("record_type = 'revisit'").join(originals, F.col("refers_to") == F.col("_id"), "left")
+    # Pages may share an id, so the digest tells which of them is meant.
+    originals = work.save(found.where("record_type = 'response'").dropDuplicates(["id", "payload_digest"]).select(
+        F.col("id").alias("_id"), F.col("payload_digest").alias("_digest"), F.col("payload_bytes").alias("_bytes"),
+        F.col("payload").alias("_payload")), "responses")
+    named = (F.col("refers_to") == F.col("_id")) & (F.col("payload_digest") == F.col("_digest"))
+    revisits = (found.where("record_type = 'revisit'").join(originals, named, "left")
                 .withColumns({"payload_bytes": F.col("_bytes"), "payload": F.col("_payload")}).select(*found.columns))
     return found.where("record_type <> 'revisit'").unionByName(revisits)

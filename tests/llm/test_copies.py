@@ -2,8 +2,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tastelake.llm import exact, near
+from tastelake.sources.lake import Workspace
 
 SHARED = ["", None, " ", "one text", "one text", "One text", "x" * 300_000, "x" * 300_000]
 
@@ -25,12 +27,28 @@ def test_copy_report_agrees_with_grouping_in_python(documents):
             assert (found[i].keep_id, found[i].group_size, found[i].kept) == (max(ids), len(ids), i == max(ids))
 
 
-def test_a_full_filter_changes_no_result(documents, monkeypatch):
-    rows = documents([(i, f"text {i % 40}") for i in range(100)]).selectExpr("doc_id", "sha2(text, 256) sha")
-    filled = exact.repeated_slots(rows, "sha", 64)
-    assert filled.count() == 1
-    marked = exact.maybe_repeated(rows, "sha", filled, "maybe", 64)
-    assert marked.where("maybe").count() == 100
+@pytest.fixture
+def hashes(documents):
+    """30,000 single texts and 2,000 that stand twice."""
+    return documents([(i, f"text {i % 32_000}") for i in range(34_000)]).selectExpr("doc_id", "sha2(text, 256) sha")
+
+
+def test_the_filter_holds_all_repeated_hashes_and_few_others(spark, hashes):
+    marked = exact.maybe_repeated(hashes, "sha", *exact.repeated_filter(hashes, "sha", Workspace(spark, "filter")), "maybe")
+    found = {r.doc_id for r in marked.where("maybe").collect()}
+    repeated = {*range(2000), *range(32_000, 34_000)}
+    assert repeated <= found and len(found - repeated) < 1000
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan  # looking rows up moves none of them
+
+
+def test_a_full_filter_changes_no_result(spark, hashes, monkeypatch):
+    monkeypatch.setattr(exact, "MAX_BLOCKS", 1)
+    monkeypatch.setattr(exact, "WORDS", 1)
+    marked = exact.maybe_repeated(hashes, "sha", *exact.repeated_filter(hashes, "sha", Workspace(spark, "filter")), "maybe")
+    assert marked.where("maybe").count() == 34_000
+    report = exact.copy_report(hashes, "doc_id", "sha")
+    assert report.where("kept").count() == 32_000 and report.where("group_size = 2").count() == 4000
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):

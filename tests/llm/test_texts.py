@@ -45,6 +45,14 @@ def test_line_rules(documents):
     assert cleaned[1] == STORY and "cookies" not in cleaned[6] and cleaned[2] == ""
 
 
+def test_lines_of_all_scripts_can_be_closed(documents):
+    closed = ["नदी बारिश के बाद ऊँची थी।", "雨后河水很高。", "كان النهر عاليا بعد المطر؟", "แม่น้ำสูงหลังฝนตก", "Река была высокой.", "«Ja»", "Ends here 😀!"]
+    cut = ["Fin du menu û", "to næ", "नदी बारिश", "雨后河水", "Home", "word 😀"]
+    verdicts = rules.rule_report(documents(list(enumerate(closed + cut)))).collect()
+    lost = {r.doc_id: r.n_lost_words for r in verdicts}
+    assert [bool(lost[i]) for i in range(len(closed + cut))] == [False] * len(closed) + [True] * len(cut)
+
+
 def test_licence_notices(documents):
     bsd = next(t for _, t in licences.TEMPLATES if t.startswith("Redistribution and use"))
     isc = next(t for _, t in licences.TEMPLATES if t.startswith("Permission to use"))
