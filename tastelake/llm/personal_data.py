@@ -1,19 +1,22 @@
 """Personal data in texts: exact patterns, and a trained tagger for what they miss.
 
-The patterns find e-mail addresses, IP addresses, card and phone numbers. Their spans in a
-bounded sample of texts are the labels on which a character tagger (``tagger``) is trained.
-It then reads overlapping windows of every text; the spans decoded in all windows of a text
-are reconciled at once, as the non-overlapping set with the greatest total length, and add
-to those of the patterns.
-
-All four kinds contain a digit or an at sign. Windows without either can hold no span and
-are not decoded, which changes no result.
+The patterns find e-mail addresses, IP addresses, card and phone numbers in their usual form.
+People also write "jane (at) example dot org" or leave out the plus sign of a phone number. A
+character tagger (``tagger``) learns such spellings: personal data of all kinds is written in many
+ways into windows of the corpus's own texts, beside hexadecimal strings, dates, prices and
+numbers of other things, and the places are the labels (see ``spellings``).
+
+The tagger reads overlapping windows of every text. Spans decoded in all windows of a text are
+reconciled at once, as the non-overlapping set with the greatest total length. Those that pass the
+checks of their kind add to the spans of the patterns.
+
+All spans contain a digit, an at sign or a word for it. Windows without any of these are not
+decoded, which changes no result.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from bisect import bisect_right
 
 import numpy as np
@@ -27,9 +30,10 @@ from tastelake.llm.tagger import CharTagger, classes
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 96, 48
-#: Texts that the tagger is trained on at most: those with digits or at signs whose ids have
-#: the least hashes.
+#: Texts whose windows the tagger is trained on at most: those whose ids have the least hashes.
 MAX_FIT_TEXTS = 300
+#: Windows that it is trained on, and their width. Shorter ones than it reads later save time.
+FIT_WINDOWS, FIT_WIDTH = 1600, 64
 
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -38,8 +42,9 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_CLUE = re.compile(r"[0-9@]")
+_CLUE = re.compile(r"[0-9@]|[\[({] ?at ?[\])}]|\bat [\w-]+ ?(?:\.[a-z]|[\[({]|dot\b)", re.I)
 _NOT_DIGIT = re.compile(r"[^0-9]+")
+_DIGITS = "0123456789"
 
 
 def _emails(text: str) -> list[Span]:
@@ -87,22 +92,68 @@ def _window_starts(text: str) -> list[int]:
     return sorted(starts)
 
 
-def _tags(spans: list[Span], start: int) -> np.ndarray:
-    """Tags of a window: 0 outside, 2k + 1 for the first and 2k + 2 for other characters of
-    a span of kind k."""
-    tags = np.zeros(WINDOW, np.int64)
-    for kind, a, b in spans:
-        if a < start + WINDOW and b > start:
-            k = KINDS.index(kind)
-            tags[max(a - start, 0):b - start] = 2 * k + 2
-            if a >= start:
-                tags[a - start] = 2 * k + 1
-    return tags
-
-
-def _spans(tags: np.ndarray, start: int, text: str) -> list[Span]:
-    """Spans in one decoded window. A span cut by an inner edge of the window is left to the
-    window beside it, which holds it with more of its surroundings."""
+def _digits(rng: np.random.Generator, n: int) -> str:
+    return "".join(map(str, rng.integers(0, 10, n)))
+
+
+def spellings(rng: np.random.Generator, kind: str) -> str:
+    """Made-up personal data of a kind, in one of many spellings. Any other kind gives text that
+    only looks like it: hexadecimal strings, dates, prices, versions and long numbers."""
+    pick = lambda *options: str(rng.choice(options))
+    name = lambda low, high: "".join(chr(c) for c in rng.integers(97, 123, rng.integers(low, high)))
+    if kind == "email":
+        at, dot = pick("@", "@", " at ", " (at) ", "[at]", "(at)", " @ ", " AT "), pick(".", ".", " dot ", " (dot) ", "[dot]")
+        local = name(2, 9) + pick("", "." + name(2, 8), "_" + name(2, 6), _digits(rng, 2))
+        return local + at + dot.join([name(3, 11), *[name(2, 6)] * int(rng.integers(0, 2)), pick("com", "org", "net", "de", "fr", "example")])
+    if kind == "ip":
+        return pick(".", ".", "[.]", " . ", "(.)", " dot ").join(map(str, rng.integers(0, 256, 4)))
+    if kind == "card":
+        digits = _digits(rng, int(rng.integers(12, 19)))
+        digits += next(d for d in "0123456789" if luhn(digits + d))
+        sign = pick(" ", "-", "", ".", "_", " - ", "/")
+        return sign.join(digits[i:i + 4] for i in range(0, len(digits), 4))
+    if kind == "phone":
+        area, a, b = _digits(rng, 3), _digits(rng, 3), _digits(rng, 4)
+        return pick("+1 ", "", "", "001 ", "+44 ", "+") + pick(f"({area}) {a}-{b}", f"{area}-{a}-{b}", f"{area}.{a}.{b}", f"{area} {a} {b}",
+                                                              f"({area}) {a} {b}", f"{area}/{a}-{b}")
+    return pick("".join(rng.choice(list("0123456789abcdef"), rng.integers(8, 65))), f"20{_digits(rng, 2)}-0{rng.integers(1, 10)}-1{rng.integers(10)}",
+                f"{_digits(rng, 2)}:{_digits(rng, 2)}:{_digits(rng, 2)}", f"{_digits(rng, 3)}.{_digits(rng, 2)}", _digits(rng, int(rng.integers(1, 20))),
+                f"v{rng.integers(20)}.{rng.integers(20)}.{rng.integers(20)}", f"{_digits(rng, 1)},{_digits(rng, 3)},{_digits(rng, 3)}",
+                f"{name(2, 7)} at {name(3, 9)}", f"#{_digits(rng, 6)}", f"{name(2, 6)}{_digits(rng, 3)}.{name(2, 4)}")
+
+
+def training_windows(texts: list[str], n: int = FIT_WINDOWS, seed: int = 11) -> tuple[np.ndarray, np.ndarray]:
+    """Windows of texts with made-up data written into them, as classes, and the tags of their
+    characters: 0 outside, 2k + 1 for the first and 2k + 2 for other characters of a span of kind k."""
+    rng = np.random.default_rng(seed)
+    windows, tags = np.zeros((n, FIT_WIDTH), np.int64), np.zeros((n, FIT_WIDTH), np.int64)
+    for i in range(n):
+        around = texts[rng.integers(len(texts))] if texts else ""
+        start = int(rng.integers(0, max(len(around) - 2 * WINDOW, 0) + 1))
+        line, own = "", []
+        for kind in rng.permutation([*KINDS, "email", "other", "other"])[:rng.integers(1, 4)]:
+            # Digits of the text itself have no label, so they are left out.
+            size = int(rng.integers(0, 30))
+            line += re.sub(r"[0-9@]+", "", around[start:start + size])
+            start += size
+            line += str(rng.choice(["", " ", " ", ": ", "\n", " ("])) if line and not line.endswith(" ") else ""
+            found = spellings(rng, str(kind))
+            if kind in KINDS:
+                own.append((KINDS.index(kind), len(line), len(line) + len(found)))
+            line += found + str(rng.choice([" ", ". ", ", ", "\n", ") ", ""]))
+        line += re.sub(r"[0-9@]+", "", around[start:start + WINDOW])
+        shift = int(rng.integers(0, max(min(len(line) - FIT_WIDTH, 40), 0) + 1))
+        windows[i] = classes(line[shift:shift + FIT_WIDTH], FIT_WIDTH)
+        for k, a, b in own:
+            tags[i, max(a - shift, 0):max(b - shift, 0)] = 2 * k + 2
+            if 0 <= a - shift < FIT_WIDTH:
+                tags[i, a - shift] = 2 * k + 1
+    return windows, tags
+
+
+def _spans(tags: np.ndarray, start: int, text: str) -> list[tuple[str, int, int, bool, bool]]:
+    """(kind, start, end, cut before, cut after) of the spans in one decoded window. A span is cut
+    where it touches an inner edge of the window."""
     found, a = [], 0
     end = min(WINDOW, len(text) - start)
     while a < end:
@@ -110,13 +161,30 @@ def _spans(tags: np.ndarray, start: int, text: str) -> list[Span]:
         b = a + 1
         while b < end and tags[b] == 2 * kind and kind:
             b += 1
-        cut = (a == 0 and start > 0) or (b == WINDOW and start + b < len(text))
-        if kind and not cut and _CLUE.search(text, start + a, start + b):
-            found.append((KINDS[kind - 1], start + a, start + b))
+        if kind:
+            found.append((KINDS[kind - 1], start + a, start + b, a == 0 and start > 0, b == WINDOW and start + b < len(text)))
         a = b
     return found
 
 
+def _whole(spans: list[tuple[str, int, int, bool, bool]]) -> list[Span]:
+    """Spans that are not cut, and those that are whole once the parts in several windows are
+    put together."""
+    out: list[Span] = []
+    open_: dict[str, tuple[int, int]] = {}  # by kind, a stretch that is cut at its end
+    for kind, a, b, before, after in sorted(spans, key=lambda s: (s[1], s[2])):
+        start = a
+        if before:
+            if kind not in open_ or open_[kind][1] < a:
+                continue
+            start = open_[kind][0]
+        if after:
+            open_[kind] = (start, b)
+        else:
+            out.append((kind, start, b))
+    return out
+
+
 def reconciled(spans: list[Span]) -> list[Span]:
     """The non-overlapping spans of a text with the greatest total length."""
     spans = sorted(set(spans), key=lambda s: (s[2], s[1], s[0]))
@@ -135,44 +203,51 @@ def reconciled(spans: list[Span]) -> list[Span]:
     return chosen[::-1]
 
 
-#: Least digits of a tagged span, so that the tagger adds no fragments.
-_MIN_DIGITS = {"email": 0, "ip": 4, "card": 13, "phone": 9}
+_DOT = r"(?:\s?[\[({]\s?(?:dot|\.)\s?[\])}]\s?|\sdot\s|\.)"
+#: An e-mail address in any of its spellings. Alone it would match much else.
+_EMAIL = re.compile(rf"[a-z0-9._%+-]+(?:\s?(?:[\[({{]\s?at\s?[\])}}]|@)\s?|\sat\s)[a-z0-9-]+(?:{_DOT}[a-z0-9-]+)*{_DOT}[a-z]{{2,}}", re.I)
+_NUMBER = re.compile(r"[+(]{0,2}[0-9](?:.*[0-9])?", re.S)
+_DATE = re.compile(r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}|\d\d:\d\d")
 
 
-def _plausible(span: Span, text: str) -> bool:
+def _exact(span: Span, text: str) -> Span | None:
+    """A tagged span with its exact borders: the address in or across it, or its first to last
+    digit. None if it lacks what its kind needs, or is part of a longer word or number, such as
+    a hexadecimal string."""
     kind, a, b = span
-    piece = text[a:b]
-    return len(_NOT_DIGIT.sub("", piece)) >= _MIN_DIGITS[kind] and (kind != "email" or 0 < piece.find("@") < len(piece) - 3)
-
-
-def fit_tagger(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_texts: int = MAX_FIT_TEXTS,
-               max_windows: int = 40) -> CharTagger:
-    """Train a tagger on the patterns' spans in at most ``max_texts`` texts. The windows
-    around them and those with other digits are labelled; all others are never decoded. Of a
-    text with more than ``max_windows`` windows so many are chosen by hash, from all of it."""
-    def windows(column: pa.Array) -> pa.Array:
-        out = []
-        for text in column.to_pylist():
-            base = base_spans(text)
-            starts = sorted(_window_starts(text), key=lambda s: (zlib.crc32(f"{s} {text[s:s + WINDOW]}".encode()), s))
-            out.append([{"text": text[s:s + WINDOW], "tags": _tags(base, s).tolist()} for s in sorted(starts[:max_windows])])
-        return pa.array(out, pa.list_(pa.struct([("text", pa.string()), ("tags", pa.list_(pa.int64()))])))
-
-    useful = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))
-    chosen = hashed_sample(useful, "id", max_texts).select(
-        per_batch(windows, "array<struct<text:string,tags:array<bigint>>>")(F.col("text")).alias("windows"))
-    rows = [w for row in chosen.collect() for w in row["windows"]]
-    tagger = CharTagger(2 * len(KINDS) + 1)
-    if rows:
-        tagger.fit(np.stack([classes(w["text"], WINDOW) for w in rows]), np.array([w["tags"] for w in rows]))
+    if kind == "email":
+        near = (m for m in _EMAIL.finditer(text, max(0, a - 24), b + 24) if m.start() < b and m.end() > a)
     else:
-        tagger.p["out_bias"][0] = 1e6  # nothing to learn from: tag everything as outside
+        while a and text[a - 1] in _DIGITS and text[a] in _DIGITS:
+            a -= 1
+        while b < len(text) and text[b] in _DIGITS and text[b - 1] in _DIGITS:
+            b += 1
+        near = _NUMBER.finditer(text, a, b)
+    m = next(near, None)
+    if not m or (m.start() and text[m.start() - 1].isalnum()) or text[m.end():m.end() + 1].isalnum():
+        return None
+    digits, parts = _NOT_DIGIT.sub("", m[0]), re.split(rf"\s?{_DOT}\s?", m[0])
+    letters = re.search("[A-Za-z]", m[0]) or _DATE.search(m[0])
+    fits = {"email": True, "ip": len(parts) == 4 and all(x.isascii() and x.isdecimal() and len(x) <= 3 and int(x) <= 255 for x in parts),
+            "card": not letters and 13 <= len(digits) <= 19 and luhn(digits),
+            "phone": not letters and 9 <= len(digits) <= 15 and len(re.findall("[0-9]+", m[0])) >= 3}
+    return (kind, *m.span()) if fits[kind] else None
+
+
+def fit_tagger(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_texts: int = MAX_FIT_TEXTS) -> CharTagger:
+    """Train a tagger on made-up data within the words of at most ``max_texts`` texts, of which
+    at most 4,000 characters each are read, from a place chosen by hash."""
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.char_length("text") - 4000, F.lit(1))).cast("int") + 1
+    rows = texts.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    chosen = hashed_sample(rows, "id", max_texts).select("id", F.substring("text", place, F.lit(4000)).alias("text")).collect()
+    tagger = CharTagger(2 * len(KINDS) + 1)
+    tagger.fit(*training_windows([r["text"] for r in sorted(chosen, key=lambda r: (r["id"], r["text"]))]), batch=60, rate=0.015)
     return tagger
 
 
 def tagged_spans(texts: list[str], tagger: CharTagger, batch: int = 1024) -> list[list[Span]]:
     """The reconciled spans that the tagger finds in each text."""
-    found: list[list[Span]] = [[] for _ in texts]
+    found: list[list] = [[] for _ in texts]
     waiting = [(i, start) for i, text in enumerate(texts) for start in _window_starts(text)]
     for at in range(0, len(waiting), batch):
         part = waiting[at:at + batch]
@@ -180,7 +255,7 @@ def tagged_spans(texts: list[str], tagger: CharTagger, batch: int = 1024) -> lis
         for (i, start), own in zip(part, tags):
             if own.any():
                 found[i] += _spans(own, start, texts[i])
-    return [reconciled([s for s in spans if _plausible(s, text)]) for spans, text in zip(found, texts)]
+    return [reconciled([e for s in _whole(spans) if (e := _exact(s, text))]) for spans, text in zip(found, texts)]
 
 
 def all_spans(texts: list[str], tagger: CharTagger) -> list[tuple[list[Span], list[Span]]]:

@@ -3,8 +3,8 @@
 The model file is parsed and rebuilt as a tokenizers model: its normaliser, the marker that
 stands for a space, merges in the order of the piece scores (or the scores themselves for a
 unigram model), and bytes for characters without a piece. Units of text are encoded in
-batches on several threads. Each distinct unit is also encoded by SentencePiece itself;
-where the two differ its ids are taken, and the unit is reported.
+batches on several threads. Each distinct unit is also encoded by SentencePiece itself, which
+verifies the rebuilt model: every text is reported with the number of its units that differ.
 """
 
 from __future__ import annotations
@@ -82,7 +82,8 @@ class PieceCodec:
         proto = parse(path)
         self.proto, self.tokenizer = proto, rebuild(proto)
         self.reference = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.threads, self.differing = threads, 0
+        self.threads = threads
+        self.differing: set[str] = set()  # units, or whole texts, that SentencePiece encodes otherwise
         # A unit lies within a text, so it gets no space before it.
         inner = model_pb2.ModelProto()
         inner.CopyFrom(proto)
@@ -104,8 +105,8 @@ class PieceCodec:
         tokenizer, given = (self._inner, [u.replace(" ", MARK) for u in units]) if inner else (self.tokenizer, units)
         ours = [e.ids for e in tokenizer.encode_batch_fast(given, add_special_tokens=False)]
         theirs = (self._inner_reference if inner else self.reference).encode(units, num_threads=self.threads)
-        self.differing += sum(a != b for a, b in zip(ours, theirs))
-        return theirs if ours != theirs else ours
+        self.differing.update(u for u, a, b in zip(units, ours, theirs) if a != b)
+        return ours
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the n + 1 offsets of the texts in it."""
@@ -115,6 +116,14 @@ class PieceCodec:
         ids = self._checked(texts, inner=False)
         return np.array([i for x in ids for i in x], np.uint32), np.cumsum([0, *map(len, ids)])
 
+    def differences(self, texts: list[str]) -> list[int]:
+        """For each text that was encoded, how many of its units SentencePiece encodes otherwise."""
+        if not self.differing:
+            return [0] * len(texts)
+        prefix = " " * self.proto.normalizer_spec.add_dummy_prefix
+        units = (lambda t: self.units.split(prefix + t if t else t)) if self.by_unit else (lambda t: [t])
+        return [sum(u in self.differing for u in units(t)) for t in texts]
+
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
         """The UTF-8 text of each run of ids."""
         start = self._ends[ids.astype(np.int64)]
@@ -132,27 +141,30 @@ def codec(path: str) -> PieceCodec:
 
 
 def piece_report(df: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
-    """One row for each row of ``df``: ``id_col``, n_ids, ids_crc32, round_trip and, with
-    ``with_ids``, the ids of the text.
+    """One row for each row of ``df``: ``id_col``, n_ids, ids_crc32, round_trip, n_differing and,
+    with ``with_ids``, the ids of the text.
 
-    round_trip is true if the ids decode to exactly the text. A null text is empty and has
+    The ids are those of the rebuilt tokenizer. round_trip is true if they decode to exactly the
+    text; n_differing counts the units of the text for which SentencePiece has other ids. A null text is empty and has
     no ids. Repeated rows and null ids are kept; other columns are ignored."""
     def report(texts: pa.Array) -> pa.Array:
         model = codec(model_file)
-        counts, sums, same, all_ids = [], [], [], []
+        counts, sums, same, differing, all_ids = [], [], [], [], []
         for part in tb.groups(texts):
             part = [t or "" for t in part.to_pylist()]
             ids, ends = model.encode(part)
+            differing += model.differences(part)
             for text, back, a, b in zip(part, model.decode(ids, ends), ends[:-1], ends[1:]):
                 counts.append(int(b - a))
                 sums.append(zlib.crc32(ids[a:b].astype("<u4").tobytes()))
                 same.append(back == text.encode())
                 if with_ids:
                     all_ids.append(ids[a:b].astype(np.int64))
-        columns = {"n_ids": pa.array(counts, pa.int64()), "ids_crc32": pa.array(sums, pa.int64()), "round_trip": pa.array(same, pa.bool_())}
+        columns = {"n_ids": pa.array(counts, pa.int64()), "ids_crc32": pa.array(sums, pa.int64()), "round_trip": pa.array(same, pa.bool_()),
+                   "n_differing": pa.array(differing, pa.int64())}
         if with_ids:
             columns["ids"] = pa.array(all_ids, pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    kind = "struct<n_ids:bigint,ids_crc32:bigint,round_trip:boolean" + ",ids:array<bigint>" * with_ids + ">"
+    kind = "struct<n_ids:bigint,ids_crc32:bigint,round_trip:boolean,n_differing:bigint" + ",ids:array<bigint>" * with_ids + ">"
     return (df.select(F.col(id_col), per_batch(report, kind)(F.col(text_col)).alias("_found")).select(id_col, "_found.*"))

@@ -114,6 +114,26 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return QualityModel(mean, scale, theta[:-1], float(theta[-1]), prior)
 
 
+def estimated_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones, from these and good texts alone.
+
+    Two models learn to tell good from unlabelled texts, each on one half, and score the other.
+    Above any score the share of unlabelled texts is at least the prior times that of good ones,
+    and close to it where hardly any bad text scores so high (Garg et al., 2021). The score is
+    chosen at which the ratio is least, with what chance may add to it."""
+    scores = np.zeros(len(positive)), np.zeros(len(unlabelled))
+    for half in (0, 1):
+        model = fit(positive[half::2], unlabelled[half::2], 0.5)
+        for own, x in zip(scores, (positive, unlabelled)):
+            own[1 - half::2] = model.score(x[1 - half::2])
+    cuts = np.quantile(scores[0], np.linspace(0, 0.95, 200))
+    good, all_ = ((own[:, None] >= cuts).mean(0) for own in scores)
+    chance = sum(np.sqrt(np.log(40) / 2 / len(own)) for own in scores)
+    best = int(np.argmin((all_ + chance) / good))
+    # At least one unlabelled text may be good, and one bad.
+    return float(np.clip(all_[best] / good[best], 1 / (len(unlabelled) + 1), 1 - 1 / (len(unlabelled) + 1)))
+
+
 def _measure_column(texts: pa.Array) -> pa.Array:
     parts = [measures(x) for x in tb.groups(texts)]
     flat = np.concatenate(parts) if parts else np.zeros((0, 1))
@@ -124,13 +144,12 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_col: str = "do
                       label_col: str = "quality", max_rows: int = MAX_FIT_ROWS) -> QualityModel:
     """Fit the model on the texts that ``labels`` marks 1 and on texts without a label.
 
-    ``labels`` (``id_col``, ``label_col``) must hold only rows that may be learned from. The
-    prior is the share of 1 among them. At most ``max_rows`` texts of either kind are read,
+    ``labels`` (``id_col``, ``label_col``) must hold only rows that may be learned from; those
+    marked otherwise are not used. At most ``max_rows`` texts of either kind are read,
     chosen by the hash of their ids; if all texts have labels, labelled ones take the place
-    of the unlabelled, with their labels unseen. Null ids and labels are left out. Without a
-    positive text there is nothing to learn, and the model scores every text with 0.5."""
+    of the unlabelled, with their labels unseen. Null ids and labels are left out. Without two
+    positive texts there is nothing to learn, and the model scores every text with 0.5."""
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
-    prior = known.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
     ids = documents.select(F.col(id_col).alias("id")).dropna()
     good = hashed_sample(known.where("label = 1").select("id"), "id", max_rows).withColumn("good", F.lit(True))
     free = ids.join(known, "id", "left_anti")
@@ -142,10 +161,11 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, id_col: str = "do
             .select("id", "good", per_batch(_measure_column, "array<double>")(F.col("text")).alias("x")).toPandas()
             .sort_values(["good", "id"], kind="stable"))
     good_rows, free_rows = rows[rows["good"]], rows[~rows["good"]]
-    if not len(good_rows) or not len(free_rows):
+    if min(len(good_rows), len(free_rows)) < 2:
         width = 2 * measures(pa.array(["a"])).shape[1]
         return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0, 0.5)
-    return fit(np.stack(good_rows["x"]), np.stack(free_rows["x"]), min(max(prior, 0.05), 0.98))
+    positive, unlabelled = np.stack(good_rows["x"]), np.stack(free_rows["x"])
+    return fit(positive, unlabelled, estimated_prior(positive, unlabelled))
 
 
 def with_quality(df: DataFrame, model: QualityModel, name: str, text_col: str = "text") -> DataFrame:

@@ -110,7 +110,7 @@ class CharTagger:
         by_both = by_score @ self.p["out"].T
         for i, (side, (_, saved)) in enumerate(sides.items()):
             rec = self.p[f"rec_{side}"]
-            by_rec, by_in = np.zeros_like(rec), np.zeros((CLASSES, 4 * h), np.float32)
+            by_rec, every_z = np.zeros_like(rec), np.zeros((len(saved), len(x), 4 * h), np.float32)
             by_state, by_cell = np.zeros((len(x), h), np.float32), np.zeros((len(x), h), np.float32)
             for t, gate, new, before, last, squashed in reversed(saved):
                 by_state = by_state + by_both[t][:, i * h:(i + 1) * h]
@@ -118,8 +118,13 @@ class CharTagger:
                 by_gate = np.concatenate([by_cell * new, by_cell * before, by_state * squashed], 1) * gate * (1 - gate)
                 by_z = np.concatenate([by_gate, by_cell * gate[:, :h] * (1 - new**2)], 1)
                 by_rec += last.T @ by_z
-                np.add.at(by_in, x[:, t], by_z)
+                every_z[t] = by_z
                 by_state, by_cell = by_z @ rec.T, by_cell * gate[:, h:2 * h]
+            # Rows of the same character are added up at once.
+            order = np.argsort(x.T, axis=None, kind="stable")
+            own, first = np.unique(x.T.ravel()[order], return_index=True)
+            by_in = np.zeros((CLASSES, 4 * h), np.float32)
+            by_in[own] = np.add.reduceat(every_z.reshape(-1, 4 * h)[order], first)
             grads |= {f"rec_{side}": by_rec, f"in_{side}": by_in, f"bias_{side}": by_in.sum(0)}
         return loss, grads
 

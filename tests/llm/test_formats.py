@@ -45,7 +45,7 @@ def test_piece_codec_agrees_with_sentencepiece(documents, tokenizers):
     codec, reference = pieces.PieceCodec(path), SentencePieceProcessor(model_file=path)
     texts = [t or "" for t in TEXTS]
     ids, ends = codec.encode(texts)
-    assert codec.differing == 0
+    assert not codec.differing
     for i, (text, back) in enumerate(zip(texts, codec.decode(ids, ends))):
         assert ids[ends[i]:ends[i + 1]].tolist() == reference.encode(text) and back.decode() == text
     assert codec.tokenizer.encode(texts[3], add_special_tokens=False).ids == reference.encode(texts[3])
@@ -53,6 +53,15 @@ def test_piece_codec_agrees_with_sentencepiece(documents, tokenizers):
     assert pieces.piece_report(documents(enumerate(TEXTS)), path).where("not round_trip").count() == 0
 
 
+def test_a_wrong_rebuild_shows_in_the_ids_and_is_counted(tokenizers):
+    codec = pieces.PieceCodec(os.path.join(tokenizers, queries.PIECE_FILE))
+    right, _ = codec.encode(["the river was high"])
+    wrong = pieces.PieceCodec(os.path.join(tokenizers, queries.PIECE_FILE))
+    wrong._inner.model = type(wrong._inner.model)(vocab={p.piece: i for i, p in enumerate(wrong.proto.pieces)}, merges=[], byte_fallback=True)
+    ids, _ = wrong.encode(["the river was high", "."])
+    assert len(ids) > len(right) and wrong.differences(["the river was high", ""]) == [4, 0]
+
+
 def test_unigram_models_are_rebuilt_from_their_scores(tmp_path):
     from sentencepiece import sentencepiece_model_pb2 as pb
 
@@ -67,7 +76,7 @@ def test_unigram_models_are_rebuilt_from_their_scores(tmp_path):
     codec, reference = pieces.PieceCodec(str(path)), SentencePieceProcessor(model_file=str(path))
     texts = ["abba ab", "bab a b", "aabb"]
     ids, ends = codec.encode(texts)
-    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == reference.encode(texts) and codec.differing == 0
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == reference.encode(texts) and not codec.differing
 
 
 def test_archives_round_trip(spark):

@@ -10,6 +10,7 @@ import urllib.parse
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tastelake.llm import licences, personal_data, quality, queries, rules, secret_scan
 from tastelake.llm.tagger import CharTagger
@@ -26,6 +27,18 @@ def test_quality_model_on_held_out_documents(spark, sf01):
     assert held_out.where("predicted = quality").count() >= 0.95 * held_out.count()
 
 
+def test_good_texts_alone_separate_good_from_bad(documents):
+    rng = np.random.default_rng(2)
+    prose = lambda: " ".join(rng.choice(STORY.split(), 60))
+    spam = lambda: " ".join(rng.choice(["BUY!!!", "$$$", "CLICK", "***", "WIN", "NOW!!!"], 60))
+    rows = [(i, prose() if i % 4 else spam()) for i in range(1200)]
+    labels = documents([]).sparkSession.createDataFrame([(i, 1) for i in range(0, 400) if i % 4], "doc_id long, quality int")
+    model = quality.fit_quality_model(documents(rows), labels)
+    assert 0.55 < model.prior < 0.8  # of the unlabelled texts: 600 good, 300 bad
+    scores = {r.doc_id: r.score for r in quality.with_quality(documents(rows), model, "score").collect()}
+    assert sum((scores[i] >= 0.5) == (i % 4 > 0) for i, _ in rows) >= 1190
+
+
 def test_quality_of_odd_texts_is_a_number():
     x = quality.measures(pa.array(["", None, " \n", "a", PROSE * 9, "é" * 200_000]))
     assert np.isfinite(x).all() and not x[:3].any()
@@ -191,27 +204,39 @@ def test_personal_data_patterns_agree_with_plain_expressions():
         ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (205) 555-0613")]
 
 
-def test_tagger_learns_labelled_spans(documents):
+@pytest.fixture(scope="module")
+def tagger(documents):
+    return personal_data.fit_tagger(documents([(i, PROSE * (i % 5 + 1) + STORY) for i in range(60)]))
+
+
+def test_tagger_finds_spellings_that_the_patterns_miss(tagger):
     rng = np.random.default_rng(3)
-    number = lambda: f"+1 ({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)}"
-    rows = [(i, f"{PROSE * int(rng.integers(1, 4))}call {number()} or write to user{i}@mail.example.com today. {PROSE}") for i in range(250)]
-    tagger = personal_data.fit_tagger(documents(rows))
-    text = PROSE * 2 + f"phone {number()} or new.name@mail.example.com. " + PROSE
-    base = personal_data.base_spans(text)
-    tagged = personal_data.tagged_spans([text], tagger)[0]
-    assert len(base) == 2 and all(any(k == kind and a < end and b > start for k, a, b in tagged) for kind, start, end in base)
-    found = personal_data.personal_data_report(documents([(1, text), (2, None), (3, "7" * 100_000)]), tagger)
-    assert {r.doc_id: r.n_phone for r in found.collect()} == {1: 1, 2: 0, 3: 0}
-    masked = personal_data.mask_personal_data(documents([(1, text), (2, None)]), tagger).collect()
-    assert {"[PHONE]" in (r.text or "") for r in masked} == {True, False}
+    for kind, least in (("email", 30), ("ip", 40), ("card", 40), ("phone", 40)):
+        planted = [personal_data.spellings(rng, kind) for _ in range(50)]
+        texts = [f"{PROSE}Please use {p} before noon. {PROSE}" for p in planted]
+        start = len(PROSE) + len("Please use ")
+        found = [(kind, start, start + len(p)) in every for p, (_, every) in zip(planted, personal_data.all_spans(texts, tagger))]
+        assert sum(found) >= least, kind
 
 
-def test_tagger_learns_from_all_of_a_long_text(documents, monkeypatch):
-    seen = []
-    monkeypatch.setattr(CharTagger, "fit", lambda self, x, tags: seen.append(tags))
-    text = (PROSE + "It was day 7. ") * 300 + (PROSE + "Write to user7@mail.example.com. ") * 300
-    personal_data.fit_tagger(documents([(1, text)]))
-    assert len(seen[0]) == 40 and seen[0].any()
+def test_tagger_adds_nothing_to_other_numbers(tagger):
+    rng = np.random.default_rng(4)
+    texts = [f"{PROSE}Key {personal_data.spellings(rng, 'other')} of it. {PROSE}" for _ in range(400)]
+    texts += ["sum " + "".join(rng.choice(list("0123456789abcdef"), 64)) for _ in range(200)] + ["4111 1111 1111 1112", "+1 23 45", "300.1.2.3"]
+    assert all(set(base) == set(every) for base, every in personal_data.all_spans(texts, tagger))
+
+
+def test_a_span_longer_than_the_windows_overlap(tagger):
+    parts = [("email", 10, 96, False, True), ("email", 48, 130, True, False), ("ip", 140, 150, False, False), ("card", 200, 240, True, False)]
+    assert personal_data._whole(parts) == [("email", 10, 130), ("ip", 140, 150)]
+
+
+def test_personal_data_report_and_masks(documents, tagger):
+    text = PROSE * 2 + "phone +1 (205) 555-0613 or new.name@mail.example.com. " + PROSE
+    found = personal_data.personal_data_report(documents([(1, text), (2, None), (3, "7" * 100_000), (1, text), (None, text)]), tagger).collect()
+    assert sorted((r.doc_id or 0, r.n_phone, r.n_email) for r in found) == [(0, 1, 1), (1, 1, 1), (1, 1, 1), (2, 0, 0), (3, 0, 0)]
+    masked = personal_data.mask_personal_data(documents([(1, text), (2, None)]), tagger).collect()
+    assert {"[PHONE]" in (r.text or "") for r in masked} == {True, False}
 
 
 def test_tagger_gradients():
