@@ -17,11 +17,11 @@ import sys
 
 
 def _job_table():
-    from tastelake.plans import answers, jobs, lake
+    from tastelake.plans import answers, drift, jobs, lake
     from tastelake.streaming import jobs as stream_jobs
     from tastelake.streaming import rating_changes
     table = {}
-    for module, suffix in ((jobs, ""), (answers, ""), (lake, "_job"), (stream_jobs, ""), (rating_changes, "")):
+    for module, suffix in ((jobs, ""), (answers, ""), (drift, ""), (lake, "_job"), (stream_jobs, ""), (rating_changes, "")):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or not name.endswith(suffix):
                 continue

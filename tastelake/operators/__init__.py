@@ -10,7 +10,12 @@
 * ``text``       - lexicon sentiment, word counts, tf-idf, sketches
 * ``similarity`` - near-duplicate texts (min-hash with exact Jaccard)
 * ``graph``      - friend edges, reach, connected components, PageRank
-* ``geo``        - proximity pairs and k-means neighbourhoods
+* ``geo``        - proximity pairs, local rivals and k-means neighbourhoods
+* ``linkage``    - places listed under several ids
+* ``moments``    - ratings as they stood at a moment
+* ``seasons``    - seasons of categories and unusual days
+* ``journeys``   - sequences of categories that users visit
+* ``lexicon``    - sentiment words learned from stars
 * ``models``     - Spark ML text models and topic clusters
 * ``quality``    - table checks, landing audit, NaN profile, validation, orphans
 * ``ids``        - content-derived row ids

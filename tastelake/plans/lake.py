@@ -253,8 +253,14 @@ def merge_review_delivery(spark: SparkSession, table_path: str, delivery: DataFr
     if lk.path_exists(spark, table_path):
         rows = spark.read.parquet(table_path).where(F.col("_bucket").isin(*touched)).select(*REVIEW_COLUMNS, "_bucket").unionByName(d)
     merged = rv.latest_versions(rows.select(*REVIEW_COLUMNS)).withColumn("_bucket", id_bucket(n_buckets))
-    merged.write.parquet(f"{merges}/{time.time_ns():020d}/merged")
+    own = f"{merges}/{time.time_ns():020d}"
+    merged.write.parquet(f"{own}/merged")
     _finish_merges(spark, merges, table_path)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(own).getFileSystem(spark._jsc.hadoopConfiguration())
+    # Without its mark of success a copy is never put into the table, even if it is deleted in part.
+    fs.delete(path(f"{own}/merged/_SUCCESS"), False)
+    fs.delete(path(own), True)
 
 
 def _finish_merges(spark: SparkSession, merges: str, table_path: str) -> None:

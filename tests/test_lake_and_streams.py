@@ -304,3 +304,12 @@ def test_values_that_are_no_numbers_never_rank_first(spark):
     from tastelake.operators.business import _as_number
     rows = spark.createDataFrame([("4.5",), ("NaN",), ("Infinity",), ("x",), (None,)], "stars string")
     assert [r[0] for r in rows.select(_as_number("stars")).collect()] == [4.5, None, None, None, None]
+
+
+def test_finished_merges_leave_no_copies(spark, sf001, tmp_path):
+    table = tmp_path / "reviews"
+    reviews = spark.read.parquet(f"{sf001}/reviews.parquet")
+    for year in ("2015", "2018", "2018"):
+        lake.merge_review_delivery(spark, str(table), reviews.where(F.col("date").startswith(year)), n_buckets=4)
+    assert not list((tmp_path / "reviews_merges").rglob("*.parquet"))
+    assert lake.read_review_table(spark, str(table)).count() == reviews.where("date LIKE '2015%' OR date LIKE '2018%'").select("review_id").distinct().count()
