@@ -490,6 +490,20 @@ def most_visited_by_neighborhood(spark: SparkSession, root: str) -> DataFrame:
                                                     "name", "visits")
 
 
+def dense_neighborhoods(spark: SparkSession, root: str, radius_m: float = 1500.0, min_places: int = 3) -> DataFrame:
+    """Densely settled neighbourhoods of any shape, with their size, extent and most visited business."""
+    i = Inputs(spark, root)
+    business = profiles.clean_businesses(i.raw("businesses")).withColumnRenamed("business_id", "b_id")
+    business = materialize(business.select("b_id", "name", "latitude", "longitude"), "located")
+    members = materialize(geo.dense_neighbourhoods(business, radius_m, min_places).where(F.col("neighborhood").isNotNull()), "members")
+    extent = members.groupBy("neighborhood").agg(
+        F.count(F.lit(1)).alias("n_businesses"), F.min("latitude").alias("south"), F.max("latitude").alias("north"),
+        F.min("longitude").alias("west"), F.max("longitude").alias("east"))
+    named = business.select("b_id", "name").join(members.select("b_id", "neighborhood"), "b_id")
+    top = biz.most_visited_by_area(named, i.checkin(), "neighborhood", k=1)
+    return extent.join(top.drop("rank"), "neighborhood")
+
+
 def review_topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     """What customers talk about per category: k-means topics of review texts and each
     category's share of reviews per topic."""

@@ -223,41 +223,68 @@ def clustered_review_write_job(spark: SparkSession, root: str) -> DataFrame:
 
 # Review merge -----------------------------------------------------------------------
 
-ID_BUCKETS = 64
+#: Buckets of a new review table, and the reviews in a bucket above which a table gets more.
+ID_BUCKETS, BUCKET_ROWS = 64, 8_000_000
 
 
 def id_bucket(n_buckets: int = ID_BUCKETS):
-    """Bucket of a review id: rows of one id always share a bucket."""
-    return F.pmod(F.xxhash64(F.col("review_id")), F.lit(n_buckets)).cast("int")
+    """Bucket of a review id in a table of ``n_buckets``, a power of two: rows of one id always
+    share a bucket. Buckets are numbered from ``n_buckets`` on, so a number also tells how many there are."""
+    return (F.pmod(F.xxhash64(F.col("review_id")), F.lit(n_buckets)) + n_buckets).cast("int")
+
+
+def _file_system(spark: SparkSession, folder: str):
+    """Hadoop's Path class and the file system of ``folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    return path, path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _bucket_counts(spark: SparkSession, folder: str) -> set[int]:
+    """The numbers of buckets that the folder names of a table stand for: one, or none without rows."""
+    path, fs = _file_system(spark, folder)
+    names = [found.getPath().getName() for found in fs.globStatus(path(f"{folder.rstrip('/')}/_bucket=*")) or []]
+    return {1 << (int(name.split("=")[1]).bit_length() - 1) for name in names}
 
 
 def merge_review_delivery(spark: SparkSession, table_path: str, delivery: DataFrame,
-                          n_buckets: int = ID_BUCKETS) -> None:
-    """Merge a delivery into the review table at ``table_path`` (created if absent),
-    keyed by review_id: new ids are inserted and older versions replaced by the latest
-    (see ``latest_versions``). Re-applying a delivery changes nothing.
+                          n_buckets: int = ID_BUCKETS, bucket_rows: int = BUCKET_ROWS) -> None:
+    """Merge a delivery into the review table at ``table_path`` (created if absent, with
+    ``n_buckets``, a power of two), keyed by review_id: new ids are inserted and older versions
+    replaced by the latest (see ``latest_versions``). Re-applying a delivery changes nothing.
 
     The table is partitioned by a hash bucket of review_id, and only the buckets the
     delivery touches are read, merged and replaced (dynamic partition overwrite); the
-    files of all other buckets stay as they are. The merged buckets are first written
-    beside the table. If a merge stops while it replaces buckets, the next one replaces
-    them again from that copy before it reads the table, so no stored review is lost. An
-    error while reading the table is raised: only a missing table counts as empty."""
+    files of all other buckets stay as they are. Where buckets would hold over ``bucket_rows``
+    reviews on average, the merge writes the whole table anew with twice as many or more, so a
+    delivery never costs more than buckets of that size, and all rewrites together cost about as much as the
+    table's last one.
+
+    The merged buckets are first written beside the table. If a merge stops while it replaces
+    buckets, the next one replaces them again from that copy before it reads the table, so no
+    stored review is lost. An error while reading the table is raised: only a missing table
+    counts as empty."""
+    if n_buckets < 1 or n_buckets & (n_buckets - 1):
+        raise ValueError(f"the number of buckets must be a power of two, not {n_buckets}")
     merges = f"{table_path.rstrip('/')}_merges"
     _finish_merges(spark, merges, table_path)
-    d = delivery.select(*REVIEW_COLUMNS).withColumn("_bucket", id_bucket(n_buckets))
-    touched = sorted(r[0] for r in d.select("_bucket").distinct().collect())  # at most n_buckets
+    stored = spark.read.parquet(table_path) if lk.path_exists(spark, table_path) else None
+    present = max(_bucket_counts(spark, table_path), default=n_buckets)
+    d = delivery.select(*REVIEW_COLUMNS).withColumn("_bucket", id_bucket(present))
+    touched = {r["_bucket"]: r["count"] for r in d.groupBy("_bucket").count().collect()}  # at most one row a bucket
     if not touched:
         return
+    n_rows, needed = sum(touched.values()) + (stored.count() if stored else 0), present
+    while n_rows > needed * bucket_rows:
+        needed *= 2
     rows = d
-    if lk.path_exists(spark, table_path):
-        rows = spark.read.parquet(table_path).where(F.col("_bucket").isin(*touched)).select(*REVIEW_COLUMNS, "_bucket").unionByName(d)
-    merged = rv.latest_versions(rows.select(*REVIEW_COLUMNS)).withColumn("_bucket", id_bucket(n_buckets))
+    if stored:
+        kept = stored if needed > present else stored.where(F.col("_bucket").isin(*touched))
+        rows = kept.select(*REVIEW_COLUMNS, "_bucket").unionByName(d)
+    merged = rv.latest_versions(rows.select(*REVIEW_COLUMNS)).withColumn("_bucket", id_bucket(needed))
     own = f"{merges}/{time.time_ns():020d}"
     merged.write.parquet(f"{own}/merged")
     _finish_merges(spark, merges, table_path)
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = path(own).getFileSystem(spark._jsc.hadoopConfiguration())
+    path, fs = _file_system(spark, own)
     # Without its mark of success a copy is never put into the table, even if it is deleted in part.
     fs.delete(path(f"{own}/merged/_SUCCESS"), False)
     fs.delete(path(own), True)
@@ -265,8 +292,7 @@ def merge_review_delivery(spark: SparkSession, table_path: str, delivery: DataFr
 
 def _finish_merges(spark: SparkSession, merges: str, table_path: str) -> None:
     """Put every complete merge that is not marked as done into the table, oldest first."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    fs = path(merges).getFileSystem(spark._jsc.hadoopConfiguration())
+    path, fs = _file_system(spark, merges)
     for found in fs.globStatus(path(f"{merges}/*/merged/_SUCCESS")) or []:
         merge = found.getPath().getParent().getParent()
         done = path(merge, "done")
@@ -276,9 +302,12 @@ def _finish_merges(spark: SparkSession, merges: str, table_path: str) -> None:
 
 
 def _replace_buckets(merged: DataFrame, table_path: str) -> None:
-    """Replace the buckets of ``merged`` in the table. Rows of a bucket go to one task, so a
-    small merge writes one file for each bucket it touches; Spark splits large buckets."""
-    (merged.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the buckets of ``merged`` in the table, or the whole table if ``merged`` has another
+    number of buckets. Rows of a bucket go to one task, so a small merge writes one file for each
+    bucket it touches; Spark splits large buckets."""
+    spark, one = merged.sparkSession, merged.select("_bucket").first()
+    anew = one is not None and bool(_bucket_counts(spark, table_path) - {1 << (one[0].bit_length() - 1)})
+    (merged.hint("rebalance", "_bucket").write.mode("overwrite").option("partitionOverwriteMode", "static" if anew else "dynamic")
      .partitionBy("_bucket").parquet(table_path))
 
 

@@ -183,3 +183,18 @@ def test_most_visited_by_neighborhood_picks_each_clusters_top(spark, sf001):
     assert set(out.neighborhood) == set(best.index)
     for _, row in out.iterrows():
         assert row["rank"] == 1 and row["visits"] == best[row["neighborhood"]]
+
+
+def test_dense_neighbourhoods_follow_streets(spark):
+    # Made-up places: two parallel streets 600 m apart, one of them bent, and a lone farm.
+    street = [(f"a{i:02d}", 40.0, -100 + i * 0.001) for i in range(20)] + [(f"b{i:02d}", 40.0 + i * 0.001, -99.98) for i in range(20)]
+    other = [(f"c{i:02d}", 39.994, -100 + i * 0.001) for i in range(20)]
+    crowd = [(f"d{i:03d}", 41.0, -100.0) for i in range(300)]
+    rest = [("farm", 42.0, -100.0), ("edge", 39.994, -100.0015), ("nowhere", None, -100.0)]
+    points = spark.createDataFrame(street + other + crowd + rest, "b_id string, latitude double, longitude double")
+    got = {r["b_id"]: r["neighborhood"] for r in geo.dense_neighbourhoods(points, 150.0, 3).collect()}
+    assert len(got) == len(street + other + crowd + rest)
+    assert {got[i] for i, _, _ in street} == {"a01"} and {got[i] for i, _, _ in crowd} == {"d000"}
+    assert {got[i] for i, _, _ in other} == {got["edge"]} == {"c00"}
+    assert got["farm"] is None and got["nowhere"] is None
+    assert geo.dense_neighbourhoods(points.limit(0), 150.0, 3).isEmpty()

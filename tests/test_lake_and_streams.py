@@ -313,3 +313,31 @@ def test_finished_merges_leave_no_copies(spark, sf001, tmp_path):
         lake.merge_review_delivery(spark, str(table), reviews.where(F.col("date").startswith(year)), n_buckets=4)
     assert not list((tmp_path / "reviews_merges").rglob("*.parquet"))
     assert lake.read_review_table(spark, str(table)).count() == reviews.where("date LIKE '2015%' OR date LIKE '2018%'").select("review_id").distinct().count()
+
+
+def test_a_growing_review_table_gets_more_buckets(spark, sf001, tmp_path, monkeypatch):
+    path, reviews = str(tmp_path / "reviews"), spark.read.parquet(f"{sf001}/reviews.parquet")
+    early, late = reviews.where("date < '2018'"), reviews.where("date >= '2018' OR date IS NULL")
+    lake.merge_review_delivery(spark, path, early, n_buckets=2, bucket_rows=early.count())
+    assert lake._bucket_counts(spark, path) == {2}
+    replace = lake._replace_buckets
+
+    def stop(merged, table_path):
+        # As if the job had ended after it had deleted some of the old buckets.
+        shutil.rmtree(next((tmp_path / "reviews").glob("_bucket=*")))
+        raise RuntimeError("stopped")
+    monkeypatch.setattr(lake, "_replace_buckets", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        lake.merge_review_delivery(spark, path, late, bucket_rows=reviews.count() // 10)
+    monkeypatch.setattr(lake, "_replace_buckets", replace)
+    lake.merge_review_delivery(spark, path, late, bucket_rows=reviews.count() // 10)
+    assert lake._bucket_counts(spark, path) == {16}
+    whole = str(tmp_path / "whole")
+    lake.merge_review_delivery(spark, whole, reviews)
+    a, b = (lake.read_review_table(spark, p) for p in (path, whole))
+    assert a.count() == b.count() and a.exceptAll(b).isEmpty()
+
+
+def test_the_number_of_buckets_is_a_power_of_two(spark, sf001, tmp_path):
+    with pytest.raises(ValueError, match="power of two"):
+        lake.merge_review_delivery(spark, str(tmp_path / "t"), spark.read.parquet(f"{sf001}/reviews.parquet"), n_buckets=6)
