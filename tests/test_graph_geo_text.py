@@ -135,6 +135,28 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_short_texts_of_common_words_make_few_candidates(spark):
+    rnd = random.Random(9)
+    vocab = ["great", "food", "slow", "table", "the", "and", "was", "coffee", "quiet", "bad", "kids", "price"]
+    sets = sorted({tuple(sorted(rnd.sample(vocab, rnd.randint(5, 9)))) for _ in range(500)})
+    df = spark.createDataFrame(list(enumerate(sets)), "set long, words array<string>")
+    got = {tuple(r) for r in similarity.candidate_pairs(df, 0.8, 20, 5).collect()}
+    jaccard = {(i, j): len({*a} & {*b}) / len({*a} | {*b}) for i, a in enumerate(sets) for j, b in enumerate(sets) if i < j}
+    similar = {pair for pair, x in jaccard.items() if x >= 0.8}
+    assert len(got & similar) >= 0.99 * len(similar) > 100
+    assert len(got - similar) < 0.2 * len(similar)
+
+
+def test_long_texts_of_one_vocabulary_make_no_candidates_unless_similar(spark):
+    rnd = random.Random(3)
+    vocab = [f"w{i}" for i in range(900)]
+    sets = [sorted(rnd.sample(vocab, 600)) for _ in range(60)]
+    sets += [sorted([*s[30:], "new", "words"]) for s in sets[:10]]
+    df = spark.createDataFrame(list(enumerate(sets)), "set long, words array<string>")
+    got = {tuple(r) for r in similarity.candidate_pairs(df, 0.8, 20, 5).collect()}
+    assert got == {(i, 60 + i) for i in range(10)}
+
+
 def test_stable_ids_follow_content_and_survive_repartition(spark):
     # Made-up tips for the test, with repeats and nulls.
     rows = [("b", "u", "same", "d")] * 4 + [("b", None, "x", None), ("b", "u", "other", "d")]
