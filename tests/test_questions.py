@@ -129,3 +129,15 @@ def test_jobs_read_csv_and_json_deliveries(spark, odd, tmp_path):
     for job in (jobs.top_restaurants_by_city, jobs.popular_by_category, jobs.most_active_users, jobs.open_after):
         expected, got = job(spark, odd), job(spark, str(tmp_path))
         assert expected.count() > 0 and expected.exceptAll(got).count() == 0 and got.exceptAll(expected).count() == 0
+
+
+def test_friend_links_start_from_the_user_with_fewer_reviews(spark):
+    busy = [(f"h{i}", "hub", f"b{i}", 4.0, f"2020-01-02 00:00:{i:02d}") for i in range(30)]
+    rest = [(f"r{i}", f"u{i}", f"b{i}", 2.0, f"2020-01-0{1 + i % 2 * 2} 00:00:00") for i in range(20)]
+    reviews = spark.createDataFrame(busy + rest, "review_id string, user_id string, business_id string, stars double, date string")
+    edges = spark.createDataFrame([e for i in range(20) for e in (("hub", f"u{i}"), (f"u{i}", "hub"))] + [("hub", "silent")],
+                                  "user_id string, friend_id string")
+    assert {tuple(r) for r in social.review_links(reviews, edges).collect()} == (
+        {("hub", f"u{i}", True) for i in range(20)} | {(f"u{i}", "hub", False) for i in range(20)})
+    got = {(r.review_id, r.n_friends, r.first_friend, r.friend_mean_stars) for r in social.friend_led_reviews(reviews, edges).collect()}
+    assert got == {(f"h{i}", 1, f"u{i}", 2.0) if i % 2 == 0 else (f"r{i}", 1, "hub", 4.0) for i in range(20)}
