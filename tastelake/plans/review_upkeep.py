@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastelake.functions import parse_timestamp
-from tastelake.sources.lake import path_exists
+from tastelake.sources.lake import Workspace, path_exists
 
 VERSION_COLUMNS = ["user_id", "business_id", "stars", "date"]
 LOG_SCHEMA = ("review_id string, user_id string, business_id string, stars double, date string, since string, known boolean, "
@@ -67,7 +67,9 @@ def apply_delivery(spark: SparkSession, table: str, delivery: str, reviews: Data
     log = _log(spark, table, before=delivery)
     arrived = businesses.where(F.col("known_from") == delivery).select("business_id")
     waiting = log.where(~F.col("known")).join(arrived, "business_id", "left_semi").select("review_id")
-    touched = delivered.select("review_id").unionByName(waiting).distinct()
+    # Written first, so that Spark knows how few they are and only scans the log for them.
+    work = Workspace(spark, "touched-reviews")
+    touched = work.save(delivered.select("review_id").unionByName(waiting).distinct(), "ids")
     stored = _in_force(log.join(touched, "review_id", "left_semi")).withColumn("stored", F.lit(True))
     both = delivered.unionByName(stored.select(*columns, "since", "known", "stored"))
     # A version that is stored already wins over the same one delivered again.
@@ -78,6 +80,7 @@ def apply_delivery(spark: SparkSession, table: str, delivery: str, reviews: Data
     (changed.select(*columns, "since", F.col("_now_known").alias("known"), F.col("_name").alias("name"),
                     F.when(F.col("_now_known"), F.greatest("since", "known_from")).alias("changed_in"))
      .write.mode("overwrite").parquet(f"{table.rstrip('/')}/changes/delivery={delivery}"))
+    work.drop("ids")
 
 
 def write_snapshot(spark: SparkSession, table: str, delivery: str) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tastelake.operators import lexicon
 from tastelake.operators.linkage import relisted_places
 from tastelake.plans import drift, review_upkeep
-from tastelake.sources.lake import write_clustered
+from tastelake.sources.lake import spread, write_clustered
 
 VERSION = "review_id string, user_id string, business_id string, stars double, date string"
 
@@ -139,3 +139,19 @@ def test_learned_words_follow_the_stars(spark):
     found = {r["word"]: r["weight"] for r in lexicon.learned_words(spark.createDataFrame(texts, "text string, stars double"), given).collect()}
     assert set(found) == {"fresh", "and", "kind", "stale", "rude", "lovely"}
     assert found["fresh"] > 0.5 > abs(found["and"]) and found["rude"] < -0.5 and found["lovely"] == 2.0
+
+
+def test_a_small_delivery_only_scans_the_log(spark, tmp_path, monkeypatch):
+    names = spark.createDataFrame([("b", "Bar", None)], "business_id string, name string, known_from string")
+    plans, in_force = [], review_upkeep._in_force
+    monkeypatch.setattr(review_upkeep, "_in_force",
+                        lambda log: plans.append(log._jdf.queryExecution().executedPlan().toString()) or in_force(log))
+    for month, n in (("2020-01", 50), ("2020-02", 2)):
+        rows = spark.createDataFrame([(f"r{i}", "u", "b", 3.0, f"{month}-01 10:00:00") for i in range(n)], VERSION)
+        review_upkeep.apply_delivery(spark, str(tmp_path / "table"), month, rows, names)
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+
+
+def test_a_larger_table_gets_more_tasks(spark):
+    few, many = (spread(spark.range(n), n, 10, "id").rdd.getNumPartitions() for n in (5_000, 20_000))
+    assert (few, many) == (500, 2_000)
