@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from tastelake.functions import char_count, word_list
 from tastelake.operators.ranking import global_top_k, group_top_k
-from tastelake.sources.lake import Workspace
+from tastelake.sources.lake import Workspace, spread
+
+#: Texts of which one task counts the words per business.
+TASK_TEXTS = 50_000
+#: Word counts that one task ranks.
+TASK_COUNTS = 500_000
 
 
 def text_scores(texts: DataFrame, lexicon: DataFrame, carry: list[str]) -> DataFrame:
@@ -64,11 +69,14 @@ def business_keywords_tfidf(reviews: DataFrame, k: int = 5) -> DataFrame:
     # Word counts are written once, and so are the totals and document frequencies that derive
     # from them: Spark can then split the joins at a word that every business uses.
     work = Workspace(reviews.sparkSession, "tfidf")
-    counts = work.save(word_counts(reviews.where(F.col("business_id").isNotNull()), ["business_id"]), "counts")
+    texts = reviews.where(F.col("business_id").isNotNull()).select("business_id", "text")
+    texts = spread(texts, reviews.count(), TASK_TEXTS, "business_id", "text")
+    counts = work.save(word_counts(texts, ["business_id"]), "counts")
     totals = work.save(counts.groupBy("business_id").agg(F.sum("n").alias("total")), "totals")
     df = work.save(counts.groupBy("word").agg(F.count(F.lit(1)).alias("df")), "frequencies")
     n_docs = totals.count()
-    scored = (counts.join(totals, "business_id").join(df, "word")
+    dealt = spread(counts, counts.count(), TASK_COUNTS, "business_id", "word")
+    scored = (dealt.join(totals, "business_id").join(df, "word")
               .withColumn("score", (F.col("n") / F.col("total")) * F.log(F.lit(float(n_docs)) / F.col("df"))))
     order = [F.col("score").desc(), F.col("word").asc()]
     return group_top_k(scored, k, ["business_id"], order).select("business_id", "rank", "word", "score")
