@@ -207,6 +207,41 @@ def test_most_visited_by_neighborhood_picks_each_clusters_top(spark, sf001):
         assert row["rank"] == 1 and row["visits"] == best[row["neighborhood"]]
 
 
+def test_dense_neighbourhoods_match_brute_force(spark):
+    rnd = random.Random(11)
+    centers = [(40.0, -75.0), (40.01, -74.99), (0.0, 179.9995), (0.0, -179.9995), (-70.0, 12.0)]
+    points = [(f"p{i:03d}", y + rnd.gauss(0, 0.004), x + rnd.gauss(0, 0.004)) for i in range(300) for y, x in [rnd.choice(centers)]]
+    points = [(p, y, (x + 180) % 360 - 180) for p, y, x in points]
+    df = spark.createDataFrame(points, "b_id string, latitude double, longitude double")
+    got = {r["b_id"]: r["neighborhood"] for r in geo.dense_neighbourhoods(df, 200.0, 4).collect()}
+    at = {p: (math.floor(y * 2000 + 0.5) / 2000, math.floor(x * 2000 + 0.5) / 2000) for p, y, x in points}
+    near = {p: {q: d for q in at if (d := _haversine(at[p], at[q])) <= 200.0} for p in at}
+    cores = {p for p in at if len(near[p]) >= 4}
+    want = {}
+    for p in sorted(cores):
+        todo = [p]
+        while todo:
+            if (q := todo.pop()) not in want:
+                want[q] = p
+                todo += [r for r in near[q] if r in cores]
+    edges = {p: min((math.floor(d * 100), q) for q, d in near[p].items() if q in cores)[1]
+             for p in at if p not in cores and cores & near[p].keys()}
+    want |= {p: want[q] for p, q in edges.items()}
+    assert len(set(want.values())) > 5 and edges and len(want) < len(at)
+    assert got == {p: want.get(p) for p in at}
+
+
+def test_links_of_a_dense_district_do_not_grow_with_its_places(spark):
+    def links(n):
+        # A square of n * n places, in blocks of about 2 km: 4 rows of 4.
+        df = spark.createDataFrame([(f"{i:02d}-{j:02d}", i * 0.08 / n, j * 0.08 / n) for i in range(n) for j in range(n)],
+                                   "b_id string, latitude double, longitude double")
+        block = F.concat_ws("-", F.floor(F.col("latitude") / 0.02), F.floor(F.col("longitude") / 0.02))
+        return geo.block_links(df.withColumn("block", block), 4600.0).count()
+
+    assert links(12) <= links(24) <= 16 * 15 / 2
+
+
 def test_dense_neighbourhoods_follow_streets(spark):
     # Made-up places: two parallel streets 600 m apart, one of them bent, and a lone farm.
     street = [(f"a{i:02d}", 40.0, -100 + i * 0.001) for i in range(20)] + [(f"b{i:02d}", 40.0 + i * 0.001, -99.98) for i in range(20)]
