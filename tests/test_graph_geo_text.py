@@ -65,6 +65,15 @@ def test_pagerank_matches_power_iteration(spark, sf001):
         assert abs(got[v] - r[idx[v]]) / r[idx[v]] < 1e-4
 
 
+def test_links_are_numbers(spark):
+    # Made-up users: c is listed only as a friend.
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("a", "c")], "user_id string, friend_id string")
+    vertices = spark.createDataFrame([("a", 7), ("b", 8), ("c", 9)], "v string, id long")
+    links = graph.numbered_links(vertices, edges)
+    assert dict(links.dtypes) == {"src": "bigint", "dst": "bigint"}
+    assert sorted(map(tuple, links.collect())) == [(7, 8), (7, 9), (8, 7)]
+
+
 def _haversine(a, b):
     p1, p2 = math.radians(a[0]), math.radians(b[0])
     dp, dl = p2 - p1, math.radians(b[1] - a[1])
@@ -157,6 +166,12 @@ def test_long_texts_of_one_vocabulary_make_no_candidates_unless_similar(spark):
     assert got == {(i, 60 + i) for i in range(10)}
 
 
+def test_only_words_of_candidates_are_compared(spark):
+    sets = spark.createDataFrame([(i, f"words of {i}") for i in range(50)], "set long, words string")
+    pairs = spark.createDataFrame([(3, 9), (3, 20), (9, 20)], "a long, b long")
+    assert sorted(r["set"] for r in similarity.sets_of_pairs(sets, pairs).collect()) == [3, 9, 20]
+
+
 def test_stable_ids_follow_content_and_survive_repartition(spark):
     # Made-up tips for the test, with repeats and nulls.
     rows = [("b", "u", "same", "d")] * 4 + [("b", None, "x", None), ("b", "u", "other", "d")]
